@@ -231,3 +231,15 @@ def daily_unique_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def burst_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weblog.burst_clients(_requests(spark, tables_dir, ()), 30)
+
+
+def client_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weblog.client_sessions(_requests(spark, tables_dir, ("file_name", "line_no")))
+
+
+def next_resource_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weblog.next_resource_pairs(_requests(spark, tables_dir, ("file_name", "line_no")))
+
+
+def traffic_anomaly_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weblog.traffic_anomaly_minutes(_requests(spark, tables_dir, ()))

@@ -215,3 +215,45 @@ UNION ALL SELECT 'top_resources', item, CAST(rank AS INTEGER), CAST(n AS DOUBLE)
 UNION ALL SELECT 'status', CAST(status AS VARCHAR), NULL, CAST(count(*) AS DOUBLE),
                  CAST(100 AS DOUBLE) * count(*) / sum(count(*)) OVER () FROM parsed GROUP BY status
 UNION ALL SELECT 'methods', method, NULL, CAST(count(*) AS DOUBLE), NULL FROM parsed GROUP BY method"""
+
+
+_SESSIONS_CTE = """
+flagged AS (
+  SELECT *, CASE WHEN lag(t) OVER (PARTITION BY ip ORDER BY t, file_name, line_no, resource) IS NULL
+                   OR epoch_us(t) - epoch_us(lag(t) OVER (PARTITION BY ip ORDER BY t, file_name, line_no, resource))
+                      > 1800000000
+                 THEN 1 ELSE 0 END AS new
+  FROM timed
+),
+sessions AS (
+  SELECT *, sum(new) OVER (PARTITION BY ip ORDER BY t, file_name, line_no, resource
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+  FROM flagged
+)"""
+
+CLIENT_SESSIONS = f"""WITH {PARSED_CTE}, {_SESSIONS_CTE}
+SELECT ip, min(t) AS session_start, max(t) AS session_end, CAST(count(*) AS BIGINT) AS requests,
+       CAST(count(*) FILTER (WHERE status >= 400) AS BIGINT) AS errors,
+       CAST(count(DISTINCT resource) AS BIGINT) AS distinct_resources
+FROM sessions GROUP BY ip, sid"""
+
+NEXT_RESOURCE_PAIRS = f"""WITH {PARSED_CTE}, {_SESSIONS_CTE},
+steps AS (
+  SELECT split_part(resource, '?', 1) AS from_path,
+         lead(split_part(resource, '?', 1)) OVER (PARTITION BY ip, sid ORDER BY t, file_name, line_no, resource)
+           AS to_path
+  FROM sessions
+)
+SELECT from_path, to_path, CAST(count(*) AS BIGINT) AS steps FROM steps WHERE to_path IS NOT NULL GROUP BY 1, 2"""
+
+TRAFFIC_ANOMALY_MINUTES = f"""WITH {PARSED_CTE},
+m AS (SELECT CAST(floor(secs / 60) AS BIGINT) AS mi, count(*) AS requests FROM timed GROUP BY 1),
+r AS (SELECT range AS mi FROM range((SELECT min(mi) FROM m), (SELECT max(mi) FROM m) + 1)),
+f AS (SELECT r.mi, CAST(coalesce(m.requests, 0) AS HUGEINT) AS requests FROM r LEFT JOIN m USING (mi)),
+w AS (
+  SELECT mi, requests, sum(requests) OVER win AS s, sum(requests * requests) OVER win AS ss, count(*) OVER win AS n
+  FROM f WINDOW win AS (ORDER BY mi ROWS BETWEEN 60 PRECEDING AND 1 PRECEDING)
+)
+SELECT to_timestamp(mi * 60) AS minute, CAST(requests AS BIGINT) AS requests,
+       CAST(s AS DOUBLE) / 60 AS baseline_mean, sqrt(CAST(60 * ss - s * s AS DOUBLE) / 3600) AS baseline_sd
+FROM w WHERE n = 60 AND 60 * requests - s > 0 AND (60 * requests - s) * (60 * requests - s) > 9 * (60 * ss - s * s)"""

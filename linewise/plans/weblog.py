@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linewise.functions import logline, timebuckets
+from linewise.operators import sessions as sess
 from linewise.operators.topk import top_k, top_k_per_group
 
 # Columns of the raw line table carried into the typed request table.
@@ -303,3 +304,150 @@ def method_status_matrix(requests: DataFrame) -> DataFrame:
     return requests.groupBy(
         "method", logline.status_class(F.col("status")).alias("status_class")
     ).agg(F.count(F.lit(1)).alias("requests"))
+
+
+# --- sessions and navigation ---------------------------------------------------
+
+SESSION_GAP_SECONDS = 30 * 60
+SESSION_BUCKET_SECONDS = 10 * 60
+
+
+def _session_order() -> tuple:
+    """Tie-breakers after the request time: rows are ordered by file, line and
+    resource when clients send several requests in the same second."""
+    return (F.col("file_name"), F.col("line_no"), F.col("resource"))
+
+
+def _local_sessions(requests: DataFrame, gap_seconds: int, bucket_seconds: int) -> DataFrame:
+    return sess.local_sessions(
+        timed_requests(requests), "ip", "request_time", gap_seconds, bucket_seconds, _session_order()
+    )
+
+
+def client_sessions(
+    requests: DataFrame,
+    gap_seconds: int = SESSION_GAP_SECONDS,
+    bucket_seconds: int = SESSION_BUCKET_SECONDS,
+) -> DataFrame:
+    """Per client session (split where a client is silent for more than the
+    gap): ip, session_start, session_end, requests, errors,
+    distinct_resources.  ``requests`` needs file_name and line_no."""
+    events = _local_sessions(requests, gap_seconds, bucket_seconds)
+    local_key = ["ip", "_bucket", "_local"]
+    local = events.groupBy(*local_key).agg(
+        F.min("request_time").alias("start"),
+        F.max("request_time").alias("end"),
+        F.count(F.lit(1)).alias("requests"),
+        _error_count().alias("errors"),
+    )
+    mapped = sess.stitch(local, "ip", gap_seconds)
+    per_session = mapped.groupBy("ip", "session_start").agg(
+        F.max("end").alias("session_end"),
+        F.sum("requests").cast("bigint").alias("requests"),
+        F.sum("errors").cast("bigint").alias("errors"),
+    )
+    resources = (
+        events.select(*local_key, "resource")
+        .distinct()
+        .join(mapped.select(*local_key, "session_start"), local_key)
+        .select("ip", "session_start", "resource")
+        .distinct()
+        .groupBy("ip", "session_start")
+        .agg(F.count(F.lit(1)).alias("distinct_resources"))
+    )
+    return per_session.join(resources, ["ip", "session_start"]).select(
+        "ip", "session_start", "session_end", "requests", "errors", "distinct_resources"
+    )
+
+
+def next_resource_pairs(
+    requests: DataFrame,
+    gap_seconds: int = SESSION_GAP_SECONDS,
+    bucket_seconds: int = SESSION_BUCKET_SECONDS,
+) -> DataFrame:
+    """Steps between consecutive requests of a client session, as counts per
+    (from_path, to_path); paths are resources without their query string.
+    ``requests`` needs file_name and line_no."""
+    events = _local_sessions(requests, gap_seconds, bucket_seconds).withColumn(
+        "path", logline.resource_path(F.col("resource"))
+    )
+    order = (F.col("request_time"), *_session_order())
+    w = Window.partitionBy("ip", "_bucket").orderBy(*order)
+    inside = (
+        events.select(
+            "path",
+            "_local",
+            F.lead("path").over(w).alias("to_path"),
+            F.lead("_local").over(w).alias("_next_local"),
+        )
+        .where(F.col("_next_local") == F.col("_local"))
+        .select(F.col("path").alias("from_path"), "to_path")
+    )
+    position = F.struct(*order)
+    local = events.groupBy("ip", "_bucket", "_local").agg(
+        F.min("request_time").alias("start"),
+        F.max("request_time").alias("end"),
+        F.min_by("path", position).alias("first_path"),
+        F.max_by("path", position).alias("last_path"),
+    )
+    across = (
+        sess.stitch(local, "ip", gap_seconds, carry=["last_path"])
+        .where(F.col("_joins_previous"))
+        .select(F.col("_prev_last_path").alias("from_path"), F.col("first_path").alias("to_path"))
+    )
+    return inside.unionByName(across).groupBy("from_path", "to_path").agg(
+        F.count(F.lit(1)).alias("steps")
+    )
+
+
+# --- traffic anomalies --------------------------------------------------------
+
+
+def traffic_anomaly_minutes(requests: DataFrame, window_minutes: int = 60, sigmas: int = 3) -> DataFrame:
+    """UTC minutes whose request count exceeds the mean plus ``sigmas``
+    population standard deviations of the ``window_minutes`` minutes before
+    it (minutes without requests count as 0; only minutes with a full window
+    inside the observed span are judged).
+
+    Every minute's count is sent forward to the minutes whose window holds
+    it, so baselines are plain grouped sums -- no ordered window over the
+    whole time line.  The test itself is exact: with n minutes, window sum s
+    and sum of squares ss, ``r > s/n + k*sqrt(n*ss - s*s)/n`` is decided as
+    ``n*r - s > 0 and (n*r - s)^2 > k^2 * (n*ss - s*s)`` in integers, so a
+    count sitting exactly on the threshold is never flagged by rounding.
+    """
+    per_minute = (
+        timed_requests(requests)
+        .groupBy(timebuckets.utc_minute(F.col("request_time")).alias("minute"))
+        .agg(F.count(F.lit(1)).alias("requests"))
+    )
+    first_minute = per_minute.agg(F.min("minute").alias("_first"))
+    ahead = F.explode(F.sequence(F.lit(1), F.lit(window_minutes))).alias("_k")
+    sent = per_minute.select("minute", "requests", ahead).select(
+        F.timestamp_seconds(F.unix_seconds("minute") + F.col("_k") * F.lit(60)).alias("minute"),
+        F.col("requests").cast("decimal(38,0)").alias("_c"),
+    )
+    sums = sent.groupBy("minute").agg(
+        F.sum("_c").alias("_s"), F.sum(F.col("_c") * F.col("_c")).alias("_ss")
+    )
+    n = F.lit(window_minutes).cast("decimal(38,0)")
+    s = F.coalesce(F.col("_s"), F.lit(0).cast("decimal(38,0)")).cast("decimal(38,0)")
+    ss = F.coalesce(F.col("_ss"), F.lit(0).cast("decimal(38,0)")).cast("decimal(38,0)")
+    spread = (n * ss - s * s).cast("decimal(38,0)")
+    excess = (n * F.col("requests").cast("decimal(38,0)") - s).cast("decimal(38,0)")
+    judged = (
+        per_minute.join(sums, "minute", "left")
+        # one-row table: a bounded broadcast
+        .crossJoin(F.broadcast(first_minute))
+        .where(F.unix_seconds("minute") - F.lit(window_minutes * 60) >= F.unix_seconds("_first"))
+    )
+    flagged = judged.where(
+        (excess > F.lit(0))
+        & ((excess * excess).cast("decimal(38,0)") > (spread * F.lit(sigmas * sigmas)).cast("decimal(38,0)"))
+    )
+    return flagged.select(
+        "minute",
+        "requests",
+        (s.cast("double") / F.lit(float(window_minutes))).alias("baseline_mean"),
+        F.sqrt(spread.cast("double") / F.lit(float(window_minutes * window_minutes))).alias("baseline_sd"),
+    )

@@ -38,6 +38,9 @@ CASES = [
     (weblog.daily_unique_clients, weblog_sql.DAILY_UNIQUE_CLIENTS, False),
     (weblog.burst_clients, weblog_sql.BURST_CLIENTS, False),
     (weblog.access_log_report, weblog_sql.ACCESS_LOG_REPORT, False),
+    (weblog.client_sessions, weblog_sql.CLIENT_SESSIONS, False),
+    (weblog.next_resource_pairs, weblog_sql.NEXT_RESOURCE_PAIRS, False),
+    (weblog.traffic_anomaly_minutes, weblog_sql.TRAFFIC_ANOMALY_MINUTES, False),
 ]
 
 
