@@ -158,3 +158,7 @@ def sales_by_city_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sales_price_stats_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.price_stats_by_city(_sales(spark, tables_dir))
+
+
+def approx_city_price_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.approx_city_price_median(_sales(spark, tables_dir))

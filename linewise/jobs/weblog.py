@@ -243,3 +243,15 @@ def next_resource_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def traffic_anomaly_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weblog.traffic_anomaly_minutes(_requests(spark, tables_dir, ()))
+
+
+def approx_distinct_clients_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weblog.approx_distinct_clients_daily(_requests(spark, tables_dir, ()))
+
+
+def approx_response_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weblog.approx_response_size_quantiles(_requests(spark, tables_dir, ()))
+
+
+def approx_top_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weblog.approx_top_resources(_requests(spark, tables_dir, ()))

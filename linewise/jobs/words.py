@@ -54,3 +54,7 @@ def bigram_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.document_stats(_lines(spark, tables_dir))
+
+
+def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return words.approx_distinct_words(_lines(spark, tables_dir))

@@ -1,0 +1,67 @@
+"""Small-memory summaries: frequent items (heavy hitters).
+
+``heavy_hitters`` keeps a Misra-Gries summary of at most ``capacity`` counters
+in every task.  Each counter undercounts its item by at most n_task /
+(capacity + 1), so after adding the summaries of all tasks an item's estimate
+lies in [true - n / (capacity + 1), true].  Only the summaries cross the
+network -- at most ``capacity`` rows per task -- whatever the number of
+distinct items.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_CAPACITY = 2000
+
+
+def _summaries(column: str, capacity: int):
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="int64")
+        seen = 0
+        for batch in batches:
+            seen += len(batch)
+            counters = counters.add(batch[column].value_counts(), fill_value=0).astype("int64")
+            if len(counters) > capacity:
+                cut = counters.nlargest(capacity + 1).iloc[-1]
+                counters = counters[counters > cut] - cut
+        items = pd.DataFrame(
+            {"item": counters.index.astype(object), "count": counters.values.astype("int64"), "is_total": False}
+        )
+        total = pd.DataFrame({"item": [None], "count": [seen], "is_total": [True]})
+        yield pd.concat([items, total], ignore_index=True)
+
+    return summarize
+
+
+def heavy_hitters(
+    df: DataFrame,
+    column: str,
+    min_share: float,
+    capacity: int = DEFAULT_CAPACITY,
+    estimate_col: str = "estimate",
+) -> DataFrame:
+    """Items of ``column`` (strings) holding at least ``min_share`` of all
+    rows, with a lower-bound estimate of their count.
+
+    Every item with a true share of ``min_share`` or more is returned; an item
+    is returned only if its estimate reaches ``min_share - 1/(capacity+1)``
+    of the rows, so items far below the share are left out.
+    """
+    summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
+        _summaries(column, capacity), "item string, count bigint, is_total boolean"
+    )
+    merged = summaries.groupBy("item", "is_total").agg(F.sum("count").alias("count"))
+    total = merged.where("is_total").select(F.col("count").alias("_n"))
+    slack = 1.0 / (capacity + 1)
+    return (
+        merged.where(~F.col("is_total"))
+        # one-row table: a bounded broadcast
+        .crossJoin(F.broadcast(total))
+        .where(F.col("count") >= F.col("_n") * F.lit(min_share - slack))
+        .select(F.col("item").alias(column), F.col("count").cast("bigint").alias(estimate_col))
+    )

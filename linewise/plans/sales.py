@@ -267,3 +267,12 @@ def latest_delivery(lines: DataFrame) -> DataFrame:
         ["file_name", "line_no"],
         [F.desc("loaded_at"), F.asc("value")],
     )
+
+
+def approx_city_price_median(sales: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per city: exact number of sales and an approximate median price (rank
+    error at most sales / ``accuracy``)."""
+    return sales.groupBy("city").agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.percentile_approx("price", 0.5, accuracy).alias("median_price"),
+    )

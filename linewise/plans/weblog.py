@@ -451,3 +451,36 @@ def traffic_anomaly_minutes(requests: DataFrame, window_minutes: int = 60, sigma
         (s.cast("double") / F.lit(float(window_minutes))).alias("baseline_mean"),
         F.sqrt(spread.cast("double") / F.lit(float(window_minutes * window_minutes))).alias("baseline_sd"),
     )
+
+
+# --- approximate figures ------------------------------------------------------------
+
+QUANTILES = (0.5, 0.9, 0.99)
+
+
+def approx_distinct_clients_daily(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Per UTC day, a HyperLogLog++ estimate of the distinct client addresses."""
+    return (
+        timed_requests(requests)
+        .groupBy(timebuckets.utc_day(F.col("request_time")).alias("day"))
+        .agg(F.approx_count_distinct("ip", rsd).cast("double").alias("clients_estimate"))
+    )
+
+
+def approx_response_size_quantiles(
+    requests: DataFrame, quantiles: Sequence[float] = QUANTILES, accuracy: int = 10000
+) -> DataFrame:
+    """Approximate quantiles of the non-NULL response sizes, one row per
+    quantile; rank error at most n / ``accuracy``.  No rows without sizes."""
+    sizes = F.percentile_approx("response_size", list(quantiles), accuracy)
+    per = requests.agg(sizes.alias("_q"))
+    pairs = F.arrays_zip(F.array(*[F.lit(float(q)) for q in quantiles]).alias("quantile"), F.col("_q").alias("size"))
+    return per.where(F.col("_q").isNotNull()).select(F.inline(pairs))
+
+
+def approx_top_resources(requests: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Heavy-hitter resources (at least ``min_share`` of requests) with an
+    estimated count, from per-task Misra-Gries summaries."""
+    from linewise.operators.sketches import heavy_hitters
+
+    return heavy_hitters(requests, "resource", min_share, estimate_col="requests_estimate")

@@ -82,3 +82,9 @@ def document_stats(lines: DataFrame) -> DataFrame:
         F.sum("_words").cast("bigint").alias("words"),
         F.sum("_chars").cast("bigint").alias("chars"),
     )
+
+
+def approx_distinct_words(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """A HyperLogLog++ estimate of the number of distinct exact tokens."""
+    words = lines.select(F.explode(text.tokens(F.col("value"))).alias("word"))
+    return words.agg(F.approx_count_distinct("word", rsd).cast("double").alias("words_estimate"))
