@@ -28,8 +28,10 @@ from pyspark.sql import functions as F
 # White space of the log grammar: space, tab, LF, VT, FF, CR.
 _WS = " \\t\\n\\x0B\\f\\r"
 _TOKEN = f"[^{_WS}]+"
-# Characters allowed after the size: anything but a line terminator.
-_TAIL = "[^\\r\\n\\u0085\\u2028\\u2029]*"
+# Characters allowed after the size: anything but a line terminator.  Java's
+# "." without flags excludes exactly CR, LF, U+0085, U+2028 and U+2029, and it
+# runs far faster than the equivalent negated class.
+_TAIL = ".*"
 
 # Java regular expression for a whole valid line, with six capture groups:
 # 1 ip, 2 time, 3 method, 4 resource, 5 status, 6 size.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from linewise.functions import logline, timebuckets
 from linewise.operators import sessions as sess
+from linewise.operators.materialize import materialize
 from linewise.operators.topk import top_k, top_k_per_group
 
 # Columns of the raw line table carried into the typed request table.
@@ -331,14 +332,27 @@ def client_sessions(
 ) -> DataFrame:
     """Per client session (split where a client is silent for more than the
     gap): ip, session_start, session_end, requests, errors,
-    distinct_resources.  ``requests`` needs file_name and line_no."""
+    distinct_resources.  ``requests`` needs file_name and line_no.
+
+    Requests are reduced once to one row per (local session, resource); that
+    table is materialised and feeds both the session figures and the distinct
+    resource counts, so the log is scanned and parsed only once.
+    """
     events = _local_sessions(requests, gap_seconds, bucket_seconds)
     local_key = ["ip", "_bucket", "_local"]
-    local = events.groupBy(*local_key).agg(
-        F.min("request_time").alias("start"),
-        F.max("request_time").alias("end"),
-        F.count(F.lit(1)).alias("requests"),
-        _error_count().alias("errors"),
+    per_resource = materialize(
+        events.groupBy(*local_key, "resource").agg(
+            F.min("request_time").alias("start"),
+            F.max("request_time").alias("end"),
+            F.count(F.lit(1)).alias("requests"),
+            _error_count().alias("errors"),
+        )
+    )
+    local = per_resource.groupBy(*local_key).agg(
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        F.sum("requests").alias("requests"),
+        F.sum("errors").alias("errors"),
     )
     mapped = sess.stitch(local, "ip", gap_seconds)
     per_session = mapped.groupBy("ip", "session_start").agg(
@@ -347,8 +361,7 @@ def client_sessions(
         F.sum("errors").cast("bigint").alias("errors"),
     )
     resources = (
-        events.select(*local_key, "resource")
-        .distinct()
+        per_resource.select(*local_key, "resource")
         .join(mapped.select(*local_key, "session_start"), local_key)
         .select("ip", "session_start", "resource")
         .distinct()
@@ -367,36 +380,79 @@ def next_resource_pairs(
 ) -> DataFrame:
     """Steps between consecutive requests of a client session, as counts per
     (from_path, to_path); paths are resources without their query string.
-    ``requests`` needs file_name and line_no."""
+    ``requests`` needs file_name and line_no.
+
+    One grouped pass over the requests yields both the steps inside each
+    local session (kind 0) and a summary of every local session -- start,
+    end, first and last path -- (kind 1); the summaries are stitched to add
+    the steps that cross bucket boundaries.
+    """
     events = _local_sessions(requests, gap_seconds, bucket_seconds).withColumn(
         "path", logline.resource_path(F.col("resource"))
     )
     order = (F.col("request_time"), *_session_order())
     w = Window.partitionBy("ip", "_bucket").orderBy(*order)
-    inside = (
-        events.select(
-            "path",
-            "_local",
-            F.lead("path").over(w).alias("to_path"),
-            F.lead("_local").over(w).alias("_next_local"),
+    rows = events.select(
+        "ip",
+        "_bucket",
+        "_local",
+        "request_time",
+        "path",
+        F.struct(*order).alias("_pos"),
+        F.lead("path").over(w).alias("_next_path"),
+        F.lead("_local").over(w).alias("_next_local"),
+    )
+    step = F.struct(
+        F.lit(0).alias("kind"),
+        F.col("path").alias("a"),
+        F.col("_next_path").alias("b"),
+        F.lit(None).cast("bigint").alias("bucket"),
+        F.lit(None).cast("bigint").alias("local"),
+    )
+    summary = F.struct(
+        F.lit(1).alias("kind"),
+        F.col("ip").alias("a"),
+        F.lit(None).cast("string").alias("b"),
+        F.col("_bucket").cast("bigint").alias("bucket"),
+        F.col("_local").cast("bigint").alias("local"),
+    )
+    keys = F.when(F.col("_next_local") == F.col("_local"), F.array(step, summary)).otherwise(F.array(summary))
+    reduced = materialize(
+        rows.select(F.explode(keys).alias("k"), "request_time", "path", "_pos")
+        .groupBy("k")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min("request_time").alias("start"),
+            F.max("request_time").alias("end"),
+            F.min_by("path", "_pos").alias("first_path"),
+            F.max_by("path", "_pos").alias("last_path"),
         )
-        .where(F.col("_next_local") == F.col("_local"))
-        .select(F.col("path").alias("from_path"), "to_path")
     )
-    position = F.struct(*order)
-    local = events.groupBy("ip", "_bucket", "_local").agg(
-        F.min("request_time").alias("start"),
-        F.max("request_time").alias("end"),
-        F.min_by("path", position).alias("first_path"),
-        F.max_by("path", position).alias("last_path"),
+    inside = reduced.where(F.col("k.kind") == F.lit(0)).select(
+        F.col("k.a").alias("from_path"), F.col("k.b").alias("to_path"), F.col("n").alias("steps")
+    )
+    local = reduced.where(F.col("k.kind") == F.lit(1)).select(
+        F.col("k.a").alias("ip"),
+        F.col("k.bucket").alias("_bucket"),
+        F.col("k.local").alias("_local"),
+        "start",
+        "end",
+        "first_path",
+        "last_path",
     )
     across = (
         sess.stitch(local, "ip", gap_seconds, carry=["last_path"])
         .where(F.col("_joins_previous"))
-        .select(F.col("_prev_last_path").alias("from_path"), F.col("first_path").alias("to_path"))
+        .select(
+            F.col("_prev_last_path").alias("from_path"),
+            F.col("first_path").alias("to_path"),
+            F.lit(1).cast("bigint").alias("steps"),
+        )
     )
-    return inside.unionByName(across).groupBy("from_path", "to_path").agg(
-        F.count(F.lit(1)).alias("steps")
+    return (
+        inside.unionByName(across)
+        .groupBy("from_path", "to_path")
+        .agg(F.sum("steps").cast("bigint").alias("steps"))
     )
 
 
@@ -416,7 +472,7 @@ def traffic_anomaly_minutes(requests: DataFrame, window_minutes: int = 60, sigma
     ``n*r - s > 0 and (n*r - s)^2 > k^2 * (n*ss - s*s)`` in integers, so a
     count sitting exactly on the threshold is never flagged by rounding.
     """
-    per_minute = (
+    per_minute = materialize(
         timed_requests(requests)
         .groupBy(timebuckets.utc_minute(F.col("request_time")).alias("minute"))
         .agg(F.count(F.lit(1)).alias("requests"))
