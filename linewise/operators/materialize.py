@@ -3,9 +3,13 @@
 Spark recomputes a DataFrame for every branch that consumes it unless the
 branches happen to share an identical shuffle.  When a plan fans out from an
 already reduced table (per-minute counts, per-session summaries), writing that
-table once to the session's reliable checkpoint folder and reading it in each
-branch is cheaper than recomputing the scan and parse behind it, and it
+table once below the session's shared checkpoint folder and reading it in
+each branch is cheaper than recomputing the scan and parse behind it, and it
 survives the loss of executors.
+
+A written Parquet table is used rather than ``DataFrame.checkpoint``: the
+latter computes its input twice (once for the action, once to save it)
+unless the input is also cached.
 """
 
 from __future__ import annotations
@@ -15,7 +19,9 @@ from pyspark.sql import DataFrame
 from linewise.sources import storage
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """``df`` computed now and stored in the shared checkpoint folder."""
-    storage.shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """``df`` computed now, stored in the shared folder, and read back."""
+    spark = df.sparkSession
+    path = storage.fresh_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
