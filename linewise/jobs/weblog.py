@@ -255,3 +255,8 @@ def approx_response_size_quantiles(spark: SparkSession, tables_dir: str) -> Data
 
 def approx_top_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weblog.approx_top_resources(_requests(spark, tables_dir, ()))
+
+
+def stream_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lateness of valid rows against a 10-minute watermark, per server and day."""
+    return weblog.late_arrivals(_requests(spark, tables_dir, ("server", "received_at")))

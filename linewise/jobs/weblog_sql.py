@@ -257,3 +257,11 @@ w AS (
 SELECT to_timestamp(mi * 60) AS minute, CAST(requests AS BIGINT) AS requests,
        CAST(s AS DOUBLE) / 60 AS baseline_mean, sqrt(CAST(60 * ss - s * s AS DOUBLE) / 3600) AS baseline_sd
 FROM w WHERE n = 60 AND 60 * requests - s > 0 AND (60 * requests - s) * (60 * requests - s) > 9 * (60 * ss - s * s)"""
+
+STREAM_LATE_LINES = f"""WITH {PARSED_CTE},
+r AS (SELECT server, epoch_us(received_at) AS arr, epoch_us(t) AS ev, secs FROM timed),
+m AS (SELECT *, max(ev) OVER (ORDER BY arr RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max FROM r)
+SELECT server, {_DAY} AS day, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE prev_max IS NOT NULL AND ev < prev_max - 600000000) AS BIGINT) AS late_rows,
+       CAST(max(floor((arr - ev) / 1000000)) AS BIGINT) AS max_delay_seconds
+FROM m GROUP BY 1, 2"""

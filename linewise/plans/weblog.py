@@ -540,3 +540,43 @@ def approx_top_resources(requests: DataFrame, min_share: float = 0.01) -> DataFr
     from linewise.operators.sketches import heavy_hitters
 
     return heavy_hitters(requests, "resource", min_share, estimate_col="requests_estimate")
+
+
+# --- lateness ------------------------------------------------------------------------
+
+
+def late_arrivals(
+    requests: DataFrame, watermark_seconds: int = 600, bucket_seconds: int = 60
+) -> DataFrame:
+    """Per server and UTC day of the request time: rows, late_rows and
+    max_delay_seconds.  A row is late when its request time is more than the
+    watermark delay before the latest request time among rows received
+    strictly earlier.  ``requests`` needs server and received_at.
+
+    The running maximum over arrival order is computed in two levels: the
+    maximum of every earlier arrival bucket (a window over one row per
+    bucket) and the maximum of earlier rows within the row's own bucket (a
+    window partitioned by bucket), so no task sees the whole time line.
+    """
+    micros = F.lit(1_000_000)
+    timed = (
+        timed_requests(requests)
+        .withColumn("_at", F.unix_micros("received_at"))
+        .withColumn("_ev", F.unix_micros("request_time"))
+        .withColumn("_b", F.floor(F.col("_at") / F.lit(bucket_seconds * 1_000_000)))
+    )
+    earlier_buckets = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    prior = (
+        timed.groupBy("_b")
+        .agg(F.max("_ev").alias("_bucket_max"))
+        .select("_b", F.max("_bucket_max").over(earlier_buckets).alias("_prior_max"))
+    )
+    earlier_rows = Window.partitionBy("_b").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    rows = timed.withColumn("_inner_max", F.max("_ev").over(earlier_rows)).join(prior, "_b")
+    latest_before = F.greatest("_inner_max", "_prior_max")
+    late = latest_before.isNotNull() & (F.col("_ev") < latest_before - F.lit(watermark_seconds) * micros)
+    return rows.groupBy("server", timebuckets.utc_day(F.col("request_time")).alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(late).alias("late_rows"),
+        F.max(F.floor((F.col("_at") - F.col("_ev")) / micros)).cast("bigint").alias("max_delay_seconds"),
+    )

@@ -41,6 +41,7 @@ CASES = [
     (weblog.client_sessions, weblog_sql.CLIENT_SESSIONS, False),
     (weblog.next_resource_pairs, weblog_sql.NEXT_RESOURCE_PAIRS, False),
     (weblog.traffic_anomaly_minutes, weblog_sql.TRAFFIC_ANOMALY_MINUTES, False),
+    (weblog.stream_late_lines, weblog_sql.STREAM_LATE_LINES, False),
 ]
 
 
