@@ -40,6 +40,15 @@ LOG_LINE_PATTERN = (
     f'"({_TOKEN}) ({_TOKEN}) {_TOKEN}" ([0-9]{{3}}) ([0-9]+|-){_TAIL}\\z'
 )
 
+# The grammar up to and including the size, without captures; what follows
+# is the optional combined-format tail: "referrer" "agent".
+_UP_TO_SIZE = (
+    f"\\A{_TOKEN} {_TOKEN} {_TOKEN} \\[[^\\]]+\\] "
+    f'"{_TOKEN} {_TOKEN} {_TOKEN}" [0-9]{{3}} (?:[0-9]+|-)'
+)
+REFERRER_PATTERN = _UP_TO_SIZE + ' "([^"]*)"'
+AGENT_PATTERN = _UP_TO_SIZE + ' "[^"]*" "([^"]*)"'
+
 # The same grammar, falling back to swallowing the whole line, so that one
 # regexp_replace turns every line into a six-field record.  The time goes
 # last because it is the only field that may itself contain a tab.
@@ -155,3 +164,24 @@ def site_section(resource: Column) -> Column:
 def status_class(status: Column) -> Column:
     """'2xx', '4xx', ... from a three-digit status (99 gives '0xx')."""
     return F.concat(F.floor(status / F.lit(100)).cast("string"), F.lit("xx"))
+
+
+def referrer(value: Column) -> Column:
+    """The quoted text right after the size (combined format), else ''."""
+    return F.regexp_extract(value, REFERRER_PATTERN, 1)
+
+
+def user_agent(value: Column) -> Column:
+    """The second quoted text after the size (combined format), else ''."""
+    return F.regexp_extract(value, AGENT_PATTERN, 1)
+
+
+def referrer_path(ref: Column) -> Column:
+    """Path of an http(s) referrer URL: from the first '/' after the host
+    ('/' when there is none), without its query string."""
+    path = F.regexp_extract(ref, "\\Ahttps?://[^/]*(/.*)?\\z", 1)
+    return resource_path(F.when(path == F.lit(""), F.lit("/")).otherwise(path))
+
+
+def is_web_referrer(ref: Column) -> Column:
+    return ref.startswith("http://") | ref.startswith("https://")

@@ -162,3 +162,7 @@ def sales_price_stats_by_city(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def approx_city_price_median(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.approx_city_price_median(_sales(spark, tables_dir))
+
+
+def sales_forecast_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.forecast_by_city(_sales(spark, tables_dir))

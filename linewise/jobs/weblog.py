@@ -260,3 +260,15 @@ def approx_top_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lateness of valid rows against a 10-minute watermark, per server and day."""
     return weblog.late_arrivals(_requests(spark, tables_dir, ("server", "received_at")))
+
+
+def referrer_link_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weblog.referrer_link_rank(tables.access_lines(spark, tables_dir))
+
+
+def client_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weblog.client_clusters(tables.access_lines(spark, tables_dir))
+
+
+def bot_client_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weblog.bot_client_scores(tables.access_lines(spark, tables_dir))

@@ -580,3 +580,148 @@ def late_arrivals(
         F.count_if(late).alias("late_rows"),
         F.max(F.floor((F.col("_at") - F.col("_ev")) / micros)).cast("bigint").alias("max_delay_seconds"),
     )
+
+
+# --- link analysis, clustering and bot scoring -----------------------------------------
+
+
+def referrer_edges(lines: DataFrame) -> DataFrame:
+    """Navigation edges ``src, dst, weight`` from the valid raw lines: from
+    the path of an http(s) referrer to the requested path, one per row."""
+    valid = valid_lines(lines).select(
+        logline.referrer(F.col("value")).alias("_ref"),
+        logline.resource_path(F.get(logline.parsed_record(F.col("value")), 2)).alias("dst"),
+    )
+    return valid.where(logline.is_web_referrer(F.col("_ref"))).select(
+        logline.referrer_path(F.col("_ref")).alias("src"), "dst", F.lit(1).alias("weight")
+    )
+
+
+def referrer_link_rank(lines: DataFrame, damping: float = 0.85) -> DataFrame:
+    """PageRank of site paths over the referrer navigation graph."""
+    from linewise.operators.pagerank import pagerank
+
+    return pagerank(referrer_edges(lines), damping)
+
+
+def client_features(lines: DataFrame) -> DataFrame:
+    """Per client address, behaviour figures from its valid requests:
+    requests, error_share, total_bytes, distinct_resources, active_hours
+    (distinct UTC hours of day), bot_agent_share, no_referrer_share and
+    peak_per_minute.  Everything is pre-aggregated per (ip, minute) and
+    (ip, resource), so a very busy client is reduced inside each task."""
+    valid = valid_lines(lines).select(
+        logline.parsed_record(F.col("value")).alias("_rec"),
+        logline.user_agent(F.col("value")).alias("_agent"),
+        logline.referrer(F.col("value")).alias("_ref"),
+    )
+    rows = valid.select(
+        *logline.request_columns(F.col("_rec")),
+        F.lower(F.col("_agent")).rlike(BOT_AGENT_PATTERN).alias("_bot"),
+        (~logline.is_web_referrer(F.col("_ref"))).alias("_noref"),
+    ).withColumn("request_time", logline.request_time(F.col("date_time")))
+    per_minute = rows.groupBy("ip", timebuckets.utc_minute(F.col("request_time")).alias("_minute")).agg(
+        F.count(F.lit(1)).alias("n"),
+        _error_count().alias("e"),
+        F.sum("response_size").alias("b"),
+        F.count_if("_bot").alias("bot"),
+        F.count_if("_noref").alias("noref"),
+    )
+    per_client = per_minute.groupBy("ip").agg(
+        F.sum("n").alias("requests"),
+        F.sum("e").alias("errors"),
+        F.coalesce(F.sum("b"), F.lit(0)).alias("total_bytes"),
+        F.sum("bot").alias("bot"),
+        F.sum("noref").alias("noref"),
+        F.max(F.when(F.col("_minute").isNotNull(), F.col("n"))).alias("peak_per_minute"),
+        F.count_distinct(F.floor(F.unix_seconds("_minute") / F.lit(3600)) % F.lit(24)).alias("active_hours"),
+    )
+    resources = rows.select("ip", "resource").distinct().groupBy("ip").agg(
+        F.count(F.lit(1)).alias("distinct_resources")
+    )
+    return per_client.join(resources, "ip").select(
+        "ip",
+        F.col("requests").cast("bigint").alias("requests"),
+        (F.col("errors") / F.col("requests")).alias("error_share"),
+        F.col("total_bytes").cast("bigint").alias("total_bytes"),
+        F.col("distinct_resources").cast("bigint").alias("distinct_resources"),
+        F.col("active_hours").cast("bigint").alias("active_hours"),
+        (F.col("bot") / F.col("requests")).alias("bot_agent_share"),
+        (F.col("noref") / F.col("requests")).alias("no_referrer_share"),
+        F.coalesce(F.col("peak_per_minute"), F.lit(0)).cast("bigint").alias("peak_per_minute"),
+    )
+
+
+# Lower-cased user-agent fragments of automated clients.
+BOT_AGENT_PATTERN = (
+    "bot|crawl|spider|slurp|curl|wget|python-requests|httpclient|go-http-client|java/|"
+    "headless|probe|monitor|uptime|scanner|scrapy"
+)
+
+
+def client_clusters(lines: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
+    """Clients grouped into ``k`` behaviour clusters by k-means (Spark MLlib)
+    over standardised, log-scaled request features."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+
+    features = client_features(lines)
+    scaled_inputs = features.select(
+        "*",
+        F.log1p("requests").alias("_f_volume"),
+        F.col("error_share").alias("_f_errors"),
+        F.log1p("total_bytes").alias("_f_bytes"),
+        F.log1p("distinct_resources").alias("_f_resources"),
+        (F.col("active_hours") / F.lit(24.0)).alias("_f_hours"),
+    )
+    columns = ["_f_volume", "_f_errors", "_f_bytes", "_f_resources", "_f_hours"]
+    model = Pipeline(
+        stages=[
+            VectorAssembler(inputCols=columns, outputCol="_raw"),
+            StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
+            KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="cluster"),
+        ]
+    ).fit(scaled_inputs)
+    return model.transform(scaled_inputs).select(
+        "ip",
+        F.col("cluster").cast("int").alias("cluster"),
+        "requests",
+        "error_share",
+        "total_bytes",
+        "distinct_resources",
+        "active_hours",
+    )
+
+
+def bot_client_scores(lines: DataFrame) -> DataFrame:
+    """Per client address, a score in (0, 1) of how likely it is automated.
+
+    The score is a logistic combination of: a bot-like user agent, requests
+    without a web referrer, a high peak rate per minute, few distinct
+    resources for many requests, activity around the clock and a high error
+    share.  Weights are fixed and documented here rather than learned; the
+    inputs are returned with the score so the ranking can be audited.
+    """
+    f = client_features(lines)
+    diversity = F.col("distinct_resources") / F.col("requests")
+    logit = (
+        F.lit(-4.0)
+        + F.lit(4.0) * F.col("bot_agent_share")
+        + F.lit(1.5) * F.col("no_referrer_share")
+        + F.lit(0.8) * F.log1p(F.col("peak_per_minute"))
+        + F.lit(1.5) * (F.lit(1.0) - diversity) * F.least(F.log10(F.col("requests") + F.lit(1)), F.lit(3.0)) / F.lit(3.0)
+        + F.lit(1.0) * (F.col("active_hours") / F.lit(24.0))
+        + F.lit(1.0) * F.col("error_share")
+    )
+    return f.select(
+        "ip",
+        (F.lit(1.0) / (F.lit(1.0) + F.exp(-logit))).alias("score"),
+        "requests",
+        "bot_agent_share",
+        "no_referrer_share",
+        "peak_per_minute",
+        "distinct_resources",
+        "active_hours",
+        "error_share",
+    )
