@@ -109,36 +109,22 @@ def request_columns(record: Column) -> list[Column]:
     ]
 
 
-_MONTH_NAMES = "JanFebMarAprMayJunJulAugSepOctNovDec"
+DATE_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 
 def request_time(date_time: Column) -> Column:
     """The request instant of a log time, or NULL unless it is exactly
-    ``dd/MMM/yyyy:HH:mm:ss +hhmm`` with an English month abbreviation, a real
-    date and time, and an offset of at most 18 hours.
+    ``dd/MMM/yyyy:HH:mm:ss +hhmm`` with an English month abbreviation (case as
+    written) and a real date and time.
 
-    Once the layout is checked the fields sit at fixed positions, so the
-    instant is assembled arithmetically (wall-clock time read as UTC, minus
-    the offset) instead of running a date-time formatter on every row.
+    The layout check comes first because Spark's formatter accepts month
+    names in any case; the formatter then rejects impossible dates, times and
+    offsets.
     """
-
-    def part(pos: int, length: int) -> Column:
-        return F.substring(date_time, pos, length).try_cast("int")
-
-    month = ((F.instr(F.lit(_MONTH_NAMES), F.substring(date_time, 4, 3)) + F.lit(2)) / F.lit(3)).cast("int")
-    wall = F.try_make_timestamp(
-        part(8, 4), month, part(1, 2), part(13, 2), part(16, 2), part(19, 2).cast("decimal(8,6)"), F.lit("UTC")
-    )
-    offset_minutes = part(23, 2) * F.lit(60) + part(25, 2)
-    sign = F.when(F.substring(date_time, 22, 1) == F.lit("-"), F.lit(-1)).otherwise(F.lit(1))
-    instant = F.timestamp_seconds(F.unix_seconds(wall) - sign * offset_minutes * F.lit(60))
-    well_formed = (
-        date_time.rlike(DATE_TIME_PATTERN)
-        & (part(19, 2) < F.lit(60))
-        & (part(25, 2) < F.lit(60))
-        & (offset_minutes <= F.lit(18 * 60))
+    return F.when(
+        date_time.rlike(DATE_TIME_PATTERN),
+        F.try_to_timestamp(date_time, F.lit(DATE_TIME_FORMAT)),
     )
-    return F.when(well_formed, instant)
 
 
 def is_error(status: Column) -> Column:
