@@ -13,11 +13,11 @@ single ``-``.  Whatever follows the size (referrer and agent in the combined
 format, or stray characters such as ``abc`` in ``12abc``) is accepted as long
 as it holds no line terminator (CR, LF, U+0085, U+2028, U+2029).
 
-Parsing costs two regular-expression passes per valid line: one ``rlike``
-keeps the lines that fit the grammar, and one ``regexp_replace`` rewrites a
-kept line into a tab-joined record of its six fields, which is then split.
-Extracting each field with its own ``regexp_extract`` would run the pattern
-once per column instead.  Everything stays inside whole-stage codegen.
+Parsing costs one regular-expression pass per line: ``regexp_replace``
+rewrites the line into a tab-joined record of its six fields (an empty record
+when the line is outside the grammar), which is then split.  Extracting each
+field with its own ``regexp_extract`` would run the pattern once per column.
+Everything stays inside whole-stage codegen.
 """
 
 from __future__ import annotations

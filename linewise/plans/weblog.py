@@ -38,12 +38,13 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 def parse_requests(lines: DataFrame, keep: Sequence[str] = LINE_KEY) -> DataFrame:
     """Typed requests, one per valid line: ``keep`` columns, then ip,
     date_time, method, resource, status (INT) and response_size (BIGINT)."""
-    # The record goes through a one-row generator: filters on parsed fields
-    # (such as a well-formed request time) then stop above it instead of being
-    # pushed down with the whole parse expression inlined once per reference.
-    records = valid_lines(lines).select(
+    # The record goes through a one-row generator, so the line is rewritten
+    # once: filters on parsed fields (validity, a well-formed request time)
+    # stop above the generator instead of being pushed down with the whole
+    # parse expression inlined once per reference.
+    records = lines.select(
         *keep, F.explode(F.array(logline.parsed_record(F.col("value")))).alias("_rec")
-    )
+    ).where(logline.record_is_valid(F.col("_rec")))
     return records.select(*keep, *logline.request_columns(F.col("_rec")))
 
 
