@@ -90,7 +90,10 @@ def export_city_totals(spark: SparkSession, input_path: str, output_path: str, t
 def report_lines_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = storage.fresh_path(spark, "city-lines")
     export_city_totals(spark, tables.table_path(tables_dir, "sales_lines"), out)
-    return textfiles.read_lines(spark, out).orderBy("value")
+    # Lines are "<city>: <total>" and a total holds no ':', so the city is
+    # everything before the last ': '; rows come back ordered by it.
+    lines = textfiles.read_lines(spark, out)
+    return lines.orderBy(F.regexp_extract("value", "\\A(.*): [^:]*\\z", 1)).select("value")
 
 
 def sales_latest_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:

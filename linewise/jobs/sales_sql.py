@@ -61,7 +61,7 @@ ORDER BY city, year NULLS FIRST"""
 
 REPORT_LINES_EXPORT = f"""WITH {CHECKED_CTE}
 SELECT printf('%s: %.2f', city, CAST(round(sum(CAST(price AS DECIMAL(28,8))), 2) AS DOUBLE)) AS value
-FROM sales GROUP BY city ORDER BY value"""
+FROM sales GROUP BY city ORDER BY city"""
 
 SALES_BY_PRODUCT = f"""WITH {CHECKED_CTE}
 SELECT product, CAST(count(*) AS BIGINT) AS sales, {_TOTAL} AS total FROM sales GROUP BY product"""

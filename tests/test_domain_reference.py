@@ -16,7 +16,7 @@ CASES = [
     (sales.sales_year, sales_sql.SALES_YEAR, False),
     (sales.sort_by_key, sales_sql.SORT_BY_KEY, True),
     (sales.sales_city_report, sales_sql.SALES_CITY_REPORT, False),
-    (sales.report_lines_export, sales_sql.REPORT_LINES_EXPORT, False),
+    (sales.report_lines_export, sales_sql.REPORT_LINES_EXPORT, True),
     (sales.sales_by_product, sales_sql.SALES_BY_PRODUCT, False),
     (sales.sales_monthly_by_city, sales_sql.SALES_MONTHLY_BY_CITY, False),
     (sales.sales_city_year_rollup, sales_sql.SALES_CITY_YEAR_ROLLUP, False),

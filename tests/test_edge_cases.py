@@ -217,3 +217,16 @@ def test_text_folder_lines_end_at_any_terminator(spark):
     assert got == ["a", "b", "c", "", "d"]
     paths = {r.path for r in textfiles.read_lines_with_path(spark, folder).collect()}
     assert paths == {"sub/f.txt"}
+
+
+def test_exported_totals_round_half_away_from_zero(spark):
+    # Made-up cities where one name is a prefix of another.
+    from linewise.jobs import sales as sales_jobs
+
+    lines = _sales_lines(spark, ["2023-01-01 Oued-Semra P 2", "2023-01-01 Oued P 1.005", "2023-01-01 Oued P 0"])
+    path = storage.fresh_path(spark, "export-input")
+    lines.write.parquet(path)
+    out = storage.fresh_path(spark, "export-output")
+    sales_jobs.export_city_totals(spark, path, out)
+    got = sorted(r.value for r in textfiles.read_lines(spark, out).collect())
+    assert set(got) == {"Oued: 1.01", "Oued-Semra: 2.00"}
