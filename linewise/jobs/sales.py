@@ -48,11 +48,14 @@ def sales_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_city_report(spark: SparkSession, input_path: str, output_path: str) -> None:
     """The whole sales job: validate every line, quarantine the bad ones under
     ``<output>/quarantine``, and write the city and city-year totals, sorted by
-    key, under ``<output>/totals``."""
-    lines = _read_lines(spark, input_path)
-    sinks.write_table(sales.bad_lines(lines), f"{output_path}/quarantine")
-    report = sales.city_report(sales.parse_sales(lines))
-    sinks.write_table(report, f"{output_path}/totals")
+    key, under ``<output>/totals``.  Lines are validated once; the result is
+    kept (memory, spilling to disk) for both outputs."""
+    checked = sales.check_lines(_read_lines(spark, input_path)).persist()
+    try:
+        sinks.write_table(sales.bad_sales(checked), f"{output_path}/quarantine")
+        sinks.write_table(sales.city_report(sales.good_sales(checked)), f"{output_path}/totals")
+    finally:
+        checked.unpersist()
 
 
 def sales_city_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,6 +28,32 @@ def _checked(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
+def check_lines(lines: DataFrame, keep: Sequence[str] = LINE_KEY + ("value",)) -> DataFrame:
+    """``keep`` columns plus each line's fields and price text ('' when the
+    line does not parse): the validation shared by ``good_sales`` and
+    ``bad_sales``, so a job needing both can compute it once."""
+    return _checked(lines, keep)
+
+
+def good_sales(checked: DataFrame, keep: Sequence[str] = LINE_KEY) -> DataFrame:
+    """Typed sales from the output of ``check_lines``."""
+    f = F.col("_fields")
+    return checked.where(F.col("_price") != F.lit("")).select(
+        *keep,
+        F.get(f, 0).alias("sale_date"),
+        F.get(f, 1).alias("city"),
+        F.get(f, 2).alias("product"),
+        salesline.price(F.col("_price")).alias("price"),
+        salesline.sale_year(F.get(f, 0)).alias("year"),
+    )
+
+
+def bad_sales(checked: DataFrame, keep: Sequence[str] = LINE_KEY + ("value",)) -> DataFrame:
+    """Lines that do not parse, with ``reason``, from ``check_lines``."""
+    reason = salesline.bad_reason(F.col("_fields"), F.col("_price"))
+    return checked.select(*keep, reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
 def parse_sales(lines: DataFrame, keep: Sequence[str] = LINE_KEY) -> DataFrame:
     """Good lines as ``keep`` columns plus sale_date, city, product, price
     (DOUBLE) and year (text before the date's first '-')."""
