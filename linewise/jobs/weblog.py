@@ -272,3 +272,11 @@ def client_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bot_client_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weblog.bot_client_scores(tables.access_lines(spark, tables_dir))
+
+
+def referrer_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weblog.referrer_hosts(tables.access_lines(spark, tables_dir))
+
+
+def agent_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weblog.agent_families(tables.access_lines(spark, tables_dir))

@@ -265,3 +265,37 @@ SELECT server, {_DAY} AS day, CAST(count(*) AS BIGINT) AS rows,
        CAST(count(*) FILTER (WHERE prev_max IS NOT NULL AND ev < prev_max - 600000000) AS BIGINT) AS late_rows,
        CAST(max(floor((arr - ev) / 1000000)) AS BIGINT) AS max_delay_seconds
 FROM m GROUP BY 1, 2"""
+
+
+# The grammar up to the size, then the quoted referrer and agent.
+_UP_TO_SIZE_RE2 = rf'^{_TOKEN} {_TOKEN} {_TOKEN} \[[^\]]+\] "{_TOKEN} {_TOKEN} {_TOKEN}" [0-9]{{3}} (?:[0-9]+|-)'
+REFERRER_RE2 = _UP_TO_SIZE_RE2 + ' "([^"]*)"'
+AGENT_RE2 = _UP_TO_SIZE_RE2 + ' "[^"]*" "([^"]*)"'
+
+_TAILED_CTE = f"""
+tailed AS (
+  SELECT {_field(1)} AS ip, CAST({_field(5)} AS INTEGER) AS status,
+         CASE WHEN {_field(6)} = '-' THEN CAST(0 AS BIGINT) ELSE TRY_CAST({_field(6)} AS BIGINT) END AS response_size,
+         regexp_extract(value, '{REFERRER_RE2}', 1) AS referrer,
+         regexp_extract(value, '{AGENT_RE2}', 1) AS agent
+  FROM access_lines WHERE regexp_full_match(value, '{LOG_LINE_RE2}')
+)"""
+
+REFERRER_HOSTS = f"""WITH {_TAILED_CTE}
+SELECT lower(regexp_extract(referrer, '^https?://([^/?#]*)', 1)) AS host,
+       CAST(count(*) AS BIGINT) AS requests, CAST(count(DISTINCT ip) AS BIGINT) AS clients
+FROM tailed WHERE starts_with(referrer, 'http://') OR starts_with(referrer, 'https://')
+GROUP BY 1"""
+
+AGENT_FAMILIES = f"""WITH {_TAILED_CTE}
+SELECT CASE WHEN agent = '' OR agent = '-' THEN 'none'
+            WHEN regexp_matches(lower(agent), 'probe|monitor|uptime') THEN 'monitoring'
+            WHEN regexp_matches(lower(agent), 'bot|crawl|spider|slurp') THEN 'crawler'
+            WHEN regexp_matches(lower(agent), 'curl|wget|python-requests|httpclient|go-http-client|java/') THEN 'cli'
+            WHEN regexp_matches(lower(agent), 'mozilla') THEN 'browser'
+            ELSE 'other' END AS family,
+       CAST(count(*) AS BIGINT) AS requests,
+       CAST(count(*) FILTER (WHERE status >= 400) AS BIGINT) AS errors,
+       CAST(coalesce(sum(response_size), 0) AS BIGINT) AS total_bytes,
+       CAST(count(DISTINCT ip) AS BIGINT) AS clients
+FROM tailed GROUP BY 1"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linewise.functions import logline, timebuckets
@@ -731,3 +731,65 @@ def bot_client_scores(lines: DataFrame) -> DataFrame:
         "active_hours",
         "error_share",
     )
+
+
+# --- traffic sources --------------------------------------------------------------
+
+# User-agent families, tested in this order on the lower-cased agent:
+# monitoring probes, crawlers, command-line and library clients, browsers.
+AGENT_FAMILIES = (
+    ("monitoring", "probe|monitor|uptime"),
+    ("crawler", "bot|crawl|spider|slurp"),
+    ("cli", "curl|wget|python-requests|httpclient|go-http-client|java/"),
+    ("browser", "mozilla"),
+)
+
+
+def _with_tail(lines: DataFrame) -> DataFrame:
+    valid = lines.select(
+        F.explode(F.array(logline.parsed_record(F.col("value")))).alias("_rec"),
+        logline.referrer(F.col("value")).alias("referrer"),
+        logline.user_agent(F.col("value")).alias("agent"),
+    ).where(logline.record_is_valid(F.col("_rec")))
+    return valid.select(*logline.request_columns(F.col("_rec")), "referrer", "agent")
+
+
+def referrer_hosts(lines: DataFrame) -> DataFrame:
+    """Per host of an http(s) referrer: requests and distinct clients.
+
+    Requests are reduced per (host, ip) first, so the distinct count of a
+    busy host is formed from one row per client.
+    """
+    host = F.lower(F.regexp_extract("referrer", "\\Ahttps?://([^/?#]*)", 1))
+    per_client = (
+        _with_tail(lines)
+        .where(logline.is_web_referrer(F.col("referrer")))
+        .groupBy(host.alias("host"), "ip")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return per_client.groupBy("host").agg(
+        F.sum("n").cast("bigint").alias("requests"), F.count(F.lit(1)).alias("clients")
+    )
+
+
+def agent_family(agent: Column) -> Column:
+    lowered = F.lower(agent)
+    family = F.when((agent == F.lit("")) | (agent == F.lit("-")), F.lit("none"))
+    for name, pattern in AGENT_FAMILIES:
+        family = family.when(lowered.rlike(pattern), F.lit(name))
+    return family.otherwise(F.lit("other"))
+
+
+def agent_families(lines: DataFrame) -> DataFrame:
+    """Per user-agent family: requests, errors, bytes and distinct clients."""
+    per_client = (
+        _with_tail(lines)
+        .groupBy(agent_family(F.col("agent")).alias("family"), "ip")
+        .agg(F.count(F.lit(1)).alias("n"), _error_count().alias("e"), F.sum("response_size").alias("b"))
+    )
+    return per_client.groupBy("family").agg(
+        F.sum("n").cast("bigint").alias("requests"),
+        F.sum("e").cast("bigint").alias("errors"),
+        F.coalesce(F.sum("b"), F.lit(0)).cast("bigint").alias("total_bytes"),
+        F.count(F.lit(1)).alias("clients"),
+    )

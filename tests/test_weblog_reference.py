@@ -42,6 +42,8 @@ CASES = [
     (weblog.next_resource_pairs, weblog_sql.NEXT_RESOURCE_PAIRS, False),
     (weblog.traffic_anomaly_minutes, weblog_sql.TRAFFIC_ANOMALY_MINUTES, False),
     (weblog.stream_late_lines, weblog_sql.STREAM_LATE_LINES, False),
+    (weblog.referrer_hosts, weblog_sql.REFERRER_HOSTS, False),
+    (weblog.agent_families, weblog_sql.AGENT_FAMILIES, False),
 ]
 
 
