@@ -3,7 +3,9 @@
 A window with ``orderBy`` and no ``partitionBy`` moves every row to a single
 partition.  ``with_positions`` instead range-partitions the rows on the sort
 key, numbers rows within each partition, and adds the number of rows in all
-earlier partitions -- a table with one row per partition.
+earlier partitions -- a table with one row per partition.  The
+range-partitioned rows are written once, since both the partition sizes and
+the numbering read them.
 """
 
 from __future__ import annotations
@@ -13,10 +15,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linewise.operators.materialize import materialize
+
 
 def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """``df`` plus its 1-based position in ``order`` (a total order)."""
-    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    # Written once: both the per-partition sizes and the numbering read it.
+    ranged = materialize(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()), "ranged")
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
     )
