@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -28,9 +29,12 @@ def _formatted(df) -> str:
     "query",
     [weblog.requests_by_ip, weblog.log_summary, weblog.top_resources, words.word_count, words.word_count_folded],
 )
-def test_log_and_text_queries_read_only_the_line_column(spark, sf001, query):
+def test_log_and_text_queries_read_only_the_line_and_its_key(spark, sf001, query):
     text = _formatted(query(spark, sf001))
-    assert "ReadSchema: struct<value:string>" in text
+    schema = re.search(r"ReadSchema: struct<([^>]*)>", text).group(1)
+    columns = {field.split(":")[0] for field in schema.split(",")}
+    assert "value" in columns
+    assert columns <= {"value", *tables.ROW_KEYS["access_lines"], *tables.ROW_KEYS["text_lines"]}
 
 
 @pytest.mark.parametrize(
