@@ -469,7 +469,7 @@ def traffic_anomaly_minutes(requests: DataFrame, window_minutes: int = 60, sigma
     """UTC minutes whose request count exceeds the mean plus ``sigmas``
     population standard deviations of the ``window_minutes`` minutes before
     it (minutes without requests count as 0; only minutes with a full window
-    inside the observed span are judged).
+    inside the observed span are tested).
 
     Every minute's count is sent forward to the minutes whose window holds
     it, so baselines are plain grouped sums -- no ordered window over the
@@ -497,13 +497,13 @@ def traffic_anomaly_minutes(requests: DataFrame, window_minutes: int = 60, sigma
     ss = F.coalesce(F.col("_ss"), F.lit(0).cast("decimal(38,0)")).cast("decimal(38,0)")
     spread = (n * ss - s * s).cast("decimal(38,0)")
     excess = (n * F.col("requests").cast("decimal(38,0)") - s).cast("decimal(38,0)")
-    judged = (
+    eligible = (
         per_minute.join(sums, "minute", "left")
         # one-row table: a bounded broadcast
         .crossJoin(F.broadcast(first_minute))
         .where(F.unix_seconds("minute") - F.lit(window_minutes * 60) >= F.unix_seconds("_first"))
     )
-    flagged = judged.where(
+    flagged = eligible.where(
         (excess > F.lit(0))
         & ((excess * excess).cast("decimal(38,0)") > (spread * F.lit(sigmas * sigmas)).cast("decimal(38,0)"))
     )
