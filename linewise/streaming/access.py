@@ -9,14 +9,12 @@ expressions of ``linewise.plans.weblog`` unchanged.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from linewise.operators.dedup import first_per_key
 from linewise.plans import weblog
 from linewise.sources import tables
 from linewise.streaming import sinks
@@ -150,61 +148,84 @@ def read_top_ips_window(spark: SparkSession, output: str, k: int = 3) -> DataFra
     )
 
 
-# --- re-sent line removal with event-time state ------------------------------------
+# --- re-sent line removal ----------------------------------------------------------
 
 DEDUP_HORIZON_SECONDS = 7 * 24 * 3600
 _MICROS = 1_000_000
+_KEY = ["file_name", "line_no"]
 
 
-def _keep_first_sends(horizon_seconds: int):
-    horizon = horizon_seconds * _MICROS
-
-    def keep(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(["_at", "value", "server"], kind="stable")
-        last_kept = int(state.get[0]) if state.exists else None
-        kept = []
-        for i, at in enumerate(rows["_at"].tolist()):
-            if last_kept is None or at - last_kept > horizon:
-                kept.append(i)
-                last_kept = at
-        state.update((last_kept,))
-        expires_ms = (last_kept + horizon) // 1000
-        state.setTimeoutTimestamp(max(expires_ms, state.getCurrentWatermarkMs() + 1))
-        if kept:
-            yield rows.iloc[kept].drop(columns=["_at"])
-
-    return keep
-
-
-def dedup_lines(lines: DataFrame, horizon_seconds: int = DEDUP_HORIZON_SECONDS) -> DataFrame:
-    """Drop a line when the same (file_name, line_no) was kept at most
-    ``horizon_seconds`` earlier (by ``received_at``); of rows with the same
-    key and time only the smallest line text is kept.  The last kept time of
-    every key is state (epoch microseconds, so the session time zone does not
-    matter), dropped once the watermark passes the horizon."""
+def _kept_before(spark: SparkSession, output: str, batch_id: int, since_micros: int) -> DataFrame | None:
+    """Last kept time per key among rows kept by earlier batches at or after
+    ``since_micros``; the time filter reaches the Parquet scan, so only the
+    recent part of the kept table is read."""
+    try:
+        kept = spark.read.schema(f"{LINE_COLUMNS}, {sinks.BATCH_COLUMN} BIGINT").parquet(output)
+    except AnalysisException:
+        return None
     return (
-        lines.withColumn("_at", F.unix_micros("received_at"))
-        .withWatermark("received_at", f"{horizon_seconds} seconds")
-        .groupBy("file_name", "line_no")
-        .applyInPandasWithState(
-            _keep_first_sends(horizon_seconds),
-            LINE_COLUMNS,
-            "last_kept_micros LONG",
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
+        kept.where(
+            (F.col(sinks.BATCH_COLUMN) < F.lit(batch_id))
+            & (F.col("received_at") >= F.timestamp_micros(F.lit(since_micros)))
         )
+        .groupBy(*_KEY)
+        .agg(F.max(F.unix_micros("received_at")).alias("_last"))
     )
 
 
-def start_dedup_lines(spark: SparkSession, source_dir: str, output: str, checkpoint: str) -> StreamingQuery:
-    return _start(dedup_lines(read_lines(spark, source_dir)), checkpoint, path=output)
+def _keep_first_sends(output: str, horizon_seconds: int):
+    horizon = horizon_seconds * _MICROS
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.withColumn("_at", F.unix_micros("received_at"))
+        lo, hi = rows.agg(F.min("_at"), F.max("_at")).first()
+        if lo is None:
+            sinks.versioned_upsert(output)(batch.limit(0), batch_id)
+            return
+        last = _kept_before(spark, output, batch_id, lo - horizon)
+        kept_parts = []
+        # Within one round a key keeps at most one row, which is exact while
+        # the rows of the round span no more than the horizon.
+        start = lo
+        while start <= hi:
+            stop = start + horizon
+            part = rows.where((F.col("_at") >= F.lit(start)) & (F.col("_at") <= F.lit(stop)))
+            if last is not None:
+                part = part.join(last, _KEY, "left").where(
+                    F.col("_last").isNull() | (F.col("_at") - F.col("_last") > F.lit(horizon))
+                ).drop("_last")
+            first = first_per_key(part, _KEY, [F.asc("_at"), F.asc("value"), F.asc("server")])
+            kept_parts.append(first)
+            newest = first.select(*_KEY, F.col("_at").alias("_last"))
+            last = newest if last is None else last.unionByName(newest).groupBy(*_KEY).agg(F.max("_last").alias("_last"))
+            start = stop + 1
+        kept = kept_parts[0]
+        for more in kept_parts[1:]:
+            kept = kept.unionByName(more)
+        sinks.versioned_upsert(output)(kept.select("server", "file_name", "line_no", "received_at", "value"), batch_id)
+
+    return per_batch
+
+
+def start_dedup_lines(
+    spark: SparkSession, source_dir: str, output: str, checkpoint: str, horizon_seconds: int = DEDUP_HORIZON_SECONDS
+) -> StreamingQuery:
+    """Drop a line when the same (file_name, line_no) was kept at most
+    ``horizon_seconds`` earlier by ``received_at``; of rows with the same key
+    and time only the smallest line text is kept.
+
+    The stream is read in arrival order.  Every micro-batch joins its rows
+    with the last kept time of each key over the horizon (earlier batches'
+    output is the state, so a restart loses nothing) and keeps the first row
+    per key past it; batches spanning more than the horizon are processed in
+    horizon-long rounds.  Each batch's output is written once under its id.
+    """
+    return _start(read_lines(spark, source_dir), checkpoint, _keep_first_sends(output, horizon_seconds))
 
 
 def read_dedup_lines(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.schema(LINE_COLUMNS).parquet(output)
+    return sinks.all_batches(spark, output, LINE_COLUMNS)
 
 
 # --- sessions -----------------------------------------------------------------------
