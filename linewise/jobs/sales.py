@@ -84,10 +84,8 @@ def export_city_totals(spark: SparkSession, input_path: str, output_path: str, t
     totals = sales.parse_sales(_read_lines(spark, input_path)).groupBy("city").agg(
         F.sum(F.col("price").cast("decimal(28,8)")).alias("total")
     )
-    rendered = totals.select(
-        F.col("city"), F.format_string(template, F.col("city"), F.round(F.col("total"), 2).cast("double")).alias("value")
-    ).orderBy("city")
-    textfiles.write_lines(rendered.select("value"), output_path)
+    cents = totals.select("city", F.round(F.col("total"), 2).cast("double").alias("total")).orderBy("city")
+    textfiles.write_lines(textfiles.render_lines(cents, template, "city", "total"), output_path)
 
 
 def report_lines_export(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -230,3 +230,9 @@ def test_exported_totals_round_half_away_from_zero(spark):
     sales_jobs.export_city_totals(spark, path, out)
     got = sorted(r.value for r in textfiles.read_lines(spark, out).collect())
     assert set(got) == {"Oued: 1.01", "Oued-Semra: 2.00"}
+
+
+def test_render_lines_fills_a_template(spark):
+    df = spark.createDataFrame([("Fes", 1150.25), ("Beni-Mellal", 20.0)], "city string, total double")
+    got = sorted(r.value for r in textfiles.render_lines(df, "%s: %.2f", "city", "total").collect())
+    assert got == ["Beni-Mellal: 20.00", "Fes: 1150.25"]
