@@ -52,10 +52,27 @@ def marks_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marks.at_least(_entries(spark, tables_dir))
 
 
+CURRENT_MARKS_SCHEMA = (
+    "student_id BIGINT, course_key STRING, term STRING, entry_id BIGINT, mark DOUBLE, recorded_at TIMESTAMP"
+)
+
+
+def upsert_marks(spark: SparkSession, current_path: str | None, entries: DataFrame, output_path: str) -> None:
+    """Merge entries into the current-marks table at ``current_path`` (none
+    yet when None) and write the merged table to ``output_path``."""
+    current = (
+        spark.read.schema(CURRENT_MARKS_SCHEMA).parquet(current_path)
+        if current_path
+        else spark.createDataFrame([], CURRENT_MARKS_SCHEMA)
+    )
+    sinks.write_table(marks.merge_entries(current, entries), output_path)
+
+
 def marks_latest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current mark per student, course and term, written as a table."""
+    """Current mark per student, course and term: all entries upserted into an
+    empty current-marks table, written and read back."""
     out = storage.fresh_path(spark, "current-marks")
-    sinks.write_table(marks.latest(_entries(spark, tables_dir)), out)
+    upsert_marks(spark, None, _entries(spark, tables_dir), out)
     return spark.read.parquet(out)
 
 

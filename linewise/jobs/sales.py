@@ -97,10 +97,22 @@ def report_lines_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.orderBy(F.regexp_extract("value", "\\A(.*): [^:]*\\z", 1)).select("value")
 
 
+def upsert_sales_lines(spark: SparkSession, current_path: str | None, arriving: DataFrame, output_path: str) -> None:
+    """Merge arriving lines into the line table at ``current_path`` (none yet
+    when None) and write the merged table to ``output_path``."""
+    current = (
+        spark.read.parquet(current_path)
+        if current_path
+        else spark.createDataFrame([], "file_name STRING, line_no INT, loaded_at TIMESTAMP, value STRING")
+    )
+    sinks.write_table(sales.merge_deliveries(current, arriving), output_path)
+
+
 def sales_latest_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sales lines from the latest delivery of each file, written and read back."""
+    """Sales lines from the latest delivery of each file, upserted into an
+    empty line table, written and read back."""
     out = storage.fresh_path(spark, "sales-latest")
-    sinks.write_table(sales.latest_delivery(tables.sales_lines(spark, tables_dir)), out)
+    upsert_sales_lines(spark, None, tables.sales_lines(spark, tables_dir), out)
     return spark.read.parquet(out)
 
 

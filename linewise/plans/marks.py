@@ -67,6 +67,17 @@ def latest(entries: DataFrame) -> DataFrame:
     )
 
 
+def merge_entries(current: DataFrame, entries: DataFrame) -> DataFrame:
+    """Upsert mark entries into the current-marks table (``latest`` output)
+    keyed by student, course and term.  Applying the same entries again, in
+    any order, gives the same table."""
+    return latest(
+        current.withColumnRenamed("course_key", "course").unionByName(
+            entries.select("student_id", "course", "term", "entry_id", "mark", "recorded_at")
+        )
+    )
+
+
 def current_marks(entries: DataFrame) -> DataFrame:
     """Latest entries whose mark is a number (neither NULL nor NaN)."""
     return latest(entries).where(mk.is_number(F.col("mark")))

@@ -295,6 +295,14 @@ def latest_delivery(lines: DataFrame) -> DataFrame:
     )
 
 
+def merge_deliveries(current: DataFrame, arriving: DataFrame) -> DataFrame:
+    """Upsert arriving sales lines into the line table keyed by file and line:
+    a later delivery replaces a line, an earlier or equal one does not.
+    Merging the same lines again, or in another order, gives the same table."""
+    columns = ["file_name", "line_no", "loaded_at", "value"]
+    return latest_delivery(current.select(*columns).unionByName(arriving.select(*columns)))
+
+
 def approx_city_price_median(sales: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per city: exact number of sales and an approximate median price (rank
     error at most sales / ``accuracy``)."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from linewise.functions import logline, text
 from linewise.plans import marks, sales, weblog, words
 from linewise.sources import storage, textfiles
+from support import canonical_rows, spark_rows
 
 # Made-up access-log lines: the first eight fit the grammar, the last four do not.
 LOG_LINES = [
@@ -236,3 +237,26 @@ def test_render_lines_fills_a_template(spark):
     df = spark.createDataFrame([("Fes", 1150.25), ("Beni-Mellal", 20.0)], "city string, total double")
     got = sorted(r.value for r in textfiles.render_lines(df, "%s: %.2f", "city", "total").collect())
     assert got == ["Beni-Mellal: 20.00", "Fes: 1150.25"]
+
+
+def test_upserts_are_idempotent_and_order_free(spark, sf001):
+    from linewise.sources import tables as raw
+
+    lines = raw.sales_lines(spark, sf001)
+    first, second = lines.randomSplit([0.5, 0.5], seed=3)
+    empty = lines.limit(0).select("file_name", "line_no", "loaded_at", "value")
+    one_go = sales.merge_deliveries(empty, lines)
+    in_steps = sales.merge_deliveries(sales.merge_deliveries(empty, second), first)
+    again = sales.merge_deliveries(one_go, lines)
+
+    def rows(df):
+        return canonical_rows(spark_rows(df))
+
+    assert rows(one_go) == rows(in_steps) == rows(again)
+
+    entries = raw.marks(spark, sf001)
+    a, b = entries.randomSplit([0.5, 0.5], seed=5)
+    current = marks.latest(entries)
+    stepwise = marks.merge_entries(marks.latest(b), a)
+    reapplied = marks.merge_entries(current, entries)
+    assert rows(current) == rows(stepwise) == rows(reapplied)
