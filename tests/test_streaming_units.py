@@ -43,3 +43,36 @@ def test_resent_lines_are_dropped_within_seven_days(spark):
         (1, T0 + 16 * DAY, "y"),
         (2, T0 + 1 * DAY, "other"),
     ]
+
+
+def _log_line(ip: str, when: dt.datetime, resource: str) -> str:
+    return f'{ip} - - [{when.strftime("%d/%b/%Y:%H:%M:%S")} +0000] "GET {resource} HTTP/1.1" 200 10'
+
+
+def test_late_request_bridges_two_sessions(spark):
+    # Made-up requests: two sessions 50 minutes apart, then a late request
+    # between them that closes the gap, then one more far later.
+    minute = dt.timedelta(minutes=1)
+    first = [("s", "f", i, T0 + i * minute, _log_line("10.0.0.1", T0 + i * minute, "/a")) for i in range(3)]
+    second = [("s", "f", 10, T0 + 52 * minute, _log_line("10.0.0.1", T0 + 52 * minute, "/b"))]
+    late = [("s", "f", 20, T0 + 60 * minute, _log_line("10.0.0.1", T0 + 25 * minute, "/c"))]
+    later = [("s", "f", 30, T0 + 200 * minute, _log_line("10.0.0.1", T0 + 200 * minute, "/a"))]
+    base = storage.fresh_path(spark, "sessions-unit")
+    landing, store, checkpoint = f"{base}/landing", f"{base}/store", f"{base}/checkpoint"
+    _lines(spark, first + second).coalesce(1).write.parquet(landing)
+    query = access.start_sessions(spark, landing, store, checkpoint)
+    query.processAllAvailable()
+    before = sorted((r.session_start, r.requests) for r in access.read_sessions(spark, store).collect())
+    assert before == [(T0, 3), (T0 + 52 * minute, 1)]
+    for rows in (late, later):
+        _lines(spark, rows).coalesce(1).write.mode("append").parquet(landing)
+        query.processAllAvailable()
+    query.stop()
+    got = sorted(
+        (r.session_start, r.session_end, r.requests, r.distinct_resources)
+        for r in access.read_sessions(spark, store).collect()
+    )
+    assert got == [
+        (T0, T0 + 52 * minute, 5, 3),
+        (T0 + 200 * minute, T0 + 200 * minute, 1, 1),
+    ]
