@@ -182,3 +182,7 @@ def approx_city_price_median(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sales_forecast_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.forecast_by_city(_sales(spark, tables_dir))
+
+
+def sales_weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.weekday_profile(_sales(spark, tables_dir))

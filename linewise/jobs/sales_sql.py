@@ -124,3 +124,7 @@ FROM checked GROUP BY file_name, loaded_at"""
 SALES_LATEST_DELIVERY = """SELECT file_name, line_no, loaded_at, value FROM (
   SELECT *, row_number() OVER (PARTITION BY file_name, line_no ORDER BY loaded_at DESC, value) AS pick
   FROM sales_lines) WHERE pick = 1"""
+
+SALES_WEEKDAY_PROFILE = f"""WITH {CHECKED_CTE}
+SELECT city, CAST(isodow(day) AS INTEGER) AS weekday, CAST(count(*) AS BIGINT) AS sales, {_TOTAL} AS total
+FROM dated WHERE day IS NOT NULL GROUP BY 1, 2"""

@@ -280,3 +280,7 @@ def referrer_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def agent_families(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weblog.agent_families(tables.access_lines(spark, tables_dir))
+
+
+def server_daily_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weblog.server_daily_traffic(_requests(spark, tables_dir, ("server",)))

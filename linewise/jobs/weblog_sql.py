@@ -299,3 +299,10 @@ SELECT CASE WHEN agent = '' OR agent = '-' THEN 'none'
        CAST(coalesce(sum(response_size), 0) AS BIGINT) AS total_bytes,
        CAST(count(DISTINCT ip) AS BIGINT) AS clients
 FROM tailed GROUP BY 1"""
+
+SERVER_DAILY_TRAFFIC = f"""WITH {PARSED_CTE}
+SELECT server, {_DAY} AS day, CAST(count(*) AS BIGINT) AS requests,
+       CAST(count(*) FILTER (WHERE status >= 400) AS BIGINT) AS errors,
+       CAST(coalesce(sum(response_size), 0) AS BIGINT) AS total_bytes,
+       CAST(count(DISTINCT ip) AS BIGINT) AS clients
+FROM timed GROUP BY 1, 2"""

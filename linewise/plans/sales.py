@@ -348,3 +348,14 @@ def forecast_by_city(sales: DataFrame, history_months: int = 12) -> DataFrame:
         slope.alias("trend_per_month"),
         F.col("n").cast("bigint").alias("months_used"),
     )
+
+
+def weekday_profile(sales: DataFrame) -> DataFrame:
+    """Per city and ISO weekday (1 Monday .. 7 Sunday) of real calendar sale
+    dates: number of sales and exact total."""
+    weekday = ((F.dayofweek("day") + F.lit(5)) % F.lit(7) + F.lit(1)).cast("int")
+    return (
+        dated(sales)
+        .groupBy("city", weekday.alias("weekday"))
+        .agg(F.count(F.lit(1)).alias("sales"), total().alias("total"))
+    )

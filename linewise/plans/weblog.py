@@ -793,3 +793,20 @@ def agent_families(lines: DataFrame) -> DataFrame:
         F.coalesce(F.sum("b"), F.lit(0)).cast("bigint").alias("total_bytes"),
         F.count(F.lit(1)).alias("clients"),
     )
+
+
+def server_daily_traffic(requests: DataFrame) -> DataFrame:
+    """Per web server and UTC day: requests, errors, bytes and distinct
+    clients.  ``requests`` needs the ``server`` column.  Rows are reduced per
+    (server, day, ip) first, so a busy client never reaches one task whole."""
+    per_client = (
+        timed_requests(requests)
+        .groupBy("server", timebuckets.utc_day(F.col("request_time")).alias("day"), "ip")
+        .agg(F.count(F.lit(1)).alias("n"), _error_count().alias("e"), F.sum("response_size").alias("b"))
+    )
+    return per_client.groupBy("server", "day").agg(
+        F.sum("n").cast("bigint").alias("requests"),
+        F.sum("e").cast("bigint").alias("errors"),
+        F.coalesce(F.sum("b"), F.lit(0)).cast("bigint").alias("total_bytes"),
+        F.count(F.lit(1)).alias("clients"),
+    )

@@ -28,6 +28,7 @@ CASES = [
     (sales.sales_price_stats_by_city, sales_sql.SALES_PRICE_STATS_BY_CITY, False),
     (sales.sales_file_quality, sales_sql.SALES_FILE_QUALITY, False),
     (sales.sales_latest_delivery, sales_sql.SALES_LATEST_DELIVERY, False),
+    (sales.sales_weekday_profile, sales_sql.SALES_WEEKDAY_PROFILE, False),
     (words.tokenize, words_sql.TOKENIZE, False),
     (words.word_count, words_sql.WORD_COUNT, False),
     (words.word_count_folded, words_sql.WORD_COUNT_FOLDED, False),

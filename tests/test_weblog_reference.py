@@ -44,6 +44,7 @@ CASES = [
     (weblog.stream_late_lines, weblog_sql.STREAM_LATE_LINES, False),
     (weblog.referrer_hosts, weblog_sql.REFERRER_HOSTS, False),
     (weblog.agent_families, weblog_sql.AGENT_FAMILIES, False),
+    (weblog.server_daily_traffic, weblog_sql.SERVER_DAILY_TRAFFIC, False),
 ]
 
 
