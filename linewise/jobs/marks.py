@@ -86,3 +86,7 @@ def marks_rank_in_course(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def marks_grade_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marks.grade_histogram(_entries(spark, tables_dir))
+
+
+def marks_term_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marks.term_progress(_entries(spark, tables_dir))

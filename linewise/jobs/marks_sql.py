@@ -45,3 +45,10 @@ SELECT term, CASE WHEN mark < 0 THEN -1 WHEN mark > 20 THEN 20 WHEN mark = 20 TH
                   ELSE CAST(floor(mark) AS INTEGER) END AS band,
        CAST(count(*) AS BIGINT) AS students
 FROM current GROUP BY 1, 2"""
+
+MARKS_TERM_PROGRESS = f"""WITH {LATEST_CTE}
+SELECT student_id, course_key, term, mark,
+       lag(term) OVER (PARTITION BY student_id, course_key ORDER BY term) AS previous_term,
+       lag(mark) OVER (PARTITION BY student_id, course_key ORDER BY term) AS previous_mark,
+       mark - lag(mark) OVER (PARTITION BY student_id, course_key ORDER BY term) AS change
+FROM current"""

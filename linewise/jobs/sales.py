@@ -186,3 +186,7 @@ def sales_forecast_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sales_weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.weekday_profile(_sales(spark, tables_dir))
+
+
+def sales_product_mix_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.product_mix_by_city(_sales(spark, tables_dir))

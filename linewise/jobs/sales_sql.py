@@ -128,3 +128,11 @@ SALES_LATEST_DELIVERY = """SELECT file_name, line_no, loaded_at, value FROM (
 SALES_WEEKDAY_PROFILE = f"""WITH {CHECKED_CTE}
 SELECT city, CAST(isodow(day) AS INTEGER) AS weekday, CAST(count(*) AS BIGINT) AS sales, {_TOTAL} AS total
 FROM dated WHERE day IS NOT NULL GROUP BY 1, 2"""
+
+SALES_PRODUCT_MIX_BY_CITY = f"""WITH {CHECKED_CTE},
+per AS (SELECT city, year, product, sum(CAST(price AS DECIMAL(28,8))) AS t, count(*) AS n
+        FROM sales GROUP BY 1, 2, 3)
+SELECT city, year, product, CAST(n AS BIGINT) AS sales, CAST(t AS DOUBLE) AS total,
+       CASE WHEN sum(t) OVER (PARTITION BY city, year) = 0 THEN NULL
+            ELSE CAST(t AS DOUBLE) * 100 / CAST(sum(t) OVER (PARTITION BY city, year) AS DOUBLE) END AS share_pct
+FROM per"""

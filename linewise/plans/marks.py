@@ -111,3 +111,20 @@ def grade_histogram(entries: DataFrame) -> DataFrame:
         .groupBy("term", mk.one_point_band(F.col("mark")).alias("band"))
         .agg(F.count(F.lit(1)).alias("students"))
     )
+
+
+def term_progress(entries: DataFrame) -> DataFrame:
+    """Per student and course: each term's current mark next to the mark of
+    the student's previous term in that course (terms compare as text,
+    '2024-S1' < '2024-S2' < '2025-S1'), and the change.  One student's terms
+    in one course are a handful of rows, so the window groups stay small."""
+    w = Window.partitionBy("student_id", "course_key").orderBy("term")
+    current = current_marks(entries).select("student_id", "course_key", "term", "mark")
+    return current.select(
+        "student_id",
+        "course_key",
+        "term",
+        "mark",
+        F.lag("term").over(w).alias("previous_term"),
+        F.lag("mark").over(w).alias("previous_mark"),
+    ).withColumn("change", F.col("mark") - F.col("previous_mark"))

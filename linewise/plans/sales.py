@@ -359,3 +359,22 @@ def weekday_profile(sales: DataFrame) -> DataFrame:
         .groupBy("city", weekday.alias("weekday"))
         .agg(F.count(F.lit(1)).alias("sales"), total().alias("total"))
     )
+
+
+def product_mix_by_city(sales: DataFrame) -> DataFrame:
+    """Per city, year and product: exact total and its share (percent) of the
+    city's total that year.  The share's denominator is a window over the
+    (city, year, product) totals of one city and year -- at most one row per
+    product."""
+    per = sales.groupBy("city", "year", "product").agg(
+        F.sum(F.col("price").cast("decimal(28,8)")).alias("_exact"), F.count(F.lit(1)).alias("sales")
+    )
+    city_year = F.sum("_exact").over(Window.partitionBy("city", "year"))
+    return per.select(
+        "city",
+        "year",
+        "product",
+        "sales",
+        F.col("_exact").cast("double").alias("total"),
+        F.try_divide(F.col("_exact").cast("double") * F.lit(100.0), city_year.cast("double")).alias("share_pct"),
+    )

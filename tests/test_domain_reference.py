@@ -29,6 +29,7 @@ CASES = [
     (sales.sales_file_quality, sales_sql.SALES_FILE_QUALITY, False),
     (sales.sales_latest_delivery, sales_sql.SALES_LATEST_DELIVERY, False),
     (sales.sales_weekday_profile, sales_sql.SALES_WEEKDAY_PROFILE, False),
+    (sales.sales_product_mix_by_city, sales_sql.SALES_PRODUCT_MIX_BY_CITY, False),
     (words.tokenize, words_sql.TOKENIZE, False),
     (words.word_count, words_sql.WORD_COUNT, False),
     (words.word_count_folded, words_sql.WORD_COUNT_FOLDED, False),
@@ -44,6 +45,7 @@ CASES = [
     (marks.marks_course_stats, marks_sql.MARKS_COURSE_STATS, False),
     (marks.marks_rank_in_course, marks_sql.MARKS_RANK_IN_COURSE, False),
     (marks.marks_grade_histogram, marks_sql.MARKS_GRADE_HISTOGRAM, False),
+    (marks.marks_term_progress, marks_sql.MARKS_TERM_PROGRESS, False),
 ]
 
 
