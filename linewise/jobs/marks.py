@@ -24,7 +24,7 @@ def run_passing_report(spark: SparkSession, input_path: str, output_path: str) -
     repeated reads; the returned DataFrame is that persisted result, which
     the caller unpersists when done.
     """
-    entries = spark.read.schema(tables.MARKS_SCHEMA).parquet(input_path)
+    entries = tables.read_path(spark, input_path, "marks")
     result = marks.passing(entries)
     sinks.write_table(result, output_path)
     return result

@@ -20,7 +20,7 @@ def _sales(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
 
 
 def _read_lines(spark: SparkSession, input_path: str) -> DataFrame:
-    return spark.read.schema(tables.SALES_LINES_SCHEMA).parquet(input_path)
+    return tables.read_path(spark, input_path, "sales_lines")
 
 
 def ingest_sales(spark: SparkSession, input_path: str, output_path: str) -> None:

@@ -26,7 +26,7 @@ def _requests(spark: SparkSession, tables_dir: str, keep=weblog.LINE_KEY) -> Dat
 def ingest_access_log(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Parse the raw access-log table at ``input_path`` into the typed request
     table at ``output_path`` (Parquet)."""
-    lines = spark.read.schema(tables.ACCESS_LINES_SCHEMA).parquet(input_path)
+    lines = tables.read_path(spark, input_path, "access_lines")
     sinks.write_table(weblog.parse_requests(lines), output_path)
 
 
@@ -39,7 +39,7 @@ def access_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_access_log(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Write the raw lines outside the log grammar to ``output_path``."""
-    lines = spark.read.schema(tables.ACCESS_LINES_SCHEMA).parquet(input_path)
+    lines = tables.read_path(spark, input_path, "access_lines")
     sinks.write_table(
         weblog.rejected_lines(lines).select("server", "file_name", "line_no", "received_at", "value"),
         output_path,
@@ -124,7 +124,7 @@ def scan_access_log_files(spark: SparkSession, folder: str) -> DataFrame:
 def run_log_report(spark: SparkSession, input_path: str, output_path: str, k: int = 5) -> None:
     """The whole log-analysis job: parse the raw table at ``input_path`` once,
     keep the parse for all sections, and write the report to ``output_path``."""
-    lines = spark.read.schema(tables.ACCESS_LINES_SCHEMA).parquet(input_path)
+    lines = tables.read_path(spark, input_path, "access_lines")
     parsed = weblog.parse_requests(lines, ()).select("ip", "method", "resource", "status", "response_size")
     parsed.persist()
     try:

@@ -62,10 +62,14 @@ def spread(df: DataFrame, key: tuple[str, ...]) -> DataFrame:
     return df
 
 
+def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a Parquet file or folder holding the raw table ``name``."""
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(path), ROW_KEYS[name])
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one of the raw tables stored as ``<tables_dir>/<name>.parquet``."""
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
-    return spread(df, ROW_KEYS[name])
+    return read_path(spark, table_path(tables_dir, name), name)
 
 
 def access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
