@@ -260,3 +260,16 @@ def test_upserts_are_idempotent_and_order_free(spark, sf001):
     stepwise = marks.merge_entries(marks.latest(b), a)
     reapplied = marks.merge_entries(current, entries)
     assert rows(current) == rows(stepwise) == rows(reapplied)
+
+
+def test_command_line_runs_a_query_and_a_job(spark, sf001):
+    import pandas as pd
+
+    from linewise.__main__ import main
+
+    out = storage.fresh_path(spark, "cli")
+    assert main(["query", "top_ips", sf001, f"{out}/top"]) == 0
+    local = out[len("file:"):] if out.startswith("file:") else out
+    assert list(pd.read_parquet(f"{local}/top")["rank"].sort_values()) == [1, 2, 3, 4, 5]
+    assert main(["passing-marks", f"{sf001}/marks.parquet", f"{out}/passing"]) == 0
+    assert pd.read_parquet(f"{local}/passing")["mark"].min() >= 12.0
