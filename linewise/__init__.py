@@ -13,12 +13,16 @@ Layout:
 * ``linewise.sources`` -- readers with fixed schemas, text-folder scans,
   text and table sinks, and the shared scratch location.
 * ``linewise.operators`` -- reusable relational building blocks: top-k,
-  keep-one-per-key, skew-safe sessionisation, rolling baselines, PageRank,
-  heavy hitters and k-means.
-* ``linewise.plans`` -- the queries and whole jobs, grouped by domain
-  (``weblog``, ``sales``, ``words``, ``marks``).
+  keep-one-per-key, global positions, skew-safe sessionisation, heavy
+  hitters, materialisation of shared intermediates and PageRank.
+* ``linewise.plans`` -- the queries as DataFrame functions, grouped by
+  domain (``weblog``, ``sales``, ``words``, ``marks``).
+* ``linewise.jobs`` -- runnable queries over a folder of raw tables, whole
+  jobs with input and output locations, and reference SQL for the tests.
 * ``linewise.streaming`` -- Structured Streaming versions of the jobs that
   must run continuously.
+
+``python -m linewise`` runs the whole jobs and named queries.
 """
 
-__all__ = ["functions", "sources", "operators", "plans", "streaming"]
+__all__ = ["functions", "sources", "operators", "plans", "jobs", "streaming"]
