@@ -552,7 +552,7 @@ def approx_top_resources(requests: DataFrame, min_share: float = 0.01) -> DataFr
 
 
 def late_arrivals(
-    requests: DataFrame, watermark_seconds: int = 600, bucket_seconds: int = 60
+    requests: DataFrame, watermark_seconds: int = 600, bucket_seconds: int = 10
 ) -> DataFrame:
     """Per server and UTC day of the request time: rows, late_rows and
     max_delay_seconds.  A row is late when its request time is more than the
