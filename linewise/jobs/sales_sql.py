@@ -136,3 +136,28 @@ SELECT city, year, product, CAST(n AS BIGINT) AS sales, CAST(t AS DOUBLE) AS tot
        CASE WHEN sum(t) OVER (PARTITION BY city, year) = 0 THEN NULL
             ELSE CAST(t AS DOUBLE) * 100 / CAST(sum(t) OVER (PARTITION BY city, year) AS DOUBLE) END AS share_pct
 FROM per"""
+
+SALES_FORECAST_BY_CITY = f"""WITH {CHECKED_CTE},
+monthly AS (
+  SELECT city, CAST(date_trunc('month', day) AS DATE) AS month,
+         CAST(sum(CAST(price AS DECIMAL(28,8))) AS DOUBLE) AS y
+  FROM dated WHERE day IS NOT NULL GROUP BY 1, 2
+),
+indexed AS (
+  SELECT *, CAST(year(month) * 12 + month(month) - 1
+                 - max(year(month) * 12 + month(month) - 1) OVER (PARTITION BY city) AS DOUBLE) AS x,
+         row_number() OVER (PARTITION BY city ORDER BY month DESC) AS age
+  FROM monthly
+),
+fit AS (
+  SELECT city, CAST(count(*) AS DOUBLE) AS n, sum(x) AS sx, sum(y) AS sy, sum(x * y) AS sxy, sum(x * x) AS sxx,
+         max(month) AS last_month
+  FROM indexed WHERE age <= 12 GROUP BY city
+),
+slopes AS (
+  SELECT *, CASE WHEN n * sxx - sx * sx <> 0 THEN (n * sxy - sx * sy) / (n * sxx - sx * sx) ELSE 0 END AS slope
+  FROM fit
+)
+SELECT city, CAST(last_month + INTERVAL 1 MONTH AS DATE) AS month, (sy - slope * sx) / n + slope AS forecast_total,
+       slope AS trend_per_month, CAST(n AS BIGINT) AS months_used
+FROM slopes"""

@@ -316,18 +316,21 @@ def forecast_by_city(sales: DataFrame, history_months: int = 12) -> DataFrame:
     """Next month's sales total per city from a least-squares linear trend
     over the city's last ``history_months`` months with sales.
 
-    Monthly totals are one row per city and month, so the per-city window
-    that picks the recent months is small; the fit itself is closed-form
-    sums (n, Σx, Σy, Σxy, Σx²) over those rows.
+    Monthly totals are one row per city and month, so the per-city windows
+    that pick the recent months are small; the fit itself is closed-form
+    sums (n, Σx, Σy, Σxy, Σx²) over those rows, with x counted in months
+    before the city's last month so the sums stay small and well conditioned.
     """
+    index = F.year("month") * F.lit(12) + F.month("month") - F.lit(1)
+    by_city = Window.partitionBy("city")
     monthly = (
         dated(sales)
         .groupBy("city", F.trunc("day", "month").alias("month"))
         .agg(F.sum(F.col("price").cast("decimal(28,8)")).cast("double").alias("y"))
-        .withColumn("x", (F.year("month") * F.lit(12) + F.month("month") - F.lit(1)).cast("double"))
+        .withColumn("x", (index - F.max(index).over(by_city)).cast("double"))
     )
     recent = monthly.withColumn(
-        "_age", F.row_number().over(Window.partitionBy("city").orderBy(F.desc("month")))
+        "_age", F.row_number().over(by_city.orderBy(F.desc("month")))
     ).where(F.col("_age") <= F.lit(history_months))
     fit = recent.groupBy("city").agg(
         F.count(F.lit(1)).cast("double").alias("n"),
@@ -335,7 +338,6 @@ def forecast_by_city(sales: DataFrame, history_months: int = 12) -> DataFrame:
         F.sum("y").alias("sy"),
         F.sum(F.col("x") * F.col("y")).alias("sxy"),
         F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        F.max("x").alias("last_x"),
         F.max("month").alias("last_month"),
     )
     denominator = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
@@ -344,7 +346,7 @@ def forecast_by_city(sales: DataFrame, history_months: int = 12) -> DataFrame:
     return fit.select(
         "city",
         F.add_months("last_month", 1).alias("month"),
-        (intercept + slope * (F.col("last_x") + F.lit(1.0))).alias("forecast_total"),
+        (intercept + slope).alias("forecast_total"),
         slope.alias("trend_per_month"),
         F.col("n").cast("bigint").alias("months_used"),
     )

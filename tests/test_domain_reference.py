@@ -30,6 +30,7 @@ CASES = [
     (sales.sales_latest_delivery, sales_sql.SALES_LATEST_DELIVERY, False),
     (sales.sales_weekday_profile, sales_sql.SALES_WEEKDAY_PROFILE, False),
     (sales.sales_product_mix_by_city, sales_sql.SALES_PRODUCT_MIX_BY_CITY, False),
+    (sales.sales_forecast_by_city, sales_sql.SALES_FORECAST_BY_CITY, False),
     (words.tokenize, words_sql.TOKENIZE, False),
     (words.word_count, words_sql.WORD_COUNT, False),
     (words.word_count_folded, words_sql.WORD_COUNT_FOLDED, False),
