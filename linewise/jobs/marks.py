@@ -31,6 +31,7 @@ def run_passing_report(spark: SparkSession, input_path: str, output_path: str) -
 
 
 def marks_passing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries with the bonus applied whose mark reaches 12, written and read back."""
     out = storage.fresh_path(spark, "passing-marks")
     result = run_passing_report(spark, tables.table_path(tables_dir, "marks"), out)
     result.unpersist()
@@ -45,10 +46,12 @@ def marks_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def marks_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every entry with one bonus point added."""
     return marks.shift(_entries(spark, tables_dir))
 
 
 def marks_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries whose mark is 12 or more."""
     return marks.at_least(_entries(spark, tables_dir))
 
 
@@ -77,16 +80,20 @@ def marks_latest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def marks_course_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per course and term: students, mean, minimum, maximum and passing count."""
     return marks.course_stats(_entries(spark, tables_dir))
 
 
 def marks_rank_in_course(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Students ranked by current mark within course and term."""
     return marks.rank_in_course(_entries(spark, tables_dir))
 
 
 def marks_grade_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Students per term and one-point band of current marks."""
     return marks.grade_histogram(_entries(spark, tables_dir))
 
 
 def marks_term_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per student and course, each term's mark beside the previous term's."""
     return marks.term_progress(_entries(spark, tables_dir))

@@ -29,6 +29,7 @@ def ingest_sales(spark: SparkSession, input_path: str, output_path: str) -> None
 
 
 def sales_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed sales table of the lines that parse, written and read back."""
     out = storage.fresh_path(spark, "sales")
     ingest_sales(spark, tables.table_path(tables_dir, "sales_lines"), out)
     return spark.read.parquet(out)
@@ -40,6 +41,7 @@ def quarantine_sales(spark: SparkSession, input_path: str, output_path: str) ->
 
 
 def sales_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that do not parse, with the reason, written and read back."""
     out = storage.fresh_path(spark, "sales-quarantine")
     quarantine_sales(spark, tables.table_path(tables_dir, "sales_lines"), out)
     return spark.read.parquet(out)
@@ -59,6 +61,7 @@ def run_city_report(spark: SparkSession, input_path: str, output_path: str) -> N
 
 
 def sales_city_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole sales job's city and city-year totals, read back."""
     out = storage.fresh_path(spark, "sales-report")
     run_city_report(spark, tables.table_path(tables_dir, "sales_lines"), out)
     return spark.read.parquet(f"{out}/totals")
@@ -89,6 +92,7 @@ def export_city_totals(spark: SparkSession, input_path: str, output_path: str, t
 
 
 def report_lines_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City totals rendered as 'city: total' lines, written as text and read back."""
     out = storage.fresh_path(spark, "city-lines")
     export_city_totals(spark, tables.table_path(tables_dir, "sales_lines"), out)
     # Lines are "<city>: <total>" and a total holds no ':', so the city is
@@ -117,76 +121,94 @@ def sales_latest_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery: lines, bad lines and their share, written and read back."""
     out = storage.fresh_path(spark, "sales-file-quality")
     sinks.write_table(sales.file_quality(tables.sales_lines(spark, tables_dir)), out)
     return spark.read.parquet(out)
 
 
 def sales_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact total per city, ordered by city."""
     return sales.by_city(_sales(spark, tables_dir))
 
 
 def sales_by_city_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact total per city and year, ordered by city and year."""
     return sales.by_city_year(_sales(spark, tables_dir))
 
 
 def sales_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every good sale with its year (text before the date's first '-')."""
     return _sales(spark, tables_dir, ("file_name", "line_no")).select(
         "file_name", "line_no", "city", "price", "year"
     )
 
 
 def sort_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City-year totals with their position in (city, year) order."""
     return sales.sorted_by_key(sales.by_city_year(_sales(spark, tables_dir)))
 
 
 def sales_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales count and exact total per product."""
     return sales.by_product(_sales(spark, tables_dir))
 
 
 def sales_monthly_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales count and total per city and calendar month."""
     return sales.monthly_by_city(_sales(spark, tables_dir))
 
 
 def sales_city_year_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals per city and year, per city, and overall."""
     return sales.city_year_rollup(_sales(spark, tables_dir))
 
 
 def sales_city_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each city's total and percentage of the grand total."""
     return sales.city_share(_sales(spark, tables_dir))
 
 
 def sales_yoy_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city and calendar year: total, previous year's total and growth."""
     return sales.yoy_growth(_sales(spark, tables_dir))
 
 
 def sales_running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city and sale day: the day's total and the cumulative total."""
     return sales.running_total(_sales(spark, tables_dir))
 
 
 def top_cities_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three cities with the highest totals per year, ranked."""
     return sales.top_cities_per_year(_sales(spark, tables_dir), 3)
 
 
 def sales_by_city_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales and totals per unified city spelling."""
     return sales.by_city_normalized(_sales(spark, tables_dir))
 
 
 def sales_price_stats_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales count, minimum, maximum and mean price per city."""
     return sales.price_stats_by_city(_sales(spark, tables_dir))
 
 
 def approx_city_price_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales count and approximate median price per city."""
     return sales.approx_city_price_median(_sales(spark, tables_dir))
 
 
 def sales_forecast_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next month's total per city from a linear trend."""
     return sales.forecast_by_city(_sales(spark, tables_dir))
 
 
 def sales_weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales count and total per city and ISO weekday."""
     return sales.weekday_profile(_sales(spark, tables_dir))
 
 
 def sales_product_mix_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city, year and product: total and share of the city's year."""
     return sales.product_mix_by_city(_sales(spark, tables_dir))

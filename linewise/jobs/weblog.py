@@ -54,12 +54,14 @@ def access_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_valid_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows whose line fits the log grammar."""
     return weblog.valid_lines(tables.access_lines(spark, tables_dir)).select(
         "server", "file_name", "line_no", "received_at", "value"
     )
 
 
 def log_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed requests with status 400 or more."""
     return weblog.errors(_requests(spark, tables_dir))
 
 
@@ -134,6 +136,7 @@ def run_log_report(spark: SparkSession, input_path: str, output_path: str, k: in
 
 
 def access_log_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole log report (section, item, rank, value, pct), written and read back."""
     out = storage.fresh_path(spark, "log-report")
     run_log_report(spark, tables.table_path(tables_dir, "access_lines"), out)
     return spark.read.parquet(out)
@@ -143,26 +146,32 @@ def access_log_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: requests, errors, error percentage, total and mean bytes."""
     return weblog.summary(_requests(spark, tables_dir, ()))
 
 
 def request_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: the number of valid requests."""
     return log_summary(spark, tables_dir).select("requests")
 
 
 def error_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: the number of requests with status 400 or more."""
     return log_summary(spark, tables_dir).select("errors")
 
 
 def error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: errors as a percentage of valid requests (NULL without requests)."""
     return log_summary(spark, tables_dir).select("error_pct")
 
 
 def response_bytes_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: total bytes over valid requests (0 without sizes)."""
     return log_summary(spark, tables_dir).select("total_bytes")
 
 
 def response_bytes_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: mean bytes over valid requests with a size."""
     return log_summary(spark, tables_dir).select("avg_bytes")
 
 
@@ -170,90 +179,112 @@ def response_bytes_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def requests_by_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per exact client address."""
     return weblog.requests_by(_requests(spark, tables_dir, ()), "ip")
 
 
 def requests_by_resource(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per exact resource, query string included."""
     return weblog.requests_by(_requests(spark, tables_dir, ()), "resource")
 
 
 def requests_by_method(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per method as written, ordered by method."""
     return weblog.requests_by_method(_requests(spark, tables_dir, ()))
 
 
 def status_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and percentage per status, ordered by status."""
     return weblog.status_distribution(_requests(spark, tables_dir, ()))
 
 
 def top_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five busiest client addresses, ranked, ties by address."""
     return weblog.top(_requests(spark, tables_dir, ()), "ip", 5)
 
 
 def top_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most requested resources, ranked, ties by resource."""
     return weblog.top(_requests(spark, tables_dir, ()), "resource", 5)
 
 
 def requests_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, errors and bytes per UTC hour."""
     return weblog.requests_per_hour(_requests(spark, tables_dir, ()))
 
 
 def error_rate_by_server_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, errors and error percentage per server and UTC hour."""
     return weblog.error_rate_by_server_hour(_requests(spark, tables_dir, ("server",)))
 
 
 def errors_by_resource(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resources with errors: requests, errors, server errors, error percentage."""
     return weblog.errors_by_resource(_requests(spark, tables_dir, ()))
 
 
 def client_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client: requests, errors, bytes, distinct resources, first and last request."""
     return weblog.client_profile(_requests(spark, tables_dir, ()))
 
 
 def top_resources_by_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten resources serving the most bytes, ranked."""
     return weblog.top_resources_by_bytes(_requests(spark, tables_dir, ()), 10)
 
 
 def top_ips_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three busiest clients of every UTC day, ranked."""
     return weblog.top_ips_per_day(_requests(spark, tables_dir, ()), 3)
 
 
 def resource_path_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, errors and bytes per top-level site section."""
     return weblog.resource_path_rollup(_requests(spark, tables_dir, ()))
 
 
 def method_status_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per method and status class."""
     return weblog.method_status_matrix(_requests(spark, tables_dir, ()))
 
 
 def daily_unique_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct clients and requests per UTC day."""
     return weblog.daily_unique_clients(_requests(spark, tables_dir, ()))
 
 
 def burst_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients with at least 30 requests in one UTC minute."""
     return weblog.burst_clients(_requests(spark, tables_dir, ()), 30)
 
 
 def client_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Client sessions split by more than 30 minutes of silence."""
     return weblog.client_sessions(_requests(spark, tables_dir, ("file_name", "line_no")))
 
 
 def next_resource_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Steps from one path to the next within client sessions."""
     return weblog.next_resource_pairs(_requests(spark, tables_dir, ("file_name", "line_no")))
 
 
 def traffic_anomaly_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes above the mean plus three standard deviations of the hour before."""
     return weblog.traffic_anomaly_minutes(_requests(spark, tables_dir, ()))
 
 
 def approx_distinct_clients_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct clients per UTC day."""
     return weblog.approx_distinct_clients_daily(_requests(spark, tables_dir, ()))
 
 
 def approx_response_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of response sizes."""
     return weblog.approx_response_size_quantiles(_requests(spark, tables_dir, ()))
 
 
 def approx_top_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resources with at least 1% of requests and their estimated counts."""
     return weblog.approx_top_resources(_requests(spark, tables_dir, ()))
 
 
@@ -263,24 +294,30 @@ def stream_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def referrer_link_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of site paths over referrer links."""
     return weblog.referrer_link_rank(tables.access_lines(spark, tables_dir))
 
 
 def client_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients grouped into behaviour clusters by k-means."""
     return weblog.client_clusters(tables.access_lines(spark, tables_dir))
 
 
 def bot_client_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client, a 0-1 score of being automated, with its inputs."""
     return weblog.bot_client_scores(tables.access_lines(spark, tables_dir))
 
 
 def referrer_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and distinct clients per external referrer host."""
     return weblog.referrer_hosts(tables.access_lines(spark, tables_dir))
 
 
 def agent_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, errors, bytes and clients per user-agent family."""
     return weblog.agent_families(tables.access_lines(spark, tables_dir))
 
 
 def server_daily_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, errors, bytes and clients per server and UTC day."""
     return weblog.server_daily_traffic(_requests(spark, tables_dir, ("server",)))

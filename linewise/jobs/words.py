@@ -29,32 +29,40 @@ def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per space-separated token with its position."""
     return words.tokenize(_lines(spark, tables_dir))
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of every exact token."""
     return words.word_count(_lines(spark, tables_dir))
 
 
 def word_count_folded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of every folded word."""
     return words.word_count_folded(_lines(spark, tables_dir))
 
 
 def top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty most frequent folded words, ranked."""
     return words.top_words(_lines(spark, tables_dir), 20)
 
 
 def word_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents containing each folded word, and its occurrences."""
     return words.word_document_frequency(_lines(spark, tables_dir))
 
 
 def bigram_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of adjacent folded word pairs within lines."""
     return words.bigram_count(_lines(spark, tables_dir))
 
 
 def document_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: lines, blank lines, folded words and characters."""
     return words.document_stats(_lines(spark, tables_dir))
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct tokens."""
     return words.approx_distinct_words(_lines(spark, tables_dir))
