@@ -22,6 +22,8 @@ from __future__ import annotations
 import os
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
+from string import punctuation
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +32,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from linewise.llm.corpus import extended, text_slices, utf8
 from linewise.operators.materialize import materialize
 
 END_ID = 1
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 TOKEN_BYTES = 4
 
 
@@ -43,21 +46,41 @@ class WordIds(dict):
     """Token ids of white-space separated words as little-endian 32-bit bytes.
 
     The tokenizer never joins tokens over white space, so a text's ids are its
-    words' ids one after the other.
+    words' ids one after the other.  It also ignores case and parts letters from
+    the punctuation after them, so most new words are made of known ids.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        self.parts: dict[str, bytes] = {}
+        self.bytes_as_letters = ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def part(self, text: str) -> bytes:
+        if text not in self.parts:
+            if text.isalpha() and text.islower() and is_normalized("NFC", text):
+                # One run of letters, already in normal form, goes to the merges directly.
+                letters = text if text.isascii() else self.bytes_as_letters.pre_tokenize_str(text)[0][0]
+                ids = [token.id for token in self.tokenizer.model.tokenize(letters)]
+            else:
+                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            self.parts[text] = np.array(ids, "<u4").tobytes()
+        return self.parts[text]
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        self[word] = found = np.array(ids, "<u4").tobytes()
+        letters = word.rstrip(punctuation)
+        if letters.isalpha() and "\u03a3" not in letters:  # capital sigma has two lower-case forms
+            found = self.part(letters.lower()) + self.part(word[len(letters) :])
+        else:
+            found = self.part(word)
+        self[word] = found
         return found
 
     def of(self, text: str) -> bytes:
         if len(self) > CACHED_WORDS:
             self.clear()
+        if len(self.parts) > CACHED_WORDS:
+            self.parts.clear()
         # Spaces and line ends only: rarer white space stays inside a "word".
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
