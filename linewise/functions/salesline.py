@@ -65,10 +65,25 @@ def calendar_date(sale_date: Column) -> Column:
 
 
 def exact_sum(amount: Column) -> Column:
-    """Sum of DOUBLE amounts computed exactly in decimal, returned as DOUBLE.
+    """Sum of DOUBLE amounts, the same however the data is partitioned.
 
-    A floating-point sum depends on the order in which partitions are merged,
-    so the same data could give different last digits on different runs.
-    Summing in decimal makes totals deterministic and correctly rounded.
+    A floating-point sum depends on the order in which partitions are merged, so
+    amounts are summed in decimal with eight places.  What a decimal can't hold
+    (more places, or 1e20 and above) is summed beside it, so every amount counts.
     """
-    return F.sum(amount.cast("decimal(28,8)")).cast("double")
+    return joined(F.sum(decimal_part(amount)), F.sum(rest_part(amount)))
+
+
+def decimal_part(amount: Column) -> Column:
+    """The part of an amount that is summed exactly."""
+    return amount.try_cast("decimal(28,8)")
+
+
+def rest_part(amount: Column) -> Column:
+    """What ``decimal_part`` leaves of an amount: zero for ordinary prices."""
+    return amount - F.coalesce(decimal_part(amount).cast("double"), F.lit(0.0))
+
+
+def joined(decimal_total: Column, rest_total: Column) -> Column:
+    """The total of amounts from the sums of both parts."""
+    return F.coalesce(decimal_total.cast("double"), F.lit(0.0)) + F.coalesce(rest_total, F.lit(0.0))

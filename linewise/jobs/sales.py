@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linewise.functions import salesline
 from linewise.plans import sales
 from linewise.sources import sinks, storage, tables, textfiles
 
@@ -64,7 +65,7 @@ def sales_city_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole sales job's city and city-year totals, read back."""
     out = storage.fresh_path(spark, "sales-report")
     run_city_report(spark, tables.table_path(tables_dir, "sales_lines"), out)
-    return spark.read.parquet(f"{out}/totals")
+    return spark.read.parquet(f"{out}/totals").orderBy(F.asc("city"), F.asc_nulls_first("year"))
 
 
 def run_strict_city_totals(spark: SparkSession, input_path: str, output_path: str) -> None:
@@ -78,16 +79,17 @@ def sales_fail_fast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.by_city(sales.require_all_good(tables.sales_lines(spark, tables_dir)))
 
 
-def export_city_totals(spark: SparkSession, input_path: str, output_path: str, template: str = "%s: %.2f") -> None:
+def export_city_totals(spark: SparkSession, input_path: str, output_path: str, template: str = "%s: %s") -> None:
     """Render the city totals with ``template`` and write them as text lines.
 
-    Totals are rounded to cents half away from zero from their exact decimal
-    value; the rounded amount is then exactly representable for ``%.2f``.
+    ``template`` gets the city and the total as texts.  Totals are rounded to
+    cents half away from zero from their exact decimal value; only one that a
+    decimal can't hold is rounded from its floating-point value.
     """
-    totals = sales.parse_sales(_read_lines(spark, input_path)).groupBy("city").agg(
-        F.sum(F.col("price").cast("decimal(28,8)")).alias("total")
-    )
-    cents = totals.select("city", F.round(F.col("total"), 2).cast("double").alias("total")).orderBy("city")
+    totals = sales.parse_sales(_read_lines(spark, input_path)).groupBy("city").agg(*sales.part_sums())
+    exact = F.round(F.col("_exact"), 2).cast("string")
+    inexact = F.format_string("%.2f", salesline.joined(F.col("_exact"), F.col("_rest")))
+    cents = totals.select("city", F.when(F.col("_rest") == 0, exact).otherwise(inexact).alias("total")).orderBy("city")
     textfiles.write_lines(textfiles.render_lines(cents, template, "city", "total"), output_path)
 
 

@@ -139,25 +139,18 @@ FROM per"""
 
 SALES_FORECAST_BY_CITY = f"""WITH {CHECKED_CTE},
 monthly AS (
-  SELECT city, CAST(date_trunc('month', day) AS DATE) AS month,
-         CAST(sum(CAST(price AS DECIMAL(28,8))) AS DOUBLE) AS y
+  SELECT city, CAST(date_trunc('month', day) AS DATE) AS month, sum(price) AS y
   FROM dated WHERE day IS NOT NULL GROUP BY 1, 2
 ),
-indexed AS (
-  SELECT *, CAST(year(month) * 12 + month(month) - 1
-                 - max(year(month) * 12 + month(month) - 1) OVER (PARTITION BY city) AS DOUBLE) AS x,
-         row_number() OVER (PARTITION BY city ORDER BY month DESC) AS age
-  FROM monthly
+months AS (
+  SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM monthly
 ),
-fit AS (
-  SELECT city, CAST(count(*) AS DOUBLE) AS n, sum(x) AS sx, sum(y) AS sy, sum(x * y) AS sxy, sum(x * x) AS sxx,
-         max(month) AS last_month
-  FROM indexed WHERE age <= 12 GROUP BY city
-),
-slopes AS (
-  SELECT *, CASE WHEN n * sxx - sx * sx <> 0 THEN (n * sxy - sx * sy) / (n * sxx - sx * sx) ELSE 0 END AS slope
-  FROM fit
+filled AS (
+  SELECT c.city, m.month, coalesce(y, 0) AS y, year(m.month) * 12 + month(m.month) AS x
+  FROM (SELECT DISTINCT city FROM monthly) c CROSS JOIN months m
+  LEFT JOIN monthly t ON t.city IS NOT DISTINCT FROM c.city AND t.month = m.month
 )
-SELECT city, CAST(last_month + INTERVAL 1 MONTH AS DATE) AS month, (sy - slope * sx) / n + slope AS forecast_total,
-       slope AS trend_per_month, CAST(n AS BIGINT) AS months_used
-FROM slopes"""
+SELECT city, CAST(max(month) + INTERVAL 1 MONTH AS DATE) AS month,
+       regr_intercept(y, x) + regr_slope(y, x) * (max(x) + 1) AS forecast_total,
+       regr_slope(y, x) AS trend_per_month, count(*) AS months_used
+FROM filled GROUP BY city"""

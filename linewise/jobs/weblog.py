@@ -124,15 +124,11 @@ def scan_access_log_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_log_report(spark: SparkSession, input_path: str, output_path: str, k: int = 5) -> None:
-    """The whole log-analysis job: parse the raw table at ``input_path`` once,
-    keep the parse for all sections, and write the report to ``output_path``."""
+    """The whole log-analysis job: parse the raw table at ``input_path`` once and
+    write the report to ``output_path``."""
     lines = tables.read_path(spark, input_path, "access_lines")
     parsed = weblog.parse_requests(lines, ()).select("ip", "method", "resource", "status", "response_size")
-    parsed.persist()
-    try:
-        sinks.write_table(weblog.report(parsed, k).coalesce(1), output_path)
-    finally:
-        parsed.unpersist()
+    sinks.write_table(weblog.report(parsed, k), output_path)
 
 
 def access_log_report(spark: SparkSession, tables_dir: str) -> DataFrame:

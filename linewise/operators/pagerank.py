@@ -12,6 +12,8 @@ execution, which broadcasts the rank table only when its measured size allows.
 
 from __future__ import annotations
 
+from itertools import count as count_up
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,13 +24,12 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    max_iterations: int = 300,
     check_every: int = 10,
 ) -> DataFrame:
     """Ranks (``node, rank``, summing to 1) of the graph ``src, dst, weight``.
 
     Iterates until the total absolute change over ``check_every``
-    iterations is below ``tolerance`` (or ``max_iterations``).
+    iterations is below ``tolerance``; with ``damping`` below 1 it always gets there.
     """
     weighted = edges.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("weight"))
     out_weight = weighted.groupBy("src").agg(F.sum("weight").alias("_out"))
@@ -66,11 +67,11 @@ def pagerank(
         )
 
     previous = ranks
-    for done in range(1, max_iterations + 1):
+    for done in count_up(1):
         # Written every iteration: each step reads the ranks twice, so an
         # unwritten chain of steps would grow the plan exponentially.
         ranks = materialize(step(ranks), "pagerank-ranks")
-        if done % check_every and done < max_iterations:
+        if done % check_every:
             continue
         change = (
             ranks.join(previous.withColumnRenamed("rank", "_before"), "node")
@@ -78,6 +79,5 @@ def pagerank(
             .first()[0]
         )
         if change is None or change < tolerance:
-            break
+            return ranks
         previous = ranks
-    return ranks

@@ -25,6 +25,11 @@ from pyspark.sql import functions as F
 MICROS_PER_SECOND = 1_000_000
 
 
+def bucket_of(time: str, bucket_seconds: int) -> Column:
+    """Number of the time bucket that an event falls in."""
+    return F.floor(F.unix_micros(F.col(time)) / F.lit(bucket_seconds * MICROS_PER_SECOND))
+
+
 def local_sessions(
     events: DataFrame,
     key: str,
@@ -35,7 +40,6 @@ def local_sessions(
 ) -> DataFrame:
     """Events with ``_bucket`` and ``_local``: the session number inside the
     (key, bucket) partition, counted in (time, *order) order."""
-    bucket = F.floor(F.unix_micros(F.col(time)) / F.lit(bucket_seconds * MICROS_PER_SECOND))
     w = Window.partitionBy(key, "_bucket").orderBy(F.col(time), *order)
     prev = F.lag(F.col(time)).over(w)
     starts = F.when(
@@ -44,7 +48,7 @@ def local_sessions(
         F.lit(1),
     ).otherwise(F.lit(0))
     return (
-        events.withColumn("_bucket", bucket)
+        events.withColumn("_bucket", bucket_of(time, bucket_seconds))
         .withColumn("_starts", starts)
         .withColumn("_local", F.sum("_starts").over(w.rowsBetween(Window.unboundedPreceding, 0)))
         .drop("_starts")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from linewise.functions import marks as mk
 from linewise.operators.dedup import first_per_key
+from linewise.operators.materialize import materialize
 
 BONUS = 1.0
 PASS_MARK = 12.0
@@ -97,12 +98,15 @@ def rank_in_course(entries: DataFrame) -> DataFrame:
     """Rank students by current mark within course and term (ties share a
     rank, the next rank skips).
 
-    One course and term holds one row per enrolled student, a bounded group.
+    The rank is one more than the number of better marks, so it is taken from
+    the counts per distinct mark and joined back: no task sorts a whole course.
     """
-    w = Window.partitionBy("course_key", "term").orderBy(F.desc("mark"))
-    return current_marks(entries).select(
-        "course_key", "term", "student_id", "mark", F.rank().over(w).cast("int").alias("rank")
-    )
+    group = ["course_key", "term"]
+    current = materialize(current_marks(entries).select(*group, "student_id", "mark"))
+    better = Window.partitionBy(*group).orderBy(F.desc("mark")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = current.groupBy(*group, "mark").agg(F.count(F.lit(1)).alias("n"))
+    ranks = ranks.select(*group, "mark", (F.coalesce(F.sum("n").over(better), F.lit(0)) + 1).cast("int").alias("rank"))
+    return current.join(ranks, [*group, "mark"]).select(*group, "student_id", "mark", "rank")
 
 
 def grade_histogram(entries: DataFrame) -> DataFrame:

@@ -105,6 +105,21 @@ def total(amount: str = "price") -> Column:
     return salesline.exact_sum(F.col(amount))
 
 
+def part_sums() -> list[Column]:
+    """Sums of both parts of the price, to be added up further."""
+    price = F.col("price")
+    return [
+        F.sum(salesline.decimal_part(price)).alias("_exact"),
+        F.sum(salesline.rest_part(price)).alias("_rest"),
+    ]
+
+
+def total_of_parts(window: Window | None = None) -> Column:
+    """Total of rows that hold ``part_sums``, over a window or a group."""
+    sums = F.sum("_exact"), F.sum("_rest")
+    return salesline.joined(*(s if window is None else s.over(window) for s in sums))
+
+
 def by_city(sales: DataFrame) -> DataFrame:
     """Total price per city (exact text), ordered by city."""
     return sales.groupBy("city").agg(total().alias("total")).orderBy("city")
@@ -129,9 +144,7 @@ def sorted_by_key(city_year_totals: DataFrame) -> DataFrame:
 def _city_year_partials(sales: DataFrame) -> DataFrame:
     """Exact decimal totals and line counts per (city, year): the small table
     the roll-ups are built from, so raw rows are aggregated only once."""
-    return sales.groupBy("city", "year").agg(
-        F.sum(F.col("price").cast("decimal(28,8)")).alias("_exact"), F.count(F.lit(1)).alias("_n")
-    )
+    return sales.groupBy("city", "year").agg(*part_sums(), F.count(F.lit(1)).alias("_n"))
 
 
 def city_report(sales: DataFrame) -> DataFrame:
@@ -141,7 +154,7 @@ def city_report(sales: DataFrame) -> DataFrame:
         _city_year_partials(sales)
         .rollup("city", "year")
         .agg(
-            F.sum("_exact").cast("double").alias("total"),
+            total_of_parts().alias("total"),
             F.sum("_n").cast("bigint").alias("lines"),
             F.grouping("city").alias("_g"),
         )
@@ -177,7 +190,7 @@ def city_year_rollup(sales: DataFrame) -> DataFrame:
         .rollup("city", "year")
         .agg(
             F.sum("_n").cast("bigint").alias("sales"),
-            F.sum("_exact").cast("double").alias("total"),
+            total_of_parts().alias("total"),
             F.grouping_id("city", "year").alias("_gid"),
         )
     )
@@ -195,12 +208,12 @@ def city_share(sales: DataFrame) -> DataFrame:
     The grand total is a window over the per-city result, which has one row
     per city, never over raw sales.
     """
-    per_city = sales.groupBy("city").agg(F.sum(F.col("price").cast("decimal(28,8)")).alias("_exact"))
-    grand = F.sum("_exact").over(Window.partitionBy())
+    per_city = sales.groupBy("city").agg(*part_sums())
+    own = salesline.joined(F.col("_exact"), F.col("_rest"))
     return per_city.select(
         "city",
-        F.col("_exact").cast("double").alias("total"),
-        F.try_divide(F.col("_exact").cast("double") * F.lit(100.0), grand.cast("double")).alias("share_pct"),
+        own.alias("total"),
+        F.try_divide(own * F.lit(100.0), total_of_parts(Window.partitionBy())).alias("share_pct"),
     )
 
 
@@ -228,14 +241,14 @@ def running_total(sales: DataFrame) -> DataFrame:
     per_day = (
         dated(sales)
         .groupBy("city", "day")
-        .agg(F.sum(F.col("price").cast("decimal(28,8)")).alias("_day"))
+        .agg(*part_sums())
     )
     w = Window.partitionBy("city").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return per_day.select(
         "city",
         "day",
-        F.col("_day").cast("double").alias("day_total"),
-        F.sum("_day").over(w).cast("double").alias("running_total"),
+        salesline.joined(F.col("_exact"), F.col("_rest")).alias("day_total"),
+        total_of_parts(w).alias("running_total"),
     )
 
 
@@ -263,7 +276,7 @@ def price_stats_by_city(sales: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("sales"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
-        (F.sum(F.col("price").cast("decimal(28,8)")).cast("double") / F.count(F.lit(1))).alias("mean_price"),
+        (total() / F.count(F.lit(1))).alias("mean_price"),
     )
 
 
@@ -312,41 +325,34 @@ def approx_city_price_median(sales: DataFrame, accuracy: int = 10000) -> DataFra
     )
 
 
-def forecast_by_city(sales: DataFrame, history_months: int = 12) -> DataFrame:
-    """Next month's sales total per city from a least-squares linear trend
-    over the city's last ``history_months`` months with sales.
+def forecast_by_city(sales: DataFrame) -> DataFrame:
+    """Sales total of each city in the month after the table's latest one, from
+    a least-squares line through all months of the table.
 
-    Monthly totals are one row per city and month, so the per-city windows
-    that pick the recent months are small; the fit itself is closed-form
-    sums (n, Σx, Σy, Σxy, Σx²) over those rows, with x counted in months
-    before the city's last month so the sums stay small and well conditioned.
+    A month without sales counts as 0.  Such months add nothing to the sums of
+    y and xy, so the monthly totals need not be filled up; the sums of x and xx
+    follow from the number of months, the same for all cities.  x counts months
+    back from the latest one, which keeps the sums small.
     """
-    index = F.year("month") * F.lit(12) + F.month("month") - F.lit(1)
-    by_city = Window.partitionBy("city")
-    monthly = (
-        dated(sales)
-        .groupBy("city", F.trunc("day", "month").alias("month"))
-        .agg(F.sum(F.col("price").cast("decimal(28,8)")).cast("double").alias("y"))
-        .withColumn("x", (index - F.max(index).over(by_city)).cast("double"))
+    index = F.year("month") * F.lit(12) + F.month("month")
+    monthly = dated(sales).groupBy("city", F.trunc("day", "month").alias("month")).agg(total().alias("y"))
+    monthly = monthly.withColumn("_index", index)
+    # One row per city and month; the span is a single row.
+    span = monthly.agg(
+        F.max("month").alias("latest"), F.max("_index").alias("last"), (F.max("_index") - F.min("_index") + 1).alias("n")
     )
-    recent = monthly.withColumn(
-        "_age", F.row_number().over(by_city.orderBy(F.desc("month")))
-    ).where(F.col("_age") <= F.lit(history_months))
-    fit = recent.groupBy("city").agg(
-        F.count(F.lit(1)).cast("double").alias("n"),
-        F.sum("x").alias("sx"),
-        F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        F.max("month").alias("last_month"),
+    fit = (
+        monthly.crossJoin(F.broadcast(span))
+        .groupBy("city", "latest", "n")
+        .agg(F.sum("y").alias("sy"), F.sum((F.col("_index") - F.col("last")) * F.col("y")).alias("sxy"))
     )
-    denominator = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denominator != F.lit(0.0), (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denominator).otherwise(F.lit(0.0))
-    intercept = (F.col("sy") - slope * F.col("sx")) / F.col("n")
+    n = F.col("n").cast("double")
+    sx, sxx = -n * (n - 1) / 2, (n - 1) * n * (2 * n - 1) / 6
+    slope = F.coalesce(F.try_divide(n * F.col("sxy") - sx * F.col("sy"), n * sxx - sx * sx), F.lit(0.0))
     return fit.select(
         "city",
-        F.add_months("last_month", 1).alias("month"),
-        (intercept + slope).alias("forecast_total"),
+        F.add_months("latest", 1).alias("month"),
+        ((F.col("sy") - slope * sx) / n + slope).alias("forecast_total"),
         slope.alias("trend_per_month"),
         F.col("n").cast("bigint").alias("months_used"),
     )
@@ -369,14 +375,15 @@ def product_mix_by_city(sales: DataFrame) -> DataFrame:
     (city, year, product) totals of one city and year -- at most one row per
     product."""
     per = sales.groupBy("city", "year", "product").agg(
-        F.sum(F.col("price").cast("decimal(28,8)")).alias("_exact"), F.count(F.lit(1)).alias("sales")
+        *part_sums(), F.count(F.lit(1)).alias("sales")
     )
-    city_year = F.sum("_exact").over(Window.partitionBy("city", "year"))
+    own = salesline.joined(F.col("_exact"), F.col("_rest"))
+    city_year = total_of_parts(Window.partitionBy("city", "year"))
     return per.select(
         "city",
         "year",
         "product",
         "sales",
-        F.col("_exact").cast("double").alias("total"),
-        F.try_divide(F.col("_exact").cast("double") * F.lit(100.0), city_year.cast("double")).alias("share_pct"),
+        own.alias("total"),
+        F.try_divide(own * F.lit(100.0), city_year).alias("share_pct"),
     )

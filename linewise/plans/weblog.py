@@ -68,8 +68,23 @@ def _error_count():
     return F.count_if(logline.is_error(F.col("status")))
 
 
+def _exact_bytes():
+    """Exact sum of the sizes as a decimal, NULL without sizes.  Both halves of
+    a size are summed as whole numbers, which is faster than a decimal sum and
+    can't overflow."""
+    size, half = F.col("response_size"), F.lit(1 << 32)
+    high, low = F.sum(F.shiftright(size, 32)), F.sum(size.bitwiseAND(half - 1))
+    return high.cast("decimal(20,0)") * half.cast("decimal(10,0)") + low.cast("decimal(20,0)")
+
+
+def _bytes_sum():
+    """Sum of the sizes as BIGINT; NULL without sizes or beyond BIGINT."""
+    return _exact_bytes().try_cast("bigint")
+
+
 def _bytes_total():
-    return F.coalesce(F.sum("response_size"), F.lit(0).cast("bigint"))
+    """Like ``_bytes_sum``, with 0 when there are no sizes."""
+    return F.coalesce(_exact_bytes(), F.lit(0)).try_cast("bigint")
 
 
 def _pct(part, whole):
@@ -137,48 +152,58 @@ def report(requests: DataFrame, k: int = 5) -> DataFrame:
     Sections: 'summary' (requests, errors, error_pct, total_bytes, avg_bytes),
     'top_ips' and 'top_resources' (k each, ranked), 'status' (count and
     percentage per status) and 'methods' (count per method).
+
+    Requests are counted once, by each of the keys and in all; that table is
+    stored and every section is made from it.
     """
-    s = summary(requests)
-    summary_rows = s.select(
-        F.lit("summary").alias("section"),
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(name).alias("item"), F.col(name).cast("double").alias("value"))
-                    for name in ("requests", "errors", "error_pct", "total_bytes", "avg_bytes")
-                ]
-            )
-        ),
-    ).select("section", "item", F.lit(None).cast("int").alias("rank"), "value", F.lit(None).cast("double").alias("pct"))
-
-    def ranked(section: str, key: str) -> DataFrame:
-        return top(requests, key, k).select(
-            F.lit(section).alias("section"),
-            F.col(key).alias("item"),
-            "rank",
+    keys = ["ip", "resource", "status", "method"]
+    counts = materialize(
+        requests.groupingSets([[key] for key in keys] + [[]], *keys).agg(
+            F.grouping_id(*keys).alias("_set"),
+            F.count(F.lit(1)).alias("requests"),
+            _error_count().alias("errors"),
+            _exact_bytes().alias("bytes"),
+            F.count("response_size").alias("sizes"),
+        )
+    )
+
+    def by(key: str) -> DataFrame:
+        """Requests per value of ``key``: in ``grouping_id`` its bit alone is 0."""
+        one = 1 << (len(keys) - 1 - keys.index(key))
+        return counts.where(F.col("_set") == F.lit((1 << len(keys)) - 1 - one)).select(key, "requests")
+
+    def section(name: str, rows: DataFrame, item, rank=None, pct=None) -> DataFrame:
+        return rows.select(
+            F.lit(name).alias("section"),
+            item.cast("string").alias("item"),
+            (F.lit(None) if rank is None else rank).cast("int").alias("rank"),
             F.col("requests").cast("double").alias("value"),
-            F.lit(None).cast("double").alias("pct"),
+            (F.lit(None) if pct is None else pct).cast("double").alias("pct"),
         )
 
-    statuses = status_distribution(requests).select(
-        F.lit("status").alias("section"),
-        F.col("status").cast("string").alias("item"),
-        F.lit(None).cast("int").alias("rank"),
-        F.col("requests").cast("double").alias("value"),
-        "pct",
+    def ranked(name: str, key: str) -> DataFrame:
+        return section(name, top_k(by(key), [F.desc("requests"), F.asc(key)], k), F.col(key), F.col("rank"))
+
+    whole = counts.where(F.col("_set") == F.lit((1 << len(keys)) - 1)).agg(
+        *(F.coalesce(F.sum(name), F.lit(0)).cast("double").alias(name) for name in ("requests", "errors", "bytes", "sizes"))
     )
-    methods = requests_by(requests, "method").select(
-        F.lit("methods").alias("section"),
-        F.col("method").alias("item"),
-        F.lit(None).cast("int").alias("rank"),
-        F.col("requests").cast("double").alias("value"),
-        F.lit(None).cast("double").alias("pct"),
+    figures = {
+        "requests": F.col("requests"),
+        "errors": F.col("errors"),
+        "error_pct": _pct(F.col("errors"), F.col("requests")),
+        "total_bytes": F.col("bytes"),
+        "avg_bytes": F.try_divide(F.col("bytes"), F.col("sizes")),
+    }
+    summary_rows = whole.select(
+        F.inline(F.array(*(F.struct(F.lit(name).alias("item"), value.alias("requests")) for name, value in figures.items())))
     )
+    share = _pct(F.col("requests"), F.sum("requests").over(_whole()))
     return (
-        summary_rows.unionByName(ranked("top_ips", "ip"))
+        section("summary", summary_rows, F.col("item"))
+        .unionByName(ranked("top_ips", "ip"))
         .unionByName(ranked("top_resources", "resource"))
-        .unionByName(statuses)
-        .unionByName(methods)
+        .unionByName(section("status", by("status"), F.col("status"), pct=share))
+        .unionByName(section("methods", by("method"), F.col("method")))
     )
 
 
@@ -258,7 +283,7 @@ def client_profile(requests: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("requests"),
             _error_count().alias("errors"),
-            F.sum("response_size").alias("bytes"),
+            _bytes_sum().alias("bytes"),
             F.min("request_time").alias("first_seen"),
             F.max("request_time").alias("last_seen"),
         )
@@ -340,12 +365,15 @@ def client_sessions(
     gap): ip, session_start, session_end, requests, errors,
     distinct_resources.  ``requests`` needs file_name and line_no.
 
-    Requests are reduced once to one row per (local session, resource); that
+    Requests are reduced once to one row per (client, bucket, resource); that
     table is materialised and feeds both the session figures and the distinct
     resource counts, so the log is scanned and parsed only once.
     """
-    events = _local_sessions(requests, gap_seconds, bucket_seconds)
-    local_key = ["ip", "_bucket", "_local"]
+    if bucket_seconds > gap_seconds:
+        raise ValueError("a bucket must not be longer than the gap")
+    # No silence within such a bucket is long enough to split a session.
+    events = timed_requests(requests).withColumn("_bucket", sess.bucket_of("request_time", bucket_seconds))
+    local_key = ["ip", "_bucket"]
     per_resource = materialize(
         events.groupBy(*local_key, "resource").agg(
             F.min("request_time").alias("start"),
@@ -542,10 +570,18 @@ def approx_response_size_quantiles(
 
 def approx_top_resources(requests: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Heavy-hitter resources (at least ``min_share`` of requests) with an
-    estimated count, from per-task Misra-Gries summaries."""
-    from linewise.operators.sketches import heavy_hitters
+    estimated count, from a frequent-items sketch.
 
-    return heavy_hitters(requests, "resource", min_share, estimate_col="requests_estimate")
+    The sketch tracks so many items that a count is off by well below a
+    twentieth of the share asked for."""
+    most, tracked = int(2 / min_share), int(200 / min_share)
+    found = requests.agg(
+        F.expr(f"approx_top_k(resource, {most}, {tracked})").alias("_top"), F.count(F.lit(1)).alias("_n")
+    )
+    items = found.select("_n", F.explode("_top").alias("_top"))
+    return items.where(F.col("_top.count") >= F.col("_n") * F.lit(0.95 * min_share)).select(
+        F.col("_top.item").alias("resource"), F.col("_top.count").alias("requests_estimate")
+    )
 
 
 # --- lateness ------------------------------------------------------------------------
@@ -629,7 +665,7 @@ def client_features(lines: DataFrame) -> DataFrame:
     per_minute = rows.groupBy("ip", timebuckets.utc_minute(F.col("request_time")).alias("_minute")).agg(
         F.count(F.lit(1)).alias("n"),
         _error_count().alias("e"),
-        F.sum("response_size").alias("b"),
+        _bytes_sum().alias("b"),
         F.count_if("_bot").alias("bot"),
         F.count_if("_noref").alias("noref"),
     )
@@ -716,7 +752,7 @@ def bot_client_scores(lines: DataFrame) -> DataFrame:
         + F.lit(4.0) * F.col("bot_agent_share")
         + F.lit(1.5) * F.col("no_referrer_share")
         + F.lit(0.8) * F.log1p(F.col("peak_per_minute"))
-        + F.lit(1.5) * (F.lit(1.0) - diversity) * F.least(F.log10(F.col("requests") + F.lit(1)), F.lit(3.0)) / F.lit(3.0)
+        + F.lit(1.5) * (F.lit(1.0) - diversity) * F.col("requests") / (F.col("requests") + F.lit(100.0))
         + F.lit(1.0) * (F.col("active_hours") / F.lit(24.0))
         + F.lit(1.0) * F.col("error_share")
     )
@@ -785,7 +821,7 @@ def agent_families(lines: DataFrame) -> DataFrame:
     per_client = (
         _with_tail(lines)
         .groupBy(agent_family(F.col("agent")).alias("family"), "ip")
-        .agg(F.count(F.lit(1)).alias("n"), _error_count().alias("e"), F.sum("response_size").alias("b"))
+        .agg(F.count(F.lit(1)).alias("n"), _error_count().alias("e"), _bytes_sum().alias("b"))
     )
     return per_client.groupBy("family").agg(
         F.sum("n").cast("bigint").alias("requests"),
@@ -802,7 +838,7 @@ def server_daily_traffic(requests: DataFrame) -> DataFrame:
     per_client = (
         timed_requests(requests)
         .groupBy("server", timebuckets.utc_day(F.col("request_time")).alias("day"), "ip")
-        .agg(F.count(F.lit(1)).alias("n"), _error_count().alias("e"), F.sum("response_size").alias("b"))
+        .agg(F.count(F.lit(1)).alias("n"), _error_count().alias("e"), _bytes_sum().alias("b"))
     )
     return per_client.groupBy("server", "day").agg(
         F.sum("n").cast("bigint").alias("requests"),

@@ -35,36 +35,9 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-# Columns identifying a row of each table (nearly unique; only delivered
-# copies share them), used to spread a narrow scan evenly.
-ROW_KEYS = {
-    "access_lines": ("file_name", "line_no"),
-    "sales_lines": ("file_name", "line_no"),
-    "text_lines": ("doc_name", "line_no"),
-    "marks": ("entry_id",),
-}
-
-
-def spread(df: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """``df`` hash-partitioned on ``key`` over the session's default
-    parallelism when its scan yields fewer partitions than that.
-
-    Parsing and tokenising lines is CPU-bound.  A large input arrives in many
-    splits and is left alone; a file that cannot be split (one row group, one
-    compressed stream) would otherwise be parsed by a single task.  Hashing on
-    the row key (rather than round-robin, which sorts whole rows first to be
-    repeatable) keeps the shuffle cheap, and later per-line grouping can reuse
-    the partitioning.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, *key)
-    return df
-
-
 def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a Parquet file or folder holding the raw table ``name``."""
-    return spread(spark.read.schema(SCHEMAS[name]).parquet(path), ROW_KEYS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

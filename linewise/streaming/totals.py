@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linewise.functions import text
+from linewise.functions import salesline, text
 from linewise.plans import sales
 from linewise.sources import tables
 from linewise.streaming import sinks
@@ -39,7 +39,7 @@ def city_totals(lines: DataFrame) -> DataFrame:
     return (
         sales.parse_sales(lines, ())
         .groupBy("city")
-        .agg(F.sum(F.col("price").cast("decimal(28,8)")).alias("total"))
+        .agg(*sales.part_sums())
     )
 
 
@@ -65,8 +65,8 @@ def start_city_totals(
 
 
 def read_city_totals(spark: SparkSession, output: str) -> DataFrame:
-    latest = sinks.latest_versions(spark, output, ["city"], "city STRING, total DECIMAL(38,8)")
-    return latest.select("city", F.col("total").cast("double").alias("total")).orderBy("city")
+    latest = sinks.latest_versions(spark, output, ["city"], "city STRING, _exact DECIMAL(38,8), _rest DOUBLE")
+    return latest.select("city", salesline.joined(F.col("_exact"), F.col("_rest")).alias("total")).orderBy("city")
 
 
 def word_counts(lines: DataFrame) -> DataFrame:

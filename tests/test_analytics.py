@@ -109,13 +109,10 @@ def test_forecast_matches_least_squares(spark, duck, sf001):
         series[city].append((x, y))
     got = {r.city: r for r in sales.sales_forecast_by_city(spark, sf001).collect()}
     assert set(got) == set(series)
+    assert len({r.month for r in got.values()}) == 1
+    months = range(min(x for _, x, _ in monthly), max(x for _, x, _ in monthly) + 1)
     for city, points in series.items():
-        recent = points[-12:]
-        xs = np.array([p[0] for p in recent], dtype=float)
-        ys = np.array([p[1] for p in recent])
-        if len(recent) > 1:
-            slope, intercept = np.polyfit(xs, ys, 1)
-        else:
-            slope, intercept = 0.0, ys[0]
-        assert got[city].forecast_total == pytest.approx(intercept + slope * (xs[-1] + 1), rel=1e-6, abs=1e-6)
-        assert got[city].months_used == len(recent)
+        totals = dict(points)
+        slope, intercept = np.polyfit(np.array(months, dtype=float), [totals.get(x, 0.0) for x in months], 1)
+        assert got[city].forecast_total == pytest.approx(intercept + slope * (months[-1] + 1), rel=1e-6, abs=1e-6)
+        assert got[city].months_used == len(months)

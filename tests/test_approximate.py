@@ -7,7 +7,7 @@ import bisect
 import pytest
 
 from linewise.jobs import sales, sales_sql, weblog, weblog_sql, words, words_sql
-from linewise.operators.sketches import heavy_hitters
+from linewise.plans import weblog as plans
 
 
 def _within_rank(values_sorted, v, q, eps=0.01):
@@ -68,13 +68,11 @@ def test_top_resources_bounds(spark, duck, sf001):
         assert abs(estimate - exact[resource]) <= 0.001 * n
 
 
-def test_heavy_hitters_guarantees_with_a_tiny_summary(spark):
-    # Made-up stream: three frequent items and a long tail of singletons.
-    rows = [("a",)] * 300 + [("b",)] * 200 + [("c",)] * 120 + [(f"tail-{i}",) for i in range(380)]
-    df = spark.createDataFrame(rows, "item string").repartition(4)
-    n, capacity = len(rows), 9
-    got = {r.item: r.estimate for r in heavy_hitters(df, "item", 0.1, capacity=capacity).collect()}
-    truth = {"a": 300, "b": 200, "c": 120}
+def test_frequent_resources_stand_out_of_a_long_tail(spark):
+    # Made-up requests: three frequent resources and many that occur once.
+    rows = [("/a",)] * 3000 + [("/b",)] * 2000 + [("/c",)] * 1200 + [(f"/tail/{i}",) for i in range(30_000)]
+    requests = spark.createDataFrame(rows, "resource string").repartition(4)
+    got = {r.resource: r.requests_estimate for r in plans.approx_top_resources(requests).collect()}
+    truth = {"/a": 3000, "/b": 2000, "/c": 1200}
     assert set(got) == set(truth)
-    for item, estimate in got.items():
-        assert truth[item] - n / (capacity + 1) <= estimate <= truth[item]
+    assert all(abs(got[name] - count) <= 0.001 * len(rows) for name, count in truth.items())
