@@ -117,27 +117,36 @@ class Index:
                 (np.array([k for k, _, _ in found], np.uint64), np.array([x[1:] for x in found], np.int64).reshape(-1, 2))
             )
 
-    def leaks(self, words: np.ndarray) -> list[tuple[int, int, int, int]]:
-        """``(item_id, distance, first word, end)`` of the items found in a text."""
+    def leaks(self, texts: list[np.ndarray]) -> list[tuple[int, int, int, int, int]]:
+        """``(text, item_id, distance, first word, end)`` of the items found.
+
+        The walks of all texts are made together; an item that lies wholly in a
+        text is sampled there, because its walks don't leave it.
+        """
+        bounds = np.cumsum([0, *map(len, texts)])
+        words = np.concatenate([np.zeros(0, np.uint32), *texts])
         starts = np.flatnonzero(self.anchors[words & np.uint32((1 << FILTER_BITS) - 1)])
         if not len(starts):
             return []
-        windows: set[tuple[int, int]] = set()
+        windows: set[tuple[int, int, int]] = set()
         for repetition, (keys, owners) in enumerate(self.keys):
             sampled = walk_samples(words, starts, repetition)
             low, high = np.searchsorted(keys, sampled), np.searchsorted(keys, sampled, side="right")
-            for i in np.flatnonzero(high > low):
-                windows.update((int(n), int(starts[i] - at)) for n, at in owners[low[i] : high[i]])
-        best: dict[int, tuple[int, int, int]] = {}
-        for number, start in sorted(windows):
-            item_id, item = self.items[number]
+            hits = np.flatnonzero(high > low)
+            text = np.searchsorted(bounds, starts[hits], side="right") - 1
+            for i, own in zip(hits.tolist(), text.tolist(), strict=True):
+                windows.update((own, int(n), int(starts[i] - bounds[own] - at)) for n, at in owners[low[i] : high[i]])
+        best: dict[tuple[int, int], tuple[int, int, int]] = {}
+        for text, number, start in sorted(windows):
+            item = self.items[number][1]
             slack = int(self.max_edits * len(item))
-            low = max(0, start - slack)
-            distance, end = substring_distance(item, words[low : start + len(item) + slack])
-            if distance <= slack and distance < best.get(number, (len(item),))[0]:
-                _, back = substring_distance(item[::-1], words[low : low + end][::-1])
-                best[number] = (distance, low + end - back, low + end)
-        return [(self.items[n][0], *found) for n, found in best.items()]
+            low, high = max(0, start - slack), max(0, start + len(item) + slack)
+            near = texts[text][low:high]
+            distance, end = substring_distance(item, near)
+            if distance <= slack and distance < best.get((text, number), (len(item),))[0]:
+                _, back = substring_distance(item[::-1], near[:end][::-1])
+                best[text, number] = (distance, low + end - back, low + end)
+        return [(text, self.items[number][0], *found) for (text, number), found in best.items()]
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2, recall: float = 0.99) -> DataFrame:
@@ -163,12 +172,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2,
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches):
-                rows = [
-                    (i, *leak)
-                    for i, text in enumerate(batch.column(1).to_pylist())
-                    if text
-                    for leak in shared.value.leaks(symbols(text))
-                ]
+                rows = shared.value.leaks([symbols(text or "") for text in batch.column(1).to_pylist()])
                 row, item, distance, first, end = zip(*rows, strict=True) if rows else ((),) * 5
                 yield pa.RecordBatch.from_arrays(
                     [

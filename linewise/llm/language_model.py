@@ -164,8 +164,8 @@ def mixture(kinds: np.ndarray) -> np.ndarray:
         for _ in range(ROUNDS):
             share = parts * mix
             share /= share.sum(axis=1, keepdims=True)
-            # A hundredth of a token each keeps every weight above zero.
-            mix = (share * times[:, None]).sum(axis=0) + 0.01
+            # One more token for each estimate keeps all weights above zero.
+            mix = (share * times[:, None]).sum(axis=0) + 1
             mix /= mix.sum()
         weights[int(bucket)] = mix
     return weights

@@ -3,7 +3,8 @@
 A run is a sequence of consecutive lines with at least ``min_words`` words in
 total.  When a run occurs a second time, in the same or another document, the
 later one is deleted; the first one stays.  Lines are compared without regard
-to case and white space, and lines without a word are skipped over.
+to case and white space.  Lines without a word don't part a run; they go with
+the lines around them.
 
 Winnowing keeps the candidates few.  For every line the shortest run that
 starts there, and the shortest that ends there, is a window; the smallest line
