@@ -29,12 +29,11 @@ def _formatted(df) -> str:
     "query",
     [weblog.requests_by_ip, weblog.log_summary, weblog.top_resources, words.word_count, words.word_count_folded],
 )
-def test_log_and_text_queries_read_only_the_line_and_its_key(spark, sf001, query):
+def test_log_and_text_queries_read_only_the_line(spark, sf001, query):
     text = _formatted(query(spark, sf001))
     schema = re.search(r"ReadSchema: struct<([^>]*)>", text).group(1)
     columns = {field.split(":")[0] for field in schema.split(",")}
-    assert "value" in columns
-    assert columns <= {"value", *tables.ROW_KEYS["access_lines"], *tables.ROW_KEYS["text_lines"]}
+    assert columns == {"value"}
 
 
 @pytest.mark.parametrize(
