@@ -2,6 +2,8 @@
 
     spark-submit --py-files linewise.zip linewise/__main__.py log-report IN OUT
     python -m linewise sales-report IN OUT
+    python -m linewise log-text-report LOG_FOLDER OUT
+    python -m linewise strict-sales-report SALES_FOLDER OUT
     python -m linewise word-count   TEXT_FOLDER OUT
     python -m linewise passing-marks IN OUT
     python -m linewise query NAME TABLES_DIR OUT
@@ -26,13 +28,16 @@ from linewise.sources import sinks
 
 JOBS = {
     "log-report": weblog.run_log_report,
+    "log-text-report": weblog.run_text_report,
     "ingest-logs": weblog.ingest_access_log,
     "quarantine-logs": weblog.quarantine_access_log,
     "sales-report": sales.run_city_report,
+    "strict-sales-report": sales.run_strict_report,
     "ingest-sales": sales.ingest_sales,
     "export-city-totals": sales.export_city_totals,
     "word-count": words.run_word_count,
     "passing-marks": marks.run_passing_report,
+    "term-results": marks.run_term_results,
 }
 
 

@@ -48,6 +48,9 @@ _UP_TO_SIZE = (
 )
 REFERRER_PATTERN = _UP_TO_SIZE + ' "([^"]*)"'
 AGENT_PATTERN = _UP_TO_SIZE + ' "[^"]*" "([^"]*)"'
+# Some servers add the time taken, in whole microseconds, after the size or the
+# last quoted text.
+TIME_TAKEN_PATTERN = _UP_TO_SIZE + '(?:.*")? ([0-9]{1,12})\\z'
 
 # The same grammar, falling back to swallowing the whole line, so that one
 # regexp_replace turns every line into a six-field record.  The time goes
@@ -162,6 +165,11 @@ def user_agent(value: Column) -> Column:
     return F.regexp_extract(value, AGENT_PATTERN, 1)
 
 
+def time_taken(value: Column) -> Column:
+    """Microseconds at the end of the line as BIGINT, or NULL without them."""
+    return F.regexp_extract(value, TIME_TAKEN_PATTERN, 1).try_cast("bigint")
+
+
 def referrer_path(ref: Column) -> Column:
     """Path of an http(s) referrer URL: from the first '/' after the host
     ('/' when there is none), without its query string."""

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linewise.operators.materialize import materialize
 from linewise.plans import marks
 from linewise.sources import sinks, storage, tables
 
@@ -97,3 +98,19 @@ def marks_grade_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 def marks_term_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per student and course, each term's mark beside the previous term's."""
     return marks.term_progress(_entries(spark, tables_dir))
+
+
+def run_term_results(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """The whole marks job per student: merge corrections, write current entries
+    without a usable mark to ``<output>/quarantine`` and each student's result per
+    term to ``<output>/results``."""
+    current = materialize(marks.latest(tables.read_path(spark, input_path, "marks")), "current-marks")
+    sinks.write_table(marks.unusable(current), f"{output_path}/quarantine")
+    sinks.write_table(marks.term_results(current), f"{output_path}/results")
+
+
+def student_term_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each student's courses, passes and mean mark per term, written and read back."""
+    out = storage.fresh_path(spark, "term-results")
+    run_term_results(spark, tables.table_path(tables_dir, "marks"), out)
+    return spark.read.parquet(f"{out}/results")

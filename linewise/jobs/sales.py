@@ -79,6 +79,14 @@ def sales_fail_fast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.by_city(sales.require_all_good(tables.sales_lines(spark, tables_dir)))
 
 
+def run_strict_report(spark: SparkSession, folder: str, output_path: str) -> DataFrame:
+    """City and city-year totals of every sales file below ``folder``, sorted by key.
+    Any line that does not parse stops the job before it writes anything."""
+    strict = sales.require_all_good(textfiles.read_lines(spark, folder), ())
+    sinks.write_table(sales.city_report(strict).drop("lines"), output_path)
+    return spark.read.parquet(output_path).orderBy(F.asc("city"), F.asc_nulls_first("year"))
+
+
 def export_city_totals(spark: SparkSession, input_path: str, output_path: str, template: str = "%s: %s") -> None:
     """Render the city totals with ``template`` and write them as text lines.
 
@@ -214,3 +222,8 @@ def sales_weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sales_product_mix_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per city, year and product: total and share of the city's year."""
     return sales.product_mix_by_city(_sales(spark, tables_dir))
+
+
+def city_price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales priced far outside their city's usual range."""
+    return sales.price_outliers(_sales(spark, tables_dir, sales.LINE_KEY))

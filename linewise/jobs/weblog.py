@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.operators.dedup import first_per_key
-from linewise.plans import weblog
+from linewise.operators.materialize import materialize
+from linewise.plans import alerts, latency, logtext, visits, weblog
 from linewise.sources import sinks, storage, tables, textfiles
 
 
@@ -138,6 +139,15 @@ def access_log_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def run_text_report(spark: SparkSession, folder: str, output_path: str, k: int = 5) -> DataFrame:
+    """The log-analysis job on plain files: read every log file below ``folder``,
+    write the report to ``output_path`` as text, and return its numbered lines."""
+    requests = weblog.parse_requests(textfiles.read_lines(spark, folder), ())
+    lines = materialize(logtext.report_lines(requests, k), "report-lines")
+    textfiles.write_lines(lines.orderBy("line_no"), output_path)
+    return lines
+
+
 # --- single figures -----------------------------------------------------------
 
 
@@ -317,3 +327,51 @@ def agent_families(spark: SparkSession, tables_dir: str) -> DataFrame:
 def server_daily_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests, errors, bytes and clients per server and UTC day."""
     return weblog.server_daily_traffic(_requests(spark, tables_dir, ("server",)))
+
+
+# --- troubles, visits and serving times --------------------------------------------
+
+
+def server_error_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outages: runs of minutes in which most of a server's requests fail."""
+    return alerts.server_error_bursts(_requests(spark, tables_dir, ("server",)))
+
+
+def broken_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links that lead to missing pages, with the page that holds them."""
+    return alerts.broken_links(tables.access_lines(spark, tables_dir))
+
+
+def guessed_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successful logins after many refused ones from the same client."""
+    return alerts.guessed_logins(_requests(spark, tables_dir, ()))
+
+
+def checkout_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions per day that see a product, then the cart, then the checkout."""
+    return visits.checkout_funnel(_requests(spark, tables_dir, ()))
+
+
+def related_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five product pages most strongly tied to each by common visits."""
+    return visits.related_products(_requests(spark, tables_dir, ()))
+
+
+def client_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients by first week, and how many are active in each later week."""
+    return visits.client_retention(_requests(spark, tables_dir, ()))
+
+
+def latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Serving times per server and hour: median, 95th and 99th percentile, maximum."""
+    return latency.latency_percentiles(tables.timed_lines(spark, tables_dir))
+
+
+def slow_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paths with requests that take more than a second."""
+    return latency.slow_resources(tables.timed_lines(spark, tables_dir))
+
+
+def peak_concurrency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most requests each server had in progress at once, hour by hour."""
+    return latency.peak_concurrency(dedup_access_lines(tables.timed_lines(spark, tables_dir)))

@@ -66,3 +66,8 @@ def document_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog estimate of distinct tokens."""
     return words.approx_distinct_words(_lines(spark, tables_dir))
+
+
+def document_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most telling words of every document."""
+    return words.document_keywords(_lines(spark, tables_dir))

@@ -132,3 +132,24 @@ def term_progress(entries: DataFrame) -> DataFrame:
         F.lag("term").over(w).alias("previous_term"),
         F.lag("mark").over(w).alias("previous_mark"),
     ).withColumn("change", F.col("mark") - F.col("previous_mark"))
+
+
+def unusable(current: DataFrame) -> DataFrame:
+    """Current entries (``latest`` output) without a mark from 0 to 20."""
+    return current.where(~_usable())
+
+
+def term_results(current: DataFrame, bonus: float = BONUS, minimum: float = PASS_MARK) -> DataFrame:
+    """Per student and term, from ``latest`` output: courses, those with a usable
+    mark, those passed with the bonus, and the mean usable mark without it."""
+    mark = F.when(_usable(), F.col("mark"))
+    return current.groupBy("student_id", "term").agg(
+        F.count(F.lit(1)).alias("courses"),
+        F.count(mark).alias("marked"),
+        F.count_if(mark + F.lit(bonus) >= F.lit(minimum)).alias("passed"),
+        F.avg(mark).alias("mean_mark"),
+    )
+
+
+def _usable():
+    return mk.is_number(F.col("mark")) & F.col("mark").between(0.0, 20.0)

@@ -77,7 +77,7 @@ def bad_lines(lines: DataFrame, keep: Sequence[str] = LINE_KEY + ("value",)) ->
     return checked.select(*keep, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def require_all_good(lines: DataFrame) -> DataFrame:
+def require_all_good(lines: DataFrame, keep: Sequence[str] = LINE_KEY) -> DataFrame:
     """The typed sales table of ``lines``, failing the query on the first line
     that does not parse.
 
@@ -85,14 +85,14 @@ def require_all_good(lines: DataFrame) -> DataFrame:
     result, a plain ``count()`` included (a check in a projection would be
     pruned away when its column is not used).
     """
-    checked = _checked(lines, LINE_KEY + ("value",))
+    checked = _checked(lines, (*keep, "value"))
     guard = F.when(
         F.col("_price") == F.lit(""),
         F.raise_error(F.concat(F.lit("unparsable sales line: "), F.col("value"))),
     ).otherwise(F.lit(True))
     f = F.col("_fields")
     return checked.where(guard).select(
-        *LINE_KEY,
+        *keep,
         F.get(f, 0).alias("sale_date"),
         F.get(f, 1).alias("city"),
         F.get(f, 2).alias("product"),
@@ -387,3 +387,22 @@ def product_mix_by_city(sales: DataFrame) -> DataFrame:
         own.alias("total"),
         F.try_divide(own * F.lit(100.0), city_year).alias("share_pct"),
     )
+
+
+def price_outliers(sales: DataFrame) -> DataFrame:
+    """Sales outside their city's usual range, with the range as ``low, high``.
+
+    The range reaches from the quartiles of the city's positive prices by 1.5
+    times their distance, on a logarithmic scale.  Prices of 0 or less are
+    always outside.  Equal prices are counted first, so the quartiles need
+    memory for the distinct prices of a city only.
+    """
+    prices = sales.where("price > 0").groupBy("city", "price").agg(F.count(F.lit(1)).alias("n"))
+    quartiles = prices.groupBy("city").agg(F.percentile("price", [0.25, 0.75], F.col("n")).alias("q"))
+    q1, q3 = F.get("q", F.lit(0)), F.get("q", F.lit(1))
+    ranges = quartiles.select(
+        "city", (q1 * F.pow(q1 / q3, F.lit(1.5))).alias("low"), (q3 * F.pow(q3 / q1, F.lit(1.5))).alias("high")
+    )
+    outside = (F.col("price") <= 0) | (F.col("price") < F.col("low")) | (F.col("price") > F.col("high"))
+    columns = [*LINE_KEY, "sale_date", "city", "product", "price", "low", "high"]
+    return sales.join(ranges, "city", "left").where(outside).select(*columns)

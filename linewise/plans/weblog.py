@@ -146,20 +146,14 @@ def top(requests: DataFrame, key: str, k: int = 5) -> DataFrame:
     return top_k(counts, [F.desc("requests"), F.asc(key)], k)
 
 
-def report(requests: DataFrame, k: int = 5) -> DataFrame:
-    """The log report as one table ``section, item, rank, value, pct``.
+REPORT_KEYS = ("ip", "resource", "status", "method")
 
-    Sections: 'summary' (requests, errors, error_pct, total_bytes, avg_bytes),
-    'top_ips' and 'top_resources' (k each, ranked), 'status' (count and
-    percentage per status) and 'methods' (count per method).
 
-    Requests are counted once, by each of the keys and in all; that table is
-    stored and every section is made from it.
-    """
-    keys = ["ip", "resource", "status", "method"]
-    counts = materialize(
-        requests.groupingSets([[key] for key in keys] + [[]], *keys).agg(
-            F.grouping_id(*keys).alias("_set"),
+def report_counts(requests: DataFrame) -> DataFrame:
+    """Requests by each of ``REPORT_KEYS`` and in all, counted in one pass and stored."""
+    return materialize(
+        requests.groupingSets([[key] for key in REPORT_KEYS] + [[]], *REPORT_KEYS).agg(
+            F.grouping_id(*REPORT_KEYS).alias("_set"),
             F.count(F.lit(1)).alias("requests"),
             _error_count().alias("errors"),
             _exact_bytes().alias("bytes"),
@@ -167,10 +161,28 @@ def report(requests: DataFrame, k: int = 5) -> DataFrame:
         )
     )
 
-    def by(key: str) -> DataFrame:
-        """Requests per value of ``key``: in ``grouping_id`` its bit alone is 0."""
-        one = 1 << (len(keys) - 1 - keys.index(key))
-        return counts.where(F.col("_set") == F.lit((1 << len(keys)) - 1 - one)).select(key, "requests")
+
+def counts_by(counts: DataFrame, key: str) -> DataFrame:
+    """``key, requests`` from ``report_counts``: in ``grouping_id`` the bit of ``key`` alone is 0."""
+    one = 1 << (len(REPORT_KEYS) - 1 - REPORT_KEYS.index(key))
+    return counts.where(F.col("_set") == F.lit((1 << len(REPORT_KEYS)) - 1 - one)).select(key, "requests")
+
+
+def whole_counts(counts: DataFrame) -> DataFrame:
+    """One row from ``report_counts``: requests, errors, bytes and sizes in all, 0 without requests."""
+    figures = ("requests", "errors", "bytes", "sizes")
+    whole = counts.where(F.col("_set") == F.lit((1 << len(REPORT_KEYS)) - 1))
+    return whole.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in figures))
+
+
+def report(requests: DataFrame, k: int = 5) -> DataFrame:
+    """The log report as one table ``section, item, rank, value, pct``.
+
+    Sections: 'summary' (requests, errors, error_pct, total_bytes, avg_bytes),
+    'top_ips' and 'top_resources' (k each, ranked), 'status' (count and
+    percentage per status) and 'methods' (count per method).
+    """
+    counts = report_counts(requests)
 
     def section(name: str, rows: DataFrame, item, rank=None, pct=None) -> DataFrame:
         return rows.select(
@@ -182,11 +194,9 @@ def report(requests: DataFrame, k: int = 5) -> DataFrame:
         )
 
     def ranked(name: str, key: str) -> DataFrame:
-        return section(name, top_k(by(key), [F.desc("requests"), F.asc(key)], k), F.col(key), F.col("rank"))
+        return section(name, top_k(counts_by(counts, key), [F.desc("requests"), F.asc(key)], k), F.col(key), F.col("rank"))
 
-    whole = counts.where(F.col("_set") == F.lit((1 << len(keys)) - 1)).agg(
-        *(F.coalesce(F.sum(name), F.lit(0)).cast("double").alias(name) for name in ("requests", "errors", "bytes", "sizes"))
-    )
+    whole = whole_counts(counts).select(*(F.col(name).cast("double").alias(name) for name in ("requests", "errors", "bytes", "sizes")))
     figures = {
         "requests": F.col("requests"),
         "errors": F.col("errors"),
@@ -202,8 +212,8 @@ def report(requests: DataFrame, k: int = 5) -> DataFrame:
         section("summary", summary_rows, F.col("item"))
         .unionByName(ranked("top_ips", "ip"))
         .unionByName(ranked("top_resources", "resource"))
-        .unionByName(section("status", by("status"), F.col("status"), pct=share))
-        .unionByName(section("methods", by("method"), F.col("method")))
+        .unionByName(section("status", counts_by(counts, "status"), F.col("status"), pct=share))
+        .unionByName(section("methods", counts_by(counts, "method"), F.col("method")))
     )
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linewise.functions import text
-from linewise.operators.topk import top_k
+from linewise.operators.materialize import materialize
+from linewise.operators.topk import top_k, top_k_per_group
 
 
 def tokenize(lines: DataFrame, keep: tuple[str, ...] = ("doc_name", "line_no")) -> DataFrame:
@@ -88,3 +89,17 @@ def approx_distinct_words(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """A HyperLogLog++ estimate of the number of distinct exact tokens."""
     words = lines.select(F.explode(text.tokens(F.col("value"))).alias("word"))
     return words.agg(F.approx_count_distinct("word", rsd).cast("double").alias("words_estimate"))
+
+
+def document_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """Per document its ``k`` most telling folded words: frequent in it and rare
+    in the others (occurrences times the logarithm of the inverse share of
+    documents with the word)."""
+    key = ["doc_name", "word"]
+    counts = materialize(folded(lines, ("doc_name",)).groupBy(*key).agg(F.count(F.lit(1)).alias("occurrences")), "words")
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("documents"))
+    whole = lines.select("doc_name").distinct().agg(F.count(F.lit(1)).alias("whole"))
+    rarity = spread.crossJoin(whole).select("word", F.log(F.col("whole") / F.col("documents")).alias("rarity"))
+    scored = counts.join(rarity, "word").select(*key, "occurrences", (F.col("occurrences") * F.col("rarity")).alias("score"))
+    best = top_k_per_group(scored, ["doc_name"], [F.desc("score"), F.asc("word")], k)
+    return best.select("doc_name", "rank", "word", "occurrences", "score")

@@ -25,6 +25,8 @@ MARKS_SCHEMA = (
 
 SCHEMAS = {
     "access_lines": ACCESS_LINES_SCHEMA,
+    # The same lines with the time taken at their end.
+    "timed_lines": ACCESS_LINES_SCHEMA,
     "sales_lines": SALES_LINES_SCHEMA,
     "text_lines": TEXT_LINES_SCHEMA,
     "marks": MARKS_SCHEMA,
@@ -49,6 +51,10 @@ def access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "access_lines")
 
 
+def timed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "timed_lines")
+
+
 def sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sales_lines")
 

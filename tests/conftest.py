@@ -13,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("access_lines", "sales_lines", "text_lines", "marks")
+TABLES = ("access_lines", "sales_lines", "text_lines", "marks", "timed_lines")
 
 
 def tables_dir(name: str) -> str:
