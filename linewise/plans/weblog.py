@@ -373,25 +373,37 @@ def client_sessions(
 ) -> DataFrame:
     """Per client session (split where a client is silent for more than the
     gap): ip, session_start, session_end, requests, errors,
-    distinct_resources.  ``requests`` needs file_name and line_no.
+    distinct_resources.
 
     Requests are reduced once to one row per (client, bucket, resource); that
     table is materialised and feeds both the session figures and the distinct
     resource counts, so the log is scanned and parsed only once.
     """
+    return sessions_of_parts(materialize(session_parts(requests, bucket_seconds)), gap_seconds, bucket_seconds)
+
+
+def session_parts(requests: DataFrame, bucket_seconds: int = SESSION_BUCKET_SECONDS) -> DataFrame:
+    """First and last time, requests and errors per client, time bucket and
+    resource.  The parts of separate sets of requests can simply be put together."""
+    events = timed_requests(requests).withColumn("_bucket", sess.bucket_of("request_time", bucket_seconds))
+    return events.groupBy("ip", "_bucket", "resource").agg(
+        F.min("request_time").alias("start"),
+        F.max("request_time").alias("end"),
+        F.count(F.lit(1)).alias("requests"),
+        _error_count().alias("errors"),
+    )
+
+
+def sessions_of_parts(
+    per_resource: DataFrame,
+    gap_seconds: int = SESSION_GAP_SECONDS,
+    bucket_seconds: int = SESSION_BUCKET_SECONDS,
+) -> DataFrame:
+    """Client sessions from stored ``session_parts`` made with the same bucket length."""
     if bucket_seconds > gap_seconds:
         raise ValueError("a bucket must not be longer than the gap")
     # No silence within such a bucket is long enough to split a session.
-    events = timed_requests(requests).withColumn("_bucket", sess.bucket_of("request_time", bucket_seconds))
     local_key = ["ip", "_bucket"]
-    per_resource = materialize(
-        events.groupBy(*local_key, "resource").agg(
-            F.min("request_time").alias("start"),
-            F.max("request_time").alias("end"),
-            F.count(F.lit(1)).alias("requests"),
-            _error_count().alias("errors"),
-        )
-    )
     local = per_resource.groupBy(*local_key).agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),

@@ -1,16 +1,16 @@
 """Structured Streaming jobs over arriving access-log lines.
 
 Sources are folders where collectors land Parquet files of raw lines with
-the ``access_lines`` schema; every job reads them with that fixed schema, one
-file per trigger by default, and keeps its progress in a checkpoint folder so
-a stopped job resumes where it left off.  Parsing reuses the batch
+the ``access_lines`` schema; every job reads them with that fixed schema and
+keeps its progress in a checkpoint folder, so a stopped job resumes where it
+left off.  Parsing reuses the batch
 expressions of ``linewise.plans.weblog`` unchanged.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,13 +27,10 @@ REQUEST_COLUMNS = (
 LINE_COLUMNS = "server STRING, file_name STRING, line_no BIGINT, received_at TIMESTAMP, value STRING"
 
 
-def read_lines(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream of raw access-log rows landing as Parquet files in ``source_dir``."""
-    return (
-        spark.readStream.schema(tables.ACCESS_LINES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(source_dir)
-    )
+def read_lines(spark: SparkSession, source_dir: str, **options: str | int) -> DataFrame:
+    """Stream of raw access-log rows landing as Parquet files in ``source_dir``.
+    ``options`` go to Spark's file source (``maxFilesPerTrigger``, for example)."""
+    return spark.readStream.schema(tables.ACCESS_LINES_SCHEMA).options(**options).parquet(source_dir)
 
 
 def _start(df: DataFrame, checkpoint: str, foreach_batch=None, output_mode: str = "append", path=None) -> StreamingQuery:
@@ -230,111 +227,27 @@ def read_dedup_lines(spark: SparkSession, output: str) -> DataFrame:
 
 # --- sessions -----------------------------------------------------------------------
 
-SESSION_COLUMNS = "ip STRING, session_start TIMESTAMP, session_end TIMESTAMP, requests BIGINT, errors BIGINT"
-SESSION_RESOURCE_COLUMNS = "ip STRING, session_start TIMESTAMP, resource STRING"
-
-
-def _latest_for(spark: SparkSession, path: str, schema: str, batch_id: int, ips: DataFrame | None) -> DataFrame | None:
-    """Rows of the newest version (batch) of each client, among batches before
-    ``batch_id``, for the clients in ``ips`` (all clients when None)."""
-    try:
-        stored = spark.read.schema(f"{schema}, {sinks.BATCH_COLUMN} BIGINT").parquet(path)
-    except AnalysisException:
-        return None
-    stored = stored.where(F.col(sinks.BATCH_COLUMN) < F.lit(batch_id))
-    if ips is not None:
-        stored = stored.join(ips, "ip", "left_semi")
-    newest = stored.groupBy("ip").agg(F.max(sinks.BATCH_COLUMN).alias("_newest"))
-    return (
-        stored.join(newest, "ip")
-        .where(F.col(sinks.BATCH_COLUMN) == F.col("_newest"))
-        .drop("_newest", sinks.BATCH_COLUMN)
-    )
+SESSION_PART_COLUMNS = (
+    "ip STRING, _bucket BIGINT, resource STRING, start TIMESTAMP, end TIMESTAMP, requests BIGINT, errors BIGINT"
+)
 
 
-def _merge_sessions(store: str, gap_seconds: int):
-    from linewise.operators import sessions as sess
+def start_sessions(spark: SparkSession, source_dir: str, store: str, checkpoint: str) -> StreamingQuery:
+    """Collects what client sessions are made of, however late lines arrive.
 
-    gap = gap_seconds * _MICROS
+    Every micro-batch appends its counts per client, 10-minute bucket and
+    resource to ``store`` and reads nothing back, so its work does not grow
+    with the history.  Sessions are formed when read, where a late request
+    falls into place like any other.
+    """
+    write = sinks.append_batches(store)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        requests = weblog.timed_requests(weblog.parse_requests(batch, ("file_name", "line_no")))
-        events = sess.local_sessions(
-            requests, "ip", "request_time", gap_seconds, weblog.SESSION_BUCKET_SECONDS,
-            (F.col("file_name"), F.col("line_no"), F.col("resource")),
-        )
-        piece = F.concat(F.lit("n"), F.col("_bucket").cast("string"), F.lit("-"), F.col("_local").cast("string"))
-        new_resources = events.groupBy("ip", piece.alias("piece"), "resource").agg(
-            F.min("request_time").alias("start"),
-            F.max("request_time").alias("end"),
-            F.count(F.lit(1)).alias("requests"),
-            F.count_if(F.col("status") >= F.lit(400)).alias("errors"),
-        )
-        new_pieces = new_resources.groupBy("ip", "piece").agg(
-            F.min("start").alias("start"), F.max("end").alias("end"),
-            F.sum("requests").alias("requests"), F.sum("errors").alias("errors"),
-        )
-        ips = new_pieces.select("ip").distinct()
-        old = _latest_for(spark, f"{store}/sessions", SESSION_COLUMNS, batch_id, ips)
-        old_resources = _latest_for(spark, f"{store}/resources", SESSION_RESOURCE_COLUMNS, batch_id, ips)
-        pieces = new_pieces.select("ip", "piece", "start", "end", "requests", "errors")
-        resources = new_resources.select("ip", "piece", "resource")
-        if old is not None:
-            old_piece = F.concat(F.lit("o"), F.unix_micros("session_start").cast("string"))
-            pieces = pieces.unionByName(
-                old.select(
-                    "ip", old_piece.alias("piece"), F.col("session_start").alias("start"),
-                    F.col("session_end").alias("end"), "requests", "errors",
-                )
-            )
-            resources = resources.unionByName(old_resources.select("ip", old_piece.alias("piece"), "resource"))
-        # Interval merging with the gap as tolerance; a running maximum of the
-        # ends handles pieces that overlap (late rows inside old sessions).
-        w = Window.partitionBy("ip").orderBy("start", "end", "piece")
-        prev_end = F.max(F.unix_micros("end")).over(w.rowsBetween(Window.unboundedPreceding, -1))
-        joins = prev_end.isNotNull() & (F.unix_micros("start") - prev_end <= F.lit(gap))
-        flagged = pieces.withColumn("_joins", joins)
-        mapped = flagged.withColumn(
-            "session_start",
-            F.max(F.when(~F.col("_joins"), F.col("start"))).over(w.rowsBetween(Window.unboundedPreceding, 0)),
-        )
-        sessions = mapped.groupBy("ip", "session_start").agg(
-            F.max("end").alias("session_end"),
-            F.sum("requests").cast("bigint").alias("requests"),
-            F.sum("errors").cast("bigint").alias("errors"),
-        )
-        session_resources = (
-            resources.join(mapped.select("ip", "piece", "session_start"), ["ip", "piece"])
-            .select("ip", "session_start", "resource")
-            .distinct()
-        )
-        sinks.versioned_upsert(f"{store}/sessions")(sessions, batch_id)
-        sinks.versioned_upsert(f"{store}/resources")(session_resources, batch_id)
+        write(weblog.session_parts(weblog.parse_requests(batch, ())), batch_id)
 
-    return per_batch
-
-
-def start_sessions(
-    spark: SparkSession, source_dir: str, store: str, checkpoint: str, gap_seconds: int = weblog.SESSION_GAP_SECONDS
-) -> StreamingQuery:
-    """Client sessions kept up to date as lines arrive, however late.
-
-    The state is per client: its sessions (start, end, counts) and the
-    distinct resources of each, stored by batch under ``store``.  Every
-    micro-batch sessionises its own requests, merges them with the stored
-    sessions of the clients it touches -- a late request that bridges two
-    sessions merges them -- and writes those clients' new sessions as the
-    newest version.  Nothing per request is kept.
-    """
-    return _start(read_lines(spark, source_dir), checkpoint, _merge_sessions(store, gap_seconds))
+    return _start(read_lines(spark, source_dir), checkpoint, per_batch)
 
 
-def read_sessions(spark: SparkSession, store: str) -> DataFrame:
-    """The current sessions: the newest version of every client's sessions."""
-    sessions = _latest_for(spark, f"{store}/sessions", SESSION_COLUMNS, 1 << 62, None)
-    resources = _latest_for(spark, f"{store}/resources", SESSION_RESOURCE_COLUMNS, 1 << 62, None)
-    counts = resources.groupBy("ip", "session_start").agg(F.count(F.lit(1)).alias("distinct_resources"))
-    return sessions.join(counts, ["ip", "session_start"]).select(
-        "ip", "session_start", "session_end", "requests", "errors", "distinct_resources"
-    )
+def read_sessions(spark: SparkSession, store: str, gap_seconds: int = weblog.SESSION_GAP_SECONDS) -> DataFrame:
+    """The sessions of all lines that have arrived."""
+    return weblog.sessions_of_parts(sinks.all_batches(spark, store, SESSION_PART_COLUMNS), gap_seconds)

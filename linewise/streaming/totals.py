@@ -18,20 +18,12 @@ from linewise.sources import tables
 from linewise.streaming import sinks
 
 
-def read_sales_lines(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(tables.SALES_LINES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(source_dir)
-    )
+def read_sales_lines(spark: SparkSession, source_dir: str, **options: str | int) -> DataFrame:
+    return spark.readStream.schema(tables.SALES_LINES_SCHEMA).options(**options).parquet(source_dir)
 
 
-def read_text_lines(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(tables.TEXT_LINES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(source_dir)
-    )
+def read_text_lines(spark: SparkSession, source_dir: str, **options: str | int) -> DataFrame:
+    return spark.readStream.schema(tables.TEXT_LINES_SCHEMA).options(**options).parquet(source_dir)
 
 
 def city_totals(lines: DataFrame) -> DataFrame:
