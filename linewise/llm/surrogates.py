@@ -33,13 +33,15 @@ CAPITAL = "[A-ZÀ-ÖØ-ÞА-ЯЁ]"
 LETTER = "[A-Za-zÀ-ÖØ-öø-ÿА-Яа-яЁё'-]"
 NAME = rf"\b({TITLES})\b(\.? )({CAPITAL}{LETTER}+)( {CAPITAL}{LETTER}+)?"
 
-EMAIL = re.compile(r"[\w.%+-]+@(?:[\w-]+\.)+[^\W\d_]{2,}")
+# The part before the @ has at most 64 characters; the limit keeps long runs of letters cheap.
+EMAIL = re.compile(r"[\w.%+-]{1,64}@(?:[\w-]+\.)+[^\W\d_]{2,}")
 TOKEN = re.compile(
     r"""(?i)(\b(?:token|secret|password|passwd|api[_-]?key)["']?\s*[:=]\s*["']?)([^\s"'<>]{6,})|\b([0-9a-f]{32,})\b"""
 )
 NUMBER = re.compile(
     r"(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d))"
-    r"|(?P<phone>(?:\+\d{1,3}[ .-]?\(?|\()\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d))"
+    r"|(?P<phone>(?:\+\d{1,3}[ .-]?\(?|\()\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+    r"|(?<![\w.-])\d{3}(?P<gap>[.-])\d{3}(?P=gap)\d{4}(?![\w-]))"
     r"|(?P<card>(?<!\d)\d(?:[ -]?\d){12,18}(?!\d))"
     r"|(?P<id>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))"
 )
@@ -60,6 +62,8 @@ SYLLABLES = {
     "cyrillic": ("ба де фи го лу ма не пи ро су та ве зи жо ка ле", ("на", "но", "нер")),
 }
 ROUNDS = 6
+# Characters moved together; a keyed number has bits enough for half of them.
+BLOCK = 64
 
 
 class Surrogates:
@@ -95,15 +99,28 @@ class Surrogates:
         return shuffle((shuffle(value, range(ROUNDS)) + 1) % size, range(ROUNDS - 1, -1, -1))
 
     def in_format(self, text: str, kind: str, places: dict = PLACE) -> str:
-        """``text`` with its letters and digits moved within their alphabets."""
+        """``text`` with its letters and digits moved within their alphabets.
+
+        A long text is moved block by block.  How a block moves depends on the
+        blocks before it, so the whole stays one-to-one.
+        """
+        out = []
+        for start in range(0, len(text), BLOCK):
+            block = text[start : start + BLOCK]
+            out.append(self._block(block, kind, places))
+            kind = f"{kind[:16]}{self._number(kind, block.lower())}"
+        return "".join(out)
+
+    def _block(self, text: str, kind: str, places: dict) -> str:
+        lower = [letter.lower() for letter in text]
         value, size = 0, 1
-        for letter in text.lower():
+        for letter in lower:
             if letter in places:
                 alphabet, i = places[letter]
                 value, size = value * len(alphabet) + i, size * len(alphabet)
         if size == 1:
             return text
-        shape = "".join(places[c][0][0] if c in places else c for c in text.lower())
+        shape = "".join(places[c][0][0] if c in places else c for c in lower)
         value = self._move(value, size, kind + shape if kind != "phone" else kind)
         out = []
         for letter in reversed(text):

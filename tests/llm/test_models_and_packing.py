@@ -116,6 +116,21 @@ def test_surrogates_keep_format_and_stay_distinct(spark):
         assert sorted(moved) == list(range(size)) and all(a != b for a, b in enumerate(moved))
 
 
+def test_long_tokens_are_moved_throughout_and_stay_distinct():
+    # Made-up tokens and numbers.
+    made = surrogates.Surrogates(b"key")
+    long = "0123456789abcdef" * 5000
+    texts = [f"token={long}", f"token={long[:-1]}0", f"token={long[1:]}0", "call 555-123-4567 now", "call 555-123-4568 now"]
+    new = [made.rewrite(text) for text in texts]
+    assert [r["replaced"] for r in new] == [1] * 5
+    assert len({r["text"] for r in new}) == 5
+    moved = new[0]["text"].removeprefix("token=")
+    assert len(moved) == len(long)
+    assert all(moved[at : at + 64] != long[at : at + 64] for at in range(0, len(long), 64))
+    assert len({moved[at : at + 64] for at in range(0, len(long), 64)}) == len(long) // 64
+    assert made.rewrite("x" * 200_000 + " a@b.org")["replaced"] == 1
+
+
 def test_packing_is_gapless_and_ids_round_trip(spark):
     source = packing.word_tokenizer()
     texts = [_text(i, words=int(n)) for i, n in enumerate(np.random.default_rng(1).integers(0, 90, 80))]
