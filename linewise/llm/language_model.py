@@ -21,6 +21,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,7 +67,7 @@ class Chunk:
         self.before_at[self.starts[:-1]] = np.searchsorted(self.words, END)
 
     def requests(self, chunk: int, shards: int) -> pa.Table:
-        """A row for each shard: its part of the arrays, with training counts."""
+        """A row for each shard with a part in this chunk: its part of the arrays, with training counts."""
         columns: dict[str, list] = {"shard": list(range(shards)), "chunk": [chunk] * shards}
         for name, keys, at in (("word", self.words, self.word_at), ("pair", self.pairs, self.pair_at)):
             counts = np.bincount(at[self.training], minlength=len(keys)).astype("<u4")
@@ -74,7 +75,8 @@ class Chunk:
             cuts = np.searchsorted((keys >> HALF) * np.uint64(shards) >> HALF, np.arange(shards + 1))
             for part, values in (("keys", keys), ("counts", counts)):
                 columns[f"{name}_{part}"] = [values[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)]
-        return pa.table(columns, REQUEST)
+        # With many chunks most shards get nothing from one of them.
+        return pa.table(columns, REQUEST).filter((pc.field("word_keys") != b"") | (pc.field("pair_keys") != b""))
 
     def totals(self, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Corpus counts of each token, of the word before it, and of the pair."""
