@@ -22,6 +22,20 @@ def id_remainder(doc_id: Column, parts: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % parts
 
 
+def by_id_and_text(docs: DataFrame) -> DataFrame:
+    """``(doc_id, text)`` where ``doc_id`` is a struct that also tells apart texts
+    with the same id or none.  It sorts by id, nulls last."""
+    key = F.struct(
+        F.isnull("doc_id").alias("_unnamed"), F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_version")
+    )
+    return docs.select(key.alias("doc_id"), "text")
+
+
+def same_document(docs: DataFrame) -> Column:
+    """Joins ``docs`` to the fields of the struct that ``by_id_and_text`` made."""
+    return docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_version"))
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, so that Python objects made from one
     batch stay small however many rows Spark sends at once."""

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from linewise.llm.corpus import text_slices
+from linewise.llm.corpus import by_id_and_text, same_document, text_slices
 
 BLOCK_ITEMS = 20_000
 # Shorter items turn up in any text by chance and are never reported.
@@ -194,7 +194,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2,
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2, recall: float = 0.99) -> DataFrame:
     """``docs`` without the documents that contain a benchmark item.
 
-    Documents without an id stay unless their text is found among null ids.
+    Rows are told apart by id and text, so a clean text stays even when its id is
+    null or shared with a text that goes.
     """
-    found = contaminated(docs, benchmark, max_edits, recall).select(F.col("doc_id").alias("_leak")).distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(F.col("_leak")), "left_anti")
+    found = contaminated(by_id_and_text(docs), benchmark, max_edits, recall).select("doc_id").distinct()
+    return docs.join(found.select("doc_id.*"), same_document(docs), "left_anti")

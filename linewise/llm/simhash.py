@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linewise.llm.components import components
-from linewise.llm.corpus import text_slices, utf8
+from linewise.llm.corpus import by_id_and_text, same_document, text_slices, utf8
 from linewise.operators.materialize import materialize
 
 BITS = 64
@@ -255,11 +255,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) ->
 def keep_one_per_component(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """``docs`` with one document of each component: the one with its smallest id.
 
-    Rows that share a ``doc_id`` are one document: they stay or go together, and
-    rows among them with the same text are collapsed.
+    Rows are told apart by id and text; a null id comes after all others.  Rows
+    with equal id and text are one document and are collapsed.
     """
-    found = materialize(near_duplicates(docs, shingle_words, radius), "components")
-    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first"))
-    kept = docs.join(first.distinct(), docs["doc_id"].eqNullSafe(F.col("_first")), "left_semi")
+    found = materialize(near_duplicates(by_id_and_text(docs), shingle_words, radius), "components")
+    first = found.where(F.col("doc_id") == F.col("component_id")).select("doc_id.*").distinct()
+    kept = docs.join(first, same_document(docs), "left_semi")
     repeated = found.groupBy("doc_id").count().where("count > 1")
     return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])

@@ -52,6 +52,19 @@ def test_components_hold_copies_and_odd_rows(spark, monkeypatch):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_rows_with_shared_or_missing_ids_are_judged_by_their_text(spark):
+    item, other = " ".join(_words(21, 30)), " ".join(_words(22, 300))
+    clean = [" ".join(_words(seed, 300)) for seed in (23, 24, 25)]
+    docs = _docs(spark, [(1, other), (1, clean[0]), (2, other), (None, other), (None, clean[1]), (None, f"{clean[2]} {item}"), (None, None)])
+    kept = simhash.keep_one_per_component(docs).select("doc_id", "text").collect()
+    assert {tuple(r) for r in kept} == {(1, other), (1, clean[0]), (None, clean[1]), (None, f"{clean[2]} {item}"), (None, None)}
+    assert len(kept) == 5
+    benchmark = spark.createDataFrame([(1, item)], "item_id BIGINT, text STRING")
+    left = decontamination.remove_contaminated(docs, benchmark)
+    assert left.count() == 6
+    assert left.where(left.text.endswith(item)).isEmpty()
+
+
 def test_later_runs_of_lines_go_and_first_ones_stay(spark):
     passage = [" ".join(_words(seed, 30)) for seed in (11, 12, 13)]
     short = "All rights reserved."
