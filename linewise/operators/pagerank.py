@@ -6,7 +6,7 @@ out-edges (dangling) is spread evenly over all nodes, and a uniform teleport
 share ``(1 - damping) / N`` is added.  The ranks of every iteration are
 written below the shared checkpoint folder, which cuts the lineage, keeps the
 plan the same size at every step and gives the convergence check (every few
-iterations) a stable input.  Join strategies are left to adaptive
+iterations) a stable input; ranks that no check needs any more are deleted.  Join strategies are left to adaptive
 execution, which broadcasts the rank table only when its measured size allows.
 """
 
@@ -17,7 +17,7 @@ from itertools import count as count_up
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linewise.operators.materialize import materialize
+from linewise.operators.materialize import Versions, materialize
 
 
 def pagerank(
@@ -37,25 +37,23 @@ def pagerank(
         weighted.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p")),
         "pagerank-links",
     )
-    nodes = materialize(
-        links.select(F.col("src").alias("node")).union(links.select(F.col("dst").alias("node"))).distinct(),
-        "pagerank-nodes",
+    ends = links.select(F.col("src").alias("node"), F.lit(False).alias("dangling")).union(
+        links.select(F.col("dst").alias("node"), F.lit(True).alias("dangling"))
     )
-    sources = links.select(F.col("src").alias("node")).distinct()
+    nodes = materialize(ends.groupBy("node").agg(F.bool_and("dangling").alias("dangling")), "pagerank-nodes")
     count = nodes.agg(F.count(F.lit(1)).cast("double").alias("_n"))
     # one-row table: a bounded broadcast
-    ranks = nodes.crossJoin(F.broadcast(count)).select("node", (F.lit(1.0) / F.col("_n")).alias("rank"))
-    ranks = materialize(ranks, "pagerank-ranks")
+    ranks = nodes.crossJoin(F.broadcast(count)).select("node", "dangling", (F.lit(1.0) / F.col("_n")).alias("rank"))
+    versions = Versions(edges.sparkSession, "pagerank-ranks", keep=check_every + 1)
+    ranks = versions.add(ranks)
 
     def step(current: DataFrame) -> DataFrame:
         sent = (
-            links.join(current.withColumnRenamed("node", "src"), "src")
+            links.join(current.select(F.col("node").alias("src"), "rank"), "src")
             .groupBy("dst")
             .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
         )
-        dangling = current.join(sources, "node", "left_anti").agg(
-            F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_dangling")
-        )
+        dangling = current.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_dangling"))
         teleport = F.lit(1.0 - damping) / F.col("_n")
         spread = F.lit(damping) * F.col("_dangling") / F.col("_n")
         return (
@@ -63,21 +61,21 @@ def pagerank(
             # one-row tables: bounded broadcasts
             .crossJoin(F.broadcast(count))
             .crossJoin(F.broadcast(dangling))
-            .select("node", (teleport + spread + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank"))
+            .select("node", "dangling", (teleport + spread + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank"))
         )
 
     previous = ranks
     for done in count_up(1):
         # Written every iteration: each step reads the ranks twice, so an
         # unwritten chain of steps would grow the plan exponentially.
-        ranks = materialize(step(ranks), "pagerank-ranks")
+        ranks = versions.add(step(ranks))
         if done % check_every:
             continue
         change = (
-            ranks.join(previous.withColumnRenamed("rank", "_before"), "node")
+            ranks.join(previous.select("node", F.col("rank").alias("_before")), "node")
             .agg(F.sum(F.abs(F.col("rank") - F.col("_before"))))
             .first()[0]
         )
         if change is None or change < tolerance:
-            return ranks
+            return ranks.select("node", "rank")
         previous = ranks

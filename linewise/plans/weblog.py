@@ -629,6 +629,7 @@ def late_arrivals(
         .withColumn("_ev", F.unix_micros("request_time"))
         .withColumn("_b", F.floor(F.col("_at") / F.lit(bucket_seconds * 1_000_000)))
     )
+    timed = materialize(timed.select("server", "request_time", "_at", "_ev", "_b"), "arrivals")
     earlier_buckets = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     prior = (
         timed.groupBy("_b")
@@ -672,8 +673,8 @@ def client_features(lines: DataFrame) -> DataFrame:
     """Per client address, behaviour figures from its valid requests:
     requests, error_share, total_bytes, distinct_resources, active_hours
     (distinct UTC hours of day), bot_agent_share, no_referrer_share and
-    peak_per_minute.  Everything is pre-aggregated per (ip, minute) and
-    (ip, resource), so a very busy client is reduced inside each task."""
+    peak_per_minute.  The log is read once and reduced to (ip, minute,
+    resource), so a very busy client is reduced inside each task."""
     valid = valid_lines(lines).select(
         logline.parsed_record(F.col("value")).alias("_rec"),
         logline.user_agent(F.col("value")).alias("_agent"),
@@ -684,13 +685,17 @@ def client_features(lines: DataFrame) -> DataFrame:
         F.lower(F.col("_agent")).rlike(BOT_AGENT_PATTERN).alias("_bot"),
         (~logline.is_web_referrer(F.col("_ref"))).alias("_noref"),
     ).withColumn("request_time", logline.request_time(F.col("date_time")))
-    per_minute = rows.groupBy("ip", timebuckets.utc_minute(F.col("request_time")).alias("_minute")).agg(
-        F.count(F.lit(1)).alias("n"),
-        _error_count().alias("e"),
-        _bytes_sum().alias("b"),
-        F.count_if("_bot").alias("bot"),
-        F.count_if("_noref").alias("noref"),
-    )
+    visited = materialize(
+        rows.groupBy("ip", timebuckets.utc_minute(F.col("request_time")).alias("_minute"), "resource").agg(
+            F.count(F.lit(1)).alias("n"),
+            _error_count().alias("e"),
+            _bytes_sum().alias("b"),
+            F.count_if("_bot").alias("bot"),
+            F.count_if("_noref").alias("noref"),
+        ),
+        "client-pages",
+    )
+    per_minute = visited.groupBy("ip", "_minute").agg(*(F.sum(name).alias(name) for name in ("n", "e", "b", "bot", "noref")))
     per_client = per_minute.groupBy("ip").agg(
         F.sum("n").alias("requests"),
         F.sum("e").alias("errors"),
@@ -700,14 +705,14 @@ def client_features(lines: DataFrame) -> DataFrame:
         F.max(F.when(F.col("_minute").isNotNull(), F.col("n"))).alias("peak_per_minute"),
         F.count_distinct(F.floor(F.unix_seconds("_minute") / F.lit(3600)) % F.lit(24)).alias("active_hours"),
     )
-    resources = rows.select("ip", "resource").distinct().groupBy("ip").agg(
+    resources = visited.select("ip", "resource").distinct().groupBy("ip").agg(
         F.count(F.lit(1)).alias("distinct_resources")
     )
     return per_client.join(resources, "ip").select(
         "ip",
         F.col("requests").cast("bigint").alias("requests"),
         (F.col("errors") / F.col("requests")).alias("error_share"),
-        F.col("total_bytes").cast("bigint").alias("total_bytes"),
+        F.col("total_bytes").try_cast("bigint").alias("total_bytes"),
         F.col("distinct_resources").cast("bigint").alias("distinct_resources"),
         F.col("active_hours").cast("bigint").alias("active_hours"),
         (F.col("bot") / F.col("requests")).alias("bot_agent_share"),
@@ -730,12 +735,14 @@ def client_clusters(lines: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    features = client_features(lines)
+    # Read three times: for scaling, fitting and the result.
+    features = materialize(client_features(lines), "client-features")
     scaled_inputs = features.select(
         "*",
         F.log1p("requests").alias("_f_volume"),
         F.col("error_share").alias("_f_errors"),
-        F.log1p("total_bytes").alias("_f_bytes"),
+        # null: more bytes than BIGINT holds
+        F.log1p(F.coalesce("total_bytes", F.lit((1 << 63) - 1))).alias("_f_bytes"),
         F.log1p("distinct_resources").alias("_f_resources"),
         (F.col("active_hours") / F.lit(24.0)).alias("_f_hours"),
     )
