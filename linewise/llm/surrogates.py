@@ -36,14 +36,15 @@ NAME = rf"\b({TITLES})\b(\.? )({CAPITAL}{LETTER}+)( {CAPITAL}{LETTER}+)?"
 # The part before the @ has at most 64 characters; the limit keeps long runs of letters cheap.
 EMAIL = re.compile(r"[\w.%+-]{1,64}@(?:[\w-]+\.)+[^\W\d_]{2,}")
 TOKEN = re.compile(
-    r"""(?i)(\b(?:token|secret|password|passwd|api[_-]?key)["']?\s*[:=]\s*["']?)([^\s"'<>]{6,})|\b([0-9a-f]{32,})\b"""
+    r"""(?i)\b(?:((?:token|secret|password|passwd|api[_-]?key)["']?\s*[:=]\s*["']?)([^\s"'<>]{6,})|([0-9a-f]{32,})\b)"""
 )
+# The look at the first character passes over most of a text at once.
 NUMBER = re.compile(
-    r"(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d))"
+    r"(?=[\d+(])(?:(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d))"
     r"|(?P<phone>(?:\+\d{1,3}[ .-]?\(?|\()\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)"
     r"|(?<![\w.-])\d{3}(?P<gap>[.-])\d{3}(?P=gap)\d{4}(?![\w-]))"
     r"|(?P<card>(?<!\d)\d(?:[ -]?\d){12,18}(?!\d))"
-    r"|(?P<id>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))"
+    r"|(?P<id>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])))"
 )
 PERSON = re.compile(NAME)
 
