@@ -13,6 +13,12 @@ few, an item's walk starts at one of its rarer words, another one in each
 repetition; the start tells where the item-sized window lies.  Candidates are
 then verified by their exact edit distance.
 
+A short item has too few starts for independent repetitions.  It is cut into one
+piece more than the edits it may have, so that at least one piece is unchanged,
+and a window is a candidate when it has two neighbouring words of a piece.
+
+In scripts that put no spaces between words, each character is a word.
+
 Items are sent to the tasks in blocks of at most ``BLOCK_ITEMS``; a larger
 benchmark takes one pass over the documents for each block.
 """
@@ -20,6 +26,7 @@ benchmark takes one pass over the documents for each block.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
@@ -42,10 +49,18 @@ FILTER_BITS = 22
 PUNCTUATION = bytes.maketrans(
     bytes(c for c in range(128) if not chr(c).isalnum()), b" " * sum(not chr(c).isalnum() for c in range(128))
 )
+# Characters of Chinese, Japanese, Thai, Lao, Tibetan, Burmese, Khmer and their neighbours.
+UNSPACED = re.compile(
+    "([\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u1950-\u19df\u1a20-\u1aaf\u1b00-\u1b7f\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff"
+    "\u3400-\u4dbf\u4e00-\u9fff\ua980-\ua9ff\uaa60-\uaadf\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff])"
+)
+WIDE_PUNCTUATION = re.compile("[\u3000-\u3004\u3008-\u303f\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]+")
 
 
 def symbols(text: str) -> np.ndarray:
     """A text's words, without case and ASCII punctuation, as 32-bit numbers."""
+    if not text.isascii() and UNSPACED.search(text):
+        text = UNSPACED.sub(r" \1 ", WIDE_PUNCTUATION.sub(" ", text))
     words = text.lower().encode("utf-8", "replace").translate(PUNCTUATION).split()
     return np.fromiter(map(crc32, words), np.uint32, len(words))
 
@@ -61,13 +76,28 @@ def _mix(values: np.ndarray, salt: int) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(29))
 
 
+def _pair(sequence: np.ndarray, starts: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return _mix(sequence[starts], 1) ^ (_mix(sequence[at], 3) >> np.uint64(7))
+
+
+def neighbours(sequence: np.ndarray, starts: np.ndarray, step: int) -> np.ndarray:
+    """For each start, one number made of its word and the one ``step`` further on."""
+    return _pair(sequence, starts, np.minimum(starts + step, len(sequence) - 1))
+
+
+def unchanged_pieces(size: int, edits: int) -> list[range]:
+    """Pieces of an item, at least one of which has none of the ``edits``."""
+    bounds = [size * i // (edits + 1) for i in range(edits + 2)]
+    return [range(low, high) for low, high in zip(bounds, bounds[1:], strict=False) if low < high]
+
+
 def walk_samples(sequence: np.ndarray, starts: np.ndarray, repetition: int) -> np.ndarray:
     """For each start, one number made of the two sampled places of its walk."""
     at = starts.copy()
     for step in range(1 + repetition % LAST_STEP):
         bit = _mix(sequence[at], 64 * repetition + step) >> np.uint64(40) & np.uint64(1)
         at = np.minimum(at + bit.astype(np.int64), len(sequence) - 1)
-    return _mix(sequence[starts], 1) ^ (_mix(sequence[at], 3) >> np.uint64(7))
+    return _pair(sequence, starts, at)
 
 
 def substring_distance(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -94,21 +124,29 @@ def substring_distance(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 
 
 class Index:
-    """The sampled walks of a block of items."""
+    """The sampled walks of a block of items, and the word pairs of its short ones."""
 
     def __init__(self, items: list[tuple[int, np.ndarray]], max_edits: float, recall: float):
         self.items, self.max_edits = items, max_edits
         self.rounds = repetitions(max_edits, recall)
         common = Counter(word for _, words in items for word in set(words.tolist()))
-        keys: list[list[tuple[int, int, int]]] = [[] for _ in range(self.rounds)]
+        # One table for each repetition, then those of single words and of word pairs.
+        keys: list[list[tuple[int, int, int]]] = [[] for _ in range(self.rounds + 2)]
         self.anchors = np.zeros(1 << FILTER_BITS, bool)
         for number, (_, words) in enumerate(items):
+            rarity = [(common[word], crc32(word.to_bytes(4, "little"))) for word in words.tolist()]
             last = len(words) - LAST_STEP  # the walk must not leave the item
-            order = sorted(range(max(last, 1)), key=lambda i, w=words: (common[int(w[i])], crc32(w[i])))
-            for repetition in range(self.rounds):
-                start = order[repetition % len(order)]
-                key = int(walk_samples(words, np.array([start]), repetition)[0])
-                keys[repetition].append((key, number, start))
+            if last < self.rounds:
+                pieces = unchanged_pieces(len(words), int(max_edits * len(words)))
+                places = [
+                    (self.rounds + (len(piece) > 1), min(piece[:-1] or piece, key=rarity.__getitem__)) for piece in pieces
+                ]
+            else:
+                order = sorted(range(last), key=rarity.__getitem__)
+                places = [(repetition, order[repetition % last]) for repetition in range(self.rounds)]
+            for table, start in places:
+                key = int(self._samples(words, np.array([start]), table)[0])
+                keys[table].append((key, number, start))
                 self.anchors[int(words[start]) & (1 << FILTER_BITS) - 1] = True
         self.keys = []
         for found in keys:
@@ -117,6 +155,11 @@ class Index:
                 (np.array([k for k, _, _ in found], np.uint64), np.array([x[1:] for x in found], np.int64).reshape(-1, 2))
             )
 
+    def _samples(self, words: np.ndarray, starts: np.ndarray, table: int) -> np.ndarray:
+        if table < self.rounds:
+            return walk_samples(words, starts, table)
+        return neighbours(words, starts, table - self.rounds)
+
     def leaks(self, texts: list[np.ndarray]) -> list[tuple[int, int, int, int, int]]:
         """``(text, item_id, distance, first word, end)`` of the items found.
 
@@ -129,8 +172,10 @@ class Index:
         if not len(starts):
             return []
         windows: set[tuple[int, int, int]] = set()
-        for repetition, (keys, owners) in enumerate(self.keys):
-            sampled = walk_samples(words, starts, repetition)
+        for table, (keys, owners) in enumerate(self.keys):
+            if not len(keys):
+                continue
+            sampled = self._samples(words, starts, table)
             low, high = np.searchsorted(keys, sampled), np.searchsorted(keys, sampled, side="right")
             hits = np.flatnonzero(high > low)
             text = np.searchsorted(bounds, starts[hits], side="right") - 1
@@ -155,7 +200,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2,
 
     An item is contained if it can be made from consecutive words of the text by
     changing, adding or removing at most ``max_edits`` of its words; case and
-    ASCII punctuation don't count.  Null and empty texts contain nothing, and
+    ASCII punctuation don't count.  In scripts without spaces, such as Chinese or
+    Thai, each character counts as a word, and wide punctuation doesn't count.  Null and empty texts contain nothing, and
     items of fewer than five words are in no document.  Repeated documents and
     items give repeated rows.
     """

@@ -129,6 +129,24 @@ def test_edited_benchmark_items_are_found(spark):
     assert decontamination.contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_whichever_word_was_changed(spark):
+    items = {100 * size + at: (_words(1000 + 100 * size + at, size), at) for size in range(5, 12) for at in range(size)}
+    benchmark = spark.createDataFrame([(n, " ".join(words)) for n, (words, _) in items.items()], "item_id BIGINT, text STRING")
+    edited = {n: [*words[:at], "changed", *words[at + 1 :]] for n, (words, at) in items.items()}
+    docs = _docs(spark, [(n, " ".join([*_words(n, 20), *words, *_words(n + 1, 20)])) for n, words in edited.items()])
+    rows = decontamination.contaminated(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.distance) for r in rows) == [(n, n, 1) for n in items]
+
+
+def test_items_in_scripts_without_spaces_are_found(spark):
+    # Made-up questions; two documents have one character changed.
+    items = [(1, "哪一座山是这个国家最高的山?"), (2, "この国で一番長い川は何ですか。"), (3, "แม่น้ำสายใดยาวที่สุดในประเทศนี้")]
+    texts = [(1, "今天我们问:哪一座山是那个国家最高的山?请回答。"), (2, "問題です。この国で一番長い川は何ですか、と聞いた。")]
+    texts += [(3, "คำถาม แม่น้ำสายใดยาวที่สุดในประเทศนั้"), (4, "今天天气很好,我们去山上走一走。")]
+    rows = decontamination.contaminated(_docs(spark, texts), spark.createDataFrame(items, "item_id BIGINT, text STRING")).collect()
+    assert sorted((r.doc_id, r.item_id, r.distance) for r in rows) == [(1, 1, 1), (2, 2, 0), (3, 3, 1)]
+
+
 @pytest.mark.parametrize("radius", [1, 2, 3])
 def test_every_close_pair_shares_a_block(radius):
     masks = simhash._cut(0, radius + 1)
