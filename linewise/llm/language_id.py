@@ -85,7 +85,7 @@ class Models:
         fitted = {name: [letters(t) for t in samples[name]] for name in self.languages}
         # Every other excerpt calibrates the rejection after a first fit without it.
         self._fit([fitted[name][::2] for name in self.languages])
-        self.mean, self.spread = np.zeros(count), np.zeros(count)
+        self.mean, self.spread, self.shuffled = np.zeros(count), np.zeros(count), np.zeros(count)
         for i, name in enumerate(self.languages):
             held = [codes for codes in fitted[name][1::2] if len(codes)] or [codes for codes in fitted[name] if len(codes)]
             sizes = np.array([len(codes) - 1 for codes in held] or [1])
@@ -93,6 +93,10 @@ class Models:
             self.mean[i] = np.average(entropy, weights=sizes)
             # Standard deviation of a single character, from texts of all lengths.
             self.spread[i] = math.sqrt(np.mean((entropy - self.mean[i]) ** 2 * sizes))
+            # Cross-entropy of the same letters in random order.  Other languages' letters don't count.
+            _, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
+            share = times / max(times.sum(), 1)
+            self.shuffled[i] = -np.sum(share * np.log(share))
         self._fit([fitted[name] for name in self.languages])
 
     def _fit(self, texts: list[list[np.ndarray]]) -> None:
@@ -176,8 +180,8 @@ class Models:
         size = len(codes) - 1
         best = int(np.argmax(total))
         entropy = -total[best] / size
-        # Half of the way from the language's own texts to letters at random.
-        strange = (-self.unseen[best] - self.mean[best]) / 2
+        # Half of the way from the language's own texts to its letters in random order.
+        strange = (self.shuffled[best] - self.mean[best]) / 2
         limit = self.mean[best] + max(REJECT_AT * self.spread[best] / math.sqrt(size), strange)
         # Neighbouring characters share their n-grams: ORDER of them count as one observation.
         return {

@@ -45,6 +45,16 @@ def test_languages_are_told_apart_and_odd_texts_rejected(spark):
     assert {r.language.lang_pred for r in language_id.identify(docs, F.lit(False)).collect()} == {"und"}
 
 
+def test_unlearned_languages_are_rejected_beside_a_large_alphabet():
+    rng = np.random.default_rng(4)
+    # Made-up texts: one language with thousands of characters, and one that shares all letters with "aa".
+    large = ["".join(map(chr, 0x4E00 + rng.integers(0, 3000, 600))) for _ in range(40)]
+    models = language_id.Models({"aa": [_text(i) for i in range(40)], "large": large})
+    unlearned = [" ".join("".join(rng.choice(["bana", "ab", "an", "la", "al"], 2)) for _ in range(120)) for _ in range(20)]
+    assert all(models.predict(text)["rejected"] for text in unlearned)
+    assert not any(models.predict(_text(i))["rejected"] for i in range(100, 140))
+
+
 def test_compression_and_rules_separate_bad_texts(spark):
     good = [_text(i) for i in range(120)]
     bad = [" ".join(word + "***" for word in text.split()) for text in map(_text, range(500, 620))]
