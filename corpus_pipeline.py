@@ -7,9 +7,10 @@ columns of ``documents``; the last returns token pieces with their sequences.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linewise.llm import decontamination, language_id, line_dedup, packing, simhash
-from linewise.llm.corpus import read
+from linewise.llm.corpus import read, unused
 from linewise.operators.materialize import materialize
 
 
@@ -20,7 +21,10 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cuts runs of lines that already occurred; ``n_chars`` follows the text."""
-    return line_dedup.remove_repeated_lines(docs).select(*docs.columns)
+    removed = unused(docs, "lines_removed")
+    found = line_dedup.remove_repeated_lines(docs, removed=removed)
+    size = F.when(F.col(removed) > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
+    return found.withColumn("n_chars", size).select(*docs.columns)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from linewise.llm import decontamination, line_dedup, simhash
 
 SCHEMA = "doc_id BIGINT, text STRING, lang STRING, fingerprint STRING"
@@ -93,6 +94,15 @@ def test_later_runs_of_lines_go_and_first_ones_stay(spark):
     assert line_dedup.remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_character_counts_follow_texts_that_lost_lines(spark):
+    passage = "\n".join(" ".join(_words(seed, 30)) for seed in (31, 32))
+    texts = [(1, passage), (2, f"Own start\n{passage}\nOwn end"), (3, passage), (4, "short"), (5, None)]
+    docs = _docs(spark, texts).selectExpr("*", "length(text) AS n_chars")
+    result = corpus_pipeline.unrepeated_lines(spark, docs, "")
+    assert result.schema["n_chars"].dataType == docs.schema["n_chars"].dataType and result.columns == docs.columns
+    assert {r.doc_id: r.n_chars for r in result.collect()} == {1: len(passage), 2: len("Own start\nOwn end"), 3: 0, 4: 5, 5: None}
+
+
 def _edit_distance(item, text):
     """Smallest distance of ``item`` to any part of ``text``."""
     row = [0] * (len(text) + 1)
