@@ -1,14 +1,16 @@
 """Replacing personal data by surrogates that look like the original.
 
 E-mail addresses, phone and card numbers, IP addresses, access tokens and names
-after a title are replaced.  A surrogate depends on a secret key and the value
-alone, so the same person or number gets the same surrogate in every document.
+after a title are replaced, and so are all other mentions of these names in the
+same document.  A surrogate depends on a secret key and the value alone, so the
+same person or number gets the same surrogate in every document.
 
 Structured values are moved by a keyed one-to-one mapping within their own
 format: digits stay digits, letters keep their script and case, a card number
 keeps its check digit right or wrong.  Different values therefore never share
-a surrogate, and no value is its own.  Names are built from syllables, with an
-ending that matches the title's gender; before the texts are rewritten, all
+a surrogate, and no value is its own.  Names are built from syllables.  A first
+name that has titles of one gender somewhere in the corpus gets an ending of that
+gender everywhere, also after a title like Dr; all others get a neutral one.  Before the texts are rewritten, all
 distinct names of the corpus are checked, and syllables are added until no two
 names share a surrogate.
 """
@@ -16,7 +18,8 @@ names share a surrogate.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 from pyspark.sql import DataFrame
@@ -24,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from linewise.llm.corpus import add_from_text, unused
+from linewise.operators.materialize import materialize
 
 FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа")
 MALE = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин")
@@ -31,7 +35,9 @@ NEUTRAL = ("Dr", "Prof")
 TITLES = "|".join(FEMALE + MALE + NEUTRAL)
 CAPITAL = "[A-ZÀ-ÖØ-ÞА-ЯЁ]"
 LETTER = "[A-Za-zÀ-ÖØ-öø-ÿА-Яа-яЁё'-]"
-NAME = rf"\b({TITLES})\b(\.? )({CAPITAL}{LETTER}+)( {CAPITAL}{LETTER}+)?"
+# A possessive 's is not part of the name.
+WORD = rf"{CAPITAL}(?:(?!'[sS](?!{LETTER})){LETTER})+"
+NAME = rf"\b({TITLES})\b(\.? )({WORD})( {WORD})?"
 
 # The part before the @ has at most 64 characters; the limit keeps long runs of letters cheap.
 EMAIL = re.compile(r"[\w.%+-]{1,64}@(?:[\w-]+\.)+[^\W\d_]{2,}")
@@ -47,6 +53,7 @@ NUMBER = re.compile(
     r"|(?P<id>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])))"
 )
 PERSON = re.compile(NAME)
+MENTION = re.compile(rf"(?<![\w'-]){WORD}")
 
 # Letters that may stand for each other, by script; upper case follows the lower.
 ALPHABETS = (
@@ -62,16 +69,19 @@ SYLLABLES = {
     "latin": ("ba de fi go lu ma ne pi ro su ta ve wi zo ka le", ("na", "no", "ner")),
     "cyrillic": ("ба де фи го лу ма не пи ро су та ве зи жо ка ле", ("на", "но", "нер")),
 }
+# Place of the neutral ending.
+NO_GENDER = 2
 ROUNDS = 6
 # Characters moved together; a keyed number has bits enough for half of them.
 BLOCK = 64
 
 
 class Surrogates:
-    """The keyed mappings.  ``syllables`` is the length of a name's surrogate."""
+    """The keyed mappings.  ``syllables`` is the length of a name's surrogate;
+    ``genders`` has the first names with a gender, in lower case."""
 
-    def __init__(self, key: bytes, syllables: int = 3):
-        self.key, self.syllables = key, syllables
+    def __init__(self, key: bytes, syllables: int = 3, genders: dict[str, int] | None = None):
+        self.key, self.syllables, self.genders = key, syllables, genders or {}
 
     def _number(self, *parts: object) -> int:
         return int.from_bytes(blake2b(repr(parts).encode(), key=self.key, digest_size=32).digest())
@@ -163,39 +173,40 @@ class Surrogates:
         new = iter(body + str((_check_digit(body) + off) % 10))
         return re.sub(r"\d", lambda _: next(new), text)
 
-    def name(self, word: str, gender: int) -> str:
-        """A name in the word's script.  ``gender``: ending for a first name; 2 for surnames."""
+    def name(self, word: str) -> str:
+        """A name in the word's script, with the ending of its gender."""
         parts, endings = SYLLABLES["cyrillic" if "А" <= word[0].upper() <= "я" or word[0] in "Ёё" else "latin"]
-        choice, number = parts.split(), self._number("name", word.lower(), gender)
+        choice, number = parts.split(), self._number("name", word.lower())
         syllables = []
         for _ in range(self.syllables):
             number, i = divmod(number, len(choice))
             syllables.append(choice[i])
-        made = "".join(syllables) + endings[gender]
+        made = "".join(syllables) + endings[self.genders.get(word.lower(), NO_GENDER)]
         return made.upper() if word.isupper() else made.capitalize()
 
     def person(self, found: re.Match) -> str:
         title, gap, first, last = found.groups()
-        if last is None:
-            return f"{title}{gap}{self.name(first, 2)}"
-        return f"{title}{gap}{self.name(first, _gender(title))} {self.name(last[1:], 2)}"
+        return f"{title}{gap}{self.name(first)}" + (f" {self.name(last[1:])}" if last else "")
+
+    def _steps(self, text: str) -> Iterator[tuple[re.Pattern, Callable]]:
+        """What to replace, in order.  The last step looks for the names that the one before it found."""
+        if "@" in text:
+            yield EMAIL, self.email
+        yield TOKEN, self.token
+        yield NUMBER, self.number
+        people: list[re.Match] = []
+        yield PERSON, lambda found: people.append(found) or self.person(found)
+        if names := _names(text, people):
+            yield MENTION, lambda found: self.name(found[0]) if found[0].lower() in names else None
 
     def rewrite(self, text: str | None) -> dict:
         """The text with surrogates, and how many values were replaced."""
         if not text:
             return {"text": text, "replaced": 0}
         total = 0
-        steps: tuple[tuple[bool, re.Pattern, Callable], ...] = (
-            ("@" in text, EMAIL, self.email),
-            (True, TOKEN, self.token),
-            (True, NUMBER, self.number),
-            (True, PERSON, self.person),
-        )
         # Text and surrogates in turn, so that later patterns don't see surrogates.
         pieces = [text]
-        for wanted, pattern, replace in steps:
-            if not wanted:
-                continue
+        for pattern, replace in self._steps(text):
             out: list[str] = []
             for i, piece in enumerate(pieces):
                 if i % 2:
@@ -203,7 +214,10 @@ class Surrogates:
                     continue
                 end = 0
                 for found in pattern.finditer(piece):
-                    out += [piece[end : found.start()], replace(found)]
+                    new = replace(found)
+                    if new is None:
+                        continue
+                    out += [piece[end : found.start()], new]
                     end = found.end()
                     total += 1
                 out.append(piece[end:])
@@ -217,25 +231,45 @@ def _check_digit(digits: str) -> int:
     return -total % 10
 
 
-def _gender(title: str) -> int:
-    return 0 if title in FEMALE else 1
+def _names(text: str, people: list[re.Match]) -> set[str]:
+    """Names of the ``people`` found after a title, in lower case, to look for in the rest of the text.
+
+    A word that the text has at least as often without a capital is an ordinary one that
+    followed an abbreviation, such as "The" in "Elm Dr. The house".
+    """
+    names = {word.strip().lower() for found in people for word in found.groups()[2:] if word}
+    if not names:
+        return names
+    small, capital = Counter(), Counter()
+    for word in re.findall(r"\w[\w'-]*", text):
+        (small if word[0].islower() else capital)[word.lower().removesuffix("'s")] += 1
+    return {name for name in names if small[name] < capital[name]}
 
 
 def unique_names(docs: DataFrame, key: bytes) -> Surrogates:
-    """Mappings under which no two names of the corpus share a surrogate."""
-    people = docs.select(F.explode(F.regexp_extract_all("text", F.lit(NAME), F.lit(0))).alias("person")).distinct()
+    """Mappings that know the names' genders, and under which no two names of the
+    corpus share a surrogate."""
+    found = F.explode(F.regexp_extract_all("text", F.lit(NAME), F.lit(0)))
+    people = materialize(docs.select(found.alias("person")).distinct(), "people")
+
+    @F.udf("array<struct<name:string,gender:int>>", useArrow=False)
+    def parts(person: str) -> list[tuple[str, int | None]]:
+        title, _, first, last = PERSON.match(person).groups()
+        if last is None:
+            return [(first.lower(), None)]
+        gender = 0 if title in FEMALE else 1 if title in MALE else None
+        return [(first.lower(), gender), (last[1:].lower(), None)]
+
+    names = people.select(F.explode(parts("person")).alias("p")).groupBy("p.name")
+    names = materialize(names.agg(F.min("p.gender").alias("gender"), F.max("p.gender").alias("other")), "names")
+    # A name with titles of both genders stays neutral.
+    genders = dict(names.where("gender = other").select("name", "gender").toLocalIterator())
     syllables = 3
     while True:
-        made = Surrogates(key, syllables)
-
-        @F.udf("array<struct<name:string,surrogate:string>>", useArrow=False)
-        def parts(person: str, made: Surrogates = made) -> list[tuple[str, str]]:
-            title, _, first, last = PERSON.match(person).groups()
-            own = [(first, 2)] if last is None else [(first, _gender(title)), (last[1:], 2)]
-            return [(f"{word.lower()} {gender}", made.name(word, gender).lower()) for word, gender in own]
-
-        shared = people.select(F.explode(parts("person")).alias("p")).groupBy("p.surrogate")
-        if shared.agg(F.min("p.name").alias("a"), F.max("p.name").alias("b")).where("a <> b").isEmpty():
+        made = Surrogates(key, syllables, genders)
+        surrogate = F.udf(lambda name, made=made: made.name(name).lower(), "string", useArrow=False)
+        shared = names.select("name", surrogate("name").alias("surrogate")).groupBy("surrogate")
+        if shared.agg(F.min("name").alias("a"), F.max("name").alias("b")).where("a <> b").isEmpty():
             return made
         syllables += 1
 

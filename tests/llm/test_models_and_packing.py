@@ -126,6 +126,26 @@ def test_surrogates_keep_format_and_stay_distinct(spark):
         assert sorted(moved) == list(range(size)) and all(a != b for a, b in enumerate(moved))
 
 
+def test_a_person_keeps_one_surrogate_with_and_without_title(spark):
+    # Made-up people.
+    texts = [
+        "Dr Anna Braun came. Frau Anna Braun's bag was lost. Anna Braun left, then Braun called Anna. BRAUN!",
+        "Prof Anna Weber of 12 Elm Dr. The house is old, the door and the roof too. The end.",
+        "Mr John Smith met us. John Smith and Smith agree.",
+        "Anna and Smith have no title here.",
+    ]
+    rows = surrogates.replace_personal_data(_docs(spark, [(text, None) for text in texts]), b"key").collect()
+    new = {r.doc_id: r.text for r in rows}
+    words = new[0].replace("'s", "").replace(".", "").replace(",", "").replace("!", "").split()
+    anna, braun = words[1], words[2]
+    assert anna.endswith("na") and [anna, braun, anna, braun, anna] == [words[i] for i in (5, 6, 10, 11, 16)]
+    assert (words[14], words[17]) == (braun, braun.upper()) and f"{braun}'s bag" in new[0]
+    assert new[1].startswith(f"Prof {anna} ") and new[1].endswith("The end.")
+    john, smith = new[2].split()[1:3]
+    assert new[2] == f"Mr {john} {smith} met us. {john} {smith} and {smith} agree." and john.endswith("no")
+    assert new[3] == texts[3]
+
+
 def test_long_tokens_are_moved_throughout_and_stay_distinct():
     # Made-up tokens and numbers.
     made = surrogates.Surrogates(b"key")
