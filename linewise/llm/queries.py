@@ -19,7 +19,10 @@ from linewise.llm import (
     packing,
     quality_rules,
     simhash,
+    source_divergence,
     surrogates,
+    token_alignment,
+    token_counts,
 )
 from linewise.llm.corpus import id_remainder, read
 
@@ -102,3 +105,24 @@ def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "quality.*").select(
         "doc_id", *counts, failed.alias("base_failed"), (~failed & F.col("rule").isNull()).alias("kept"), "rule"
     )
+
+
+def source_vocabularies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source's vocabulary departs from the other sources of its language."""
+    return source_divergence.divergence(read(spark, tables_dir, "documents"), min_documents=30, top_terms=50)
+
+
+def token_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document."""
+    return token_alignment.alignment(read(spark, tables_dir, "documents"), token_alignment.tokenizer_files())
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds 1,024 tokens."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return token_counts.count_tokens(docs, token_counts.byte_tokenizer()).select(
+        "doc_id",
+        F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > 1024).alias("over_limit"),
+    )
