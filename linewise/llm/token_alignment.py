@@ -19,28 +19,26 @@ pair that a third of all documents have is one entry for each block.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
-from array import array
 from collections.abc import Iterator
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
+from tokenizers import Tokenizer
 
-from linewise.llm.byte_tokens import ByteTokens, stretches
+from linewise.llm.byte_tokens import PRE_TOKENS, stretches
 from linewise.llm.corpus import text_slices, utf8
 from linewise.operators.materialize import materialize
 
 BLOCK_CHARACTERS = 8_000_000
-CACHED_UNITS = 400_000
-# White space and what follows it, up to a space or line end after something else:
-# there both tokenizers cut.
-UNITS = regex.compile(r"\s*\S+(?:[^\S \n]\s*(?:\S+|\Z))*|\s+")
 SPACE = "▁"
 FIGURES = ("n_a", "n_b", "n_groups", "n_links")
 
@@ -67,101 +65,79 @@ class Vocabularies:
     """Both tokenizers, the bytes of their tokens, and which tokens are the same."""
 
     def __init__(self, files: tuple[str, bytes]):
-        self.first = ByteTokens(files[0])
-        self.second = SentencePieceProcessor(model_proto=files[1])
         value = letter_bytes()
-        names = map(self.first.tokenizer.id_to_token, range(self.first.tokenizer.get_vocab_size()))
-        first = [bytes(value.get(letter, 0) for letter in name) for name in names]
+        model = json.loads(files[0])["model"]
+        self.library = Tokenizer.from_str(files[0])
+        self.library.encode_special_tokens = True
+        merged = [model["vocab"]["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in model["merges"]]
+        if self.library.normalizer or merged != sorted(merged):
+            raise ValueError("the first tokenizer changes texts, or doesn't number its tokens in the order of their merges")
+        special = self.library.get_added_tokens_decoder()
+        ranks = {bytes(value[c] for c in name): i for name, i in model["vocab"].items() if i not in special}
+        self.first = Encoding("first", pat_str=PRE_TOKENS.pattern, mergeable_ranks=ranks, special_tokens={})
+        self.size = self.library.get_vocab_size()
+        self.first_length = np.zeros(self.size, np.int64)
+        self.first_length[list(ranks.values())] = [*map(len, ranks)]
+
+        self.second = SentencePieceProcessor(model_proto=files[1])
         pieces = range(self.second.get_piece_size())
         is_byte = [self.second.is_byte(i) for i in pieces]
         names = [self.second.id_to_piece(i) for i in pieces]
-        if any(regex.search(rf"[^\s{SPACE}]{SPACE}|\n", name) for name in names):
-            raise ValueError("the piece model has pieces that go on over a space or line end")
+        if any(SPACE in name.lstrip(SPACE) for name in names):
+            raise ValueError("the second tokenizer has pieces that go on over a space")
         self.second_bytes = [
-            bytes([int(name[1:-1], 16)]) if byte else name.replace(SPACE, " ").encode()
+            bytes([int(name[3:-1], 16)]) if byte else name.replace(SPACE, " ").encode()
             for name, byte in zip(names, is_byte, strict=True)
         ]
-        self.first_length = [*map(len, first)]
+        self.second_length = np.array([*map(len, self.second_bytes)])
         # A character has a piece of its own before it is spelt in bytes.
         same = {self.second_bytes[i]: i for i in sorted(pieces, key=lambda i: not is_byte[i])}
-        self.same = [same.get(token, -1) for token in first]
-        self.space = self.second.piece_to_id(SPACE)
-
-    def ids(self, unit: str) -> tuple[list[int], list[int]]:
-        """Token ids of a unit, which starts with a space or line end."""
-        first = [token for piece in self.first.split(unit) for token in self.first.ids(piece)]
-        # The model itself puts a space before what it encodes.
-        if unit[0] == " ":
-            second = self.second.encode(unit[1:]) if len(unit) > 1 else [self.space]
+        self.same = np.full(self.size, -1)
+        self.same[list(ranks.values())] = [same.get(token, -1) for token in ranks]
+        # Ids as text: first ids before "," and "|", then second ids before "," and ";".
+        self.names = [f"{i}{end}" for size, ends in ((self.size, ",|"), (len(names), ",;")) for i in range(size) for end in ends]
+
+    def ids(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
+        """Token ids of a text that starts with a space; none if they spell another text."""
+        if any(category(character) == "Cn" for character in set(text)):
+            # The libraries disagree about characters that Unicode has not assigned for long.
+            first = self.library.encode(text, add_special_tokens=False).ids
         else:
-            second = self.second.encode(unit)[1:]
-        return first, second
-
-
-def align(first: list[int], first_length: list[int], second: list[int], second_length: list[int]) -> tuple[list, list]:
-    """Groups ``(ids, ids)`` between common cuts, and links ``(id, id)`` of overlapping tokens."""
-    groups, links = [], []
-    at = other = start = other_start = 0
-    end = other_end = 0
-    while at < len(first) and other < len(second):
-        links.append((first[at], second[other]))
-        gap = end + first_length[at] - other_end - second_length[other]
-        if gap <= 0:
-            end += first_length[at]
-            at += 1
-        if gap >= 0:
-            other_end += second_length[other]
-            other += 1
-        if gap == 0:
-            groups.append((first[start:at], second[other_start:other]))
-            start, other_start = at, other
-    return groups, links
-
-
-class Units(dict):
-    """Numbers of the units met so far, with their alignment."""
-
-    def __init__(self, vocabularies: Vocabularies):
-        super().__init__()
-        self.vocabularies = vocabularies
-        self.forget()
-
-    def forget(self) -> None:
-        self.clear()
-        # Groups as text, none where the bytes differ from the unit's.
-        self.groups: list[str | None] = []
-        self.figures = array("q")
-        self.links = array("q")
-        self.ends = array("q", [0])
-
-    def __missing__(self, unit: str) -> int:
-        own = self.vocabularies
-        first, second = own.ids(unit)
-        groups, links = None, []
-        if b"".join([own.second_bytes[i] for i in second]) == unit.encode():
-            groups, links = align(
-                first, [own.first_length[i] for i in first], second, [len(own.second_bytes[i]) for i in second]
-            )
-        self.groups.append(
-            None if groups is None else ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups)
-        )
-        self.figures.extend((len(first), len(second), len(groups or ()), len(links)))
+            first = self.first.encode_ordinary(text)
+        # The model itself puts a space before what it encodes.
+        second = self.second.encode(text[1:]) if len(text) > 1 else [self.second.piece_to_id(SPACE)]
+        if b"".join(map(self.second_bytes.__getitem__, second)) != text.encode():
+            return None
+        return np.array(first), np.array(second)
+
+    def align(self, first: np.ndarray, second: np.ndarray) -> tuple[str, int, np.ndarray]:
+        """The groups as text, how many there are, and a number for each link."""
+        end, other_end = np.cumsum(self.first_length[first]), np.cumsum(self.second_length[second])
+        # Between two successive ends of either side lie the same two tokens.
+        ends = np.sort(np.concatenate((end, other_end)), kind="stable")
+        ends = ends[np.diff(ends, append=-1) != 0]
+        at, other = np.searchsorted(end, ends), np.searchsorted(other_end, ends)
+        cut = (end[at] == ends) & (other_end[other] == ends)
+        last, other_last = np.zeros(len(first), np.int64), np.zeros(len(second), np.int64)
+        last[at[cut]] = other_last[other[cut]] = 1
+        group = np.concatenate((np.cumsum(last) - last, np.cumsum(other_last) - other_last))
+        names = np.concatenate((2 * first + last, 2 * (self.size + second) + other_last))
+        names = names[np.argsort(group, kind="stable")]
+        links, linked = first[at], second[other]
         # A link to the token with the same bytes is known by its first id alone.
-        self.links.extend(a if own.same[a] == b else (b + 1) << 32 | a for a, b in links)
-        self.ends.append(len(self.links))
-        self[unit] = number = len(self.groups) - 1
-        return number
+        links = np.where(self.same[links] == linked, links, (linked + 1) << 32 | links)
+        return "".join(map(self.names.__getitem__, names.tolist()))[:-1], int(last.sum()), links
 
 
-_open: dict[int, Units] = {}
+_open: dict[int, Vocabularies] = {}
 
 
-def _units(files: tuple[str, bytes]) -> Units:
-    """One cache for each Python worker, kept from task to task."""
+def _vocabularies(files: tuple[str, bytes]) -> Vocabularies:
+    """Made once for each Python worker, kept from task to task."""
     key = hash(files)
     if key not in _open:
         _open.clear()
-        _open[key] = Units(Vocabularies(files))
+        _open[key] = Vocabularies(files)
     return _open[key]
 
 
@@ -179,59 +155,49 @@ class Block:
 
     def __init__(self) -> None:
         self.ids: list[pa.Array] = []
-        self.figures: list[np.ndarray] = []
+        self.figures: list[tuple[int, int, int, int]] = []
         self.groups: list[str] = []
-        self.units: list[np.ndarray] = []
+        self.links: list[np.ndarray] = []
         self.times: list[np.ndarray] = []
         self.characters = 0
 
-    def add(self, text: str, units: Units) -> None:
-        numbers = array("q")
+    def add(self, text: str, vocabularies: Vocabularies) -> None:
+        self.characters += len(text)
         digest = hashlib.sha256()
-        whole = bool(text)
+        figures = np.zeros(4, np.int64)
+        links = []
         for stretch in stretches(f" {text}" if text else ""):
-            found = [*map(units.__getitem__, UNITS.findall(stretch))]
-            groups = [units.groups[number] for number in found]
-            if None in groups:
-                whole = False
+            ids = vocabularies.ids(stretch)
+            if ids is None:
+                links = []
                 break
-            digest.update((";" * bool(numbers) + ";".join(groups)).encode())
-            numbers.extend(found)
-        used, times = np.unique(np.array(numbers if whole else (), np.int64), return_counts=True)
-        figures = np.frombuffer(units.figures, np.int64).reshape(-1, 4) if len(units.groups) else np.zeros((0, 4), np.int64)
-        self.figures.append(times @ figures[used])
-        self.groups.append(digest.hexdigest() if whole else "")
-        self.units.append(used)
+            groups, n_groups, found = vocabularies.align(*ids)
+            digest.update((";" + groups if links else groups).encode())
+            figures += (len(ids[0]), len(ids[1]), n_groups, len(found))
+            links.append(found)
+        self.figures.append(tuple(figures) if links else (0, 0, 0, 0))
+        self.groups.append(digest.hexdigest() if links else "")
+        found, times = np.unique(np.concatenate([np.zeros(0, np.int64), *links]), return_counts=True)
+        self.links.append(found)
         self.times.append(times)
-        self.characters += len(text)
 
-    def row(self, number: int, units: Units, size: int, schema: pa.Schema) -> pa.RecordBatch:
+    def row(self, number: int, size: int, schema: pa.Schema) -> pa.RecordBatch:
         """The block as one row; ``size`` is that of the first vocabulary."""
-        rows = len(self.groups)
-        used = np.concatenate(self.units)
-        doc = np.repeat(np.arange(rows), [len(part) for part in self.units])
-        ends = np.frombuffer(units.ends, np.int64)
-        length = ends[used + 1] - ends[used]
-        inside = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
-        links = np.frombuffer(units.links, np.int64)[np.repeat(ends[used], length) + inside]
-        keys, key_at = np.unique(links, return_inverse=True)
-        place, at = np.unique(np.repeat(doc, length) * len(keys) + key_at, return_inverse=True)
-        times = np.bincount(at, np.repeat(np.concatenate(self.times), length), len(place)).astype(np.int64)
-        doc, key_at = np.divmod(place, max(len(keys), 1))
-        docs = np.bincount(key_at, minlength=len(keys))
+        keys, at = np.unique(np.concatenate(self.links), return_inverse=True)
+        docs = np.bincount(at, minlength=len(keys))
         alike = int(np.searchsorted(keys, size))
         vector = np.zeros(size, np.int64)
         vector[keys[:alike]] = docs[:alike]
-        figures = np.array(self.figures, np.int64).reshape(-1, 4)
+        figures = np.array(self.figures, np.int64)
         values = {
             "block": number,
             "doc_id": pa.concat_arrays(self.ids),
             **{name: figures[:, i] for i, name in enumerate(FIGURES)},
             "groups_sha256": self.groups,
-            "doc_links": planes(np.bincount(doc, minlength=rows)),
+            "doc_links": planes(np.array([*map(len, self.links)])),
             # Places rise within a document, so their steps are small.
-            "steps": planes(np.diff(key_at, prepend=0)),
-            "times": planes(times),
+            "steps": planes(np.diff(at, prepend=0)),
+            "times": planes(np.concatenate(self.times)),
             "alike": keys[:alike],
             "alike_docs": planes(vector),
             "pairs": keys[alike:],
@@ -251,20 +217,18 @@ def _blocks(docs: DataFrame, files: tuple[str, bytes], size: int) -> DataFrame:
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units = _units(files)
+        vocabularies = _vocabularies(files)
         number = TaskContext.get().partitionId() << 32
         block = Block()
         for batch in text_slices(batches):
             block.ids.append(batch.column(0))
             for text in utf8(batch.column(1)):
-                block.add(text.decode(), units)
-            if block.characters >= BLOCK_CHARACTERS or len(units) > CACHED_UNITS:
-                yield block.row(number, units, size, schema)
+                block.add(text.decode(), vocabularies)
+            if block.characters >= BLOCK_CHARACTERS:
+                yield block.row(number, size, schema)
                 number, block = number + 1, Block()
-                if len(units) > CACHED_UNITS:
-                    units.forget()
         if block.groups:
-            yield block.row(number, units, size, schema)
+            yield block.row(number, size, schema)
 
     columns = [f"doc_id ARRAY<{kind.simpleString()}>", *(f"{name} ARRAY<BIGINT>" for name in FIGURES), "groups_sha256 ARRAY<STRING>"]
     columns += [f"{name} BINARY" for name in ("doc_links", "steps", "times", "alike_docs")]
@@ -297,7 +261,7 @@ def alignment(docs: DataFrame, files: tuple[str, bytes]) -> DataFrame:
     byte, have no tokens: all figures are 0 and the hash is empty.  Repeated rows
     count each.
     """
-    size = ByteTokens(files[0]).tokenizer.get_vocab_size()
+    size = Tokenizer.from_str(files[0]).get_vocab_size()
     blocks = materialize(_blocks(docs, files, size), "aligned")
     # At most one row for each id of the first vocabulary comes back here, twice.
     alike = np.zeros(size, np.int64)
