@@ -23,6 +23,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,6 +98,23 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from index.run()
 
 
+def _without_rare(batch: pa.RecordBatch, min_documents: int) -> pa.RecordBatch:
+    """Drops the terms that too few documents have.
+
+    The first and the last term stay, as they may go on in other batches.
+    """
+    lang, term = batch.column(0), batch.column(1)
+    last = max(batch.num_rows - 1, 0)
+    new = pc.or_(pc.not_equal(term[1:], term[:last]), pc.not_equal(lang[1:], lang[:last]))
+    starts = np.flatnonzero(np.append(True, new.to_numpy(zero_copy_only=False))[: batch.num_rows])
+    if len(starts) < 3:
+        return batch
+    kept = np.add.reduceat(batch.column(4).to_numpy(), starts) >= min_documents
+    kept |= pc.binary_length(term.take(pa.array(starts))).to_numpy() == 0
+    kept[[0, -1]] = True
+    return batch.filter(pa.array(np.repeat(kept, np.diff(starts, append=batch.num_rows))))
+
+
 def frequencies(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``(lang, term, total, sources)``: the occurrences of each term that at least
     ``min_documents`` documents of the language have, in all and by source.
@@ -106,7 +124,8 @@ def frequencies(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFram
     texts = docs.select(*(F.coalesce(name, F.lit("")).alias(name) for name in ("lang", "source", "text")))
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(zip(*(c.to_pylist() for c in batch.columns), strict=True) for batch in batches)
+        frequent = (_without_rare(batch, min_documents) for batch in batches)
+        rows = chain.from_iterable(zip(*(c.to_pylist() for c in batch.columns), strict=True) for batch in frequent)
         kept = []
         for (lang, term), postings in groupby(rows, itemgetter(0, 1)):
             counts: dict[str, int] = defaultdict(int)

@@ -123,7 +123,8 @@ def _plain_divergence(rows, min_documents):
     return sorted(out)
 
 
-def test_source_divergence_equals_a_plain_one(spark):
+@pytest.mark.parametrize("batch_rows", ["10000", "7"])
+def test_source_divergence_equals_a_plain_one(spark, batch_rows):
     rng = np.random.default_rng(8)
     words = ["Ab", "ab", "über", "ÜBER", "c-d", "e1f", "zz", "y", "🎉", "rare"]
     rows = [
@@ -131,9 +132,12 @@ def test_source_divergence_equals_a_plain_one(spark):
     ]
     rows += [(None, "x", "s1"), ("12 !?", "x", "no terms"), ("ab", None, None), ("only here", "z", "s0"), *rows[:5]]
     docs = spark.createDataFrame([(*row, 1) for row in rows], "text STRING, lang STRING, source STRING, rank INT")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(size, batch_rows)
     found = source_divergence.divergence(docs.repartition(3), min_documents=3, top_terms=4)
     assert sorted(map(tuple, found.collect())) == _plain_divergence(rows, 3)
     assert source_divergence.divergence(docs.limit(0)).count() == 0
+    spark.conf.unset(size)
 
 
 def test_index_runs_are_sorted_and_lose_nothing():
