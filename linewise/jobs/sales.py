@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.functions import salesline
-from linewise.plans import sales
+from linewise.plans import sales, sales_history
 from linewise.sources import sinks, storage, tables, textfiles
 
 
@@ -227,3 +227,25 @@ def sales_product_mix_by_city(spark: SparkSession, tables_dir: str) -> DataFrame
 def city_price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales priced far outside their city's usual range."""
     return sales.price_outliers(_sales(spark, tables_dir, sales.LINE_KEY))
+
+
+def correct_city_names(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Write all good sales with corrected city names under ``<output>/sales``, and
+    what was corrected under ``<output>/corrections``."""
+    good = sales.parse_sales(_read_lines(spark, input_path))
+    sinks.write_table(sales_history.city_corrections(good), f"{output_path}/corrections")
+    corrections = spark.read.parquet(f"{output_path}/corrections")
+    sinks.write_table(sales_history.with_correct_cities(good, corrections), f"{output_path}/sales")
+
+
+def sales_city_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Misspelt city names with the city that was meant; the corrected sales are written too."""
+    out = storage.fresh_path(spark, "corrected-sales")
+    correct_city_names(spark, tables.table_path(tables_dir, "sales_lines"), out)
+    return spark.read.parquet(f"{out}/corrections")
+
+
+def sales_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sale beside the last earlier one of the same product in the same city."""
+    latest = sales.latest_delivery(tables.sales_lines(spark, tables_dir))
+    return sales_history.price_changes(sales.parse_sales(latest, ("file_name", "line_no")))

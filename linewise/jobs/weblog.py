@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linewise.operators.dedup import first_per_key
 from linewise.operators.materialize import materialize
-from linewise.plans import alerts, latency, logtext, visits, weblog
+from linewise.plans import alerts, latency, logtext, outages, reach, visits, weblog
 from linewise.sources import sinks, storage, tables, textfiles
 
 
@@ -375,3 +375,22 @@ def slow_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def peak_concurrency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most requests each server had in progress at once, hour by hour."""
     return latency.peak_concurrency(dedup_access_lines(tables.timed_lines(spark, tables_dir)))
+
+
+def outage_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per outage, the visits it hit and how many of them ended before it was over."""
+    return outages.outage_visits(_requests(spark, tables_dir, ("server",)))
+
+
+def store_daily_clients(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Add a summary of the clients of each day in the log at ``input_path`` to those at
+    ``output_path``.  A day may be added in parts, and the same log twice."""
+    requests = weblog.parse_requests(tables.read_path(spark, input_path, "access_lines"), ())
+    reach.daily_clients(requests).write.mode("append").parquet(output_path)
+
+
+def clients_last_28_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct clients in the 28 days up to each day, from stored daily summaries."""
+    stored = storage.fresh_path(spark, "daily-clients")
+    store_daily_clients(spark, tables.table_path(tables_dir, "access_lines"), stored)
+    return reach.clients_up_to(spark.read.parquet(stored), days=28)

@@ -18,6 +18,11 @@ def server_error_bursts(requests: DataFrame, threshold_pct: int = 50) -> DataFra
     minutes = weblog.timed_requests(requests).groupBy("server", timebuckets.utc_minute(F.col("request_time")).alias("minute")).agg(
         F.count("*").alias("requests"), F.count_if(logline.is_error(F.col("status"))).alias("errors")
     )
+    return bursts_of_minutes(minutes, threshold_pct)
+
+
+def bursts_of_minutes(minutes: DataFrame, threshold_pct: int = 50) -> DataFrame:
+    """``server_error_bursts`` from the ``requests`` and ``errors`` per server and minute."""
     failing = minutes.where(100 * F.col("errors") > threshold_pct * F.col("requests"))
     # Minute number less position is the same all through a run.
     position = F.row_number().over(Window.partitionBy("server").orderBy("minute"))

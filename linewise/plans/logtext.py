@@ -13,11 +13,13 @@ from linewise.plans import weblog
 def two_decimals(part: Column, whole: Column) -> Column:
     """``part / whole`` of whole numbers as text with two decimals, rounded half up
     from the exact ratio; 0.00 when ``whole`` is 0."""
-    part, whole = part.cast("decimal(30,0)"), whole.cast("decimal(19,0)")
-    hundredths = F.coalesce(F.call_function("div", part * 200 + whole, F.nullif(whole * 2, F.lit(0))), F.lit(0))
-    return F.concat(
-        F.call_function("div", hundredths, F.lit(100)).cast("string"), F.lit("."), F.lpad((hundredths % 100).cast("string"), 2, "0")
-    )
+    part, whole = part.cast("decimal(30,0)"), F.nullif(whole.cast("decimal(19,0)"), F.lit(0))
+    # ``div`` gives a BIGINT, which holds the units of any ratio here but not their hundredths.
+    units = F.call_function("div", part, whole).cast("decimal(20,0)")
+    hundredths = F.call_function("div", (part % whole) * 200 + whole, whole * 2)
+    units = units + F.when(hundredths == 100, 1).otherwise(0)
+    text = F.concat(units.cast("string"), F.lit("."), F.lpad((hundredths % 100).cast("string"), 2, "0"))
+    return F.coalesce(text, F.lit("0.00"))
 
 
 def report_lines(requests: DataFrame, k: int = 5) -> DataFrame:

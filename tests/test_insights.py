@@ -64,8 +64,9 @@ def test_a_request_that_ends_as_another_begins_does_not_overlap(spark):
 
 
 def test_ratios_are_rounded_from_their_exact_value(spark):
-    rows = spark.createDataFrame([(1, 8), (2469, 200), (5, 1000), (0, 0)], "a bigint, b bigint")
-    assert [row[0] for row in rows.select(logtext.two_decimals(F.col("a"), F.col("b"))).collect()] == ["0.13", "12.35", "0.01", "0.00"]
+    rows = [(1, 8), (2469, 200), (5, 1000), (0, 0), (1996, 1000), (9 * 10**18, 1), (2**63 - 1, 1)]
+    found = spark.createDataFrame(rows, "a bigint, b bigint").select(logtext.two_decimals(F.col("a"), F.col("b"))).collect()
+    assert [row[0] for row in found] == ["0.13", "12.35", "0.01", "0.00", "2.00", "9000000000000000000.00", "9223372036854775807.00"]
 
 
 def test_log_report_from_plain_files(spark, tmp_path):
