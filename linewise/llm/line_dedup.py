@@ -2,7 +2,8 @@
 
 A run is a sequence of consecutive lines with at least ``min_words`` words in
 total.  When a run occurs a second time, in the same or another document, the
-later one is deleted; the first one stays.  Lines are compared without regard
+later one is deleted; the first one stays.  In one document, only a run that begins
+after the end of the first one counts as a later one.  Lines are compared without regard
 to case and white space.  Lines without a word don't part a run; they go with
 the lines around them.
 
@@ -81,9 +82,10 @@ def repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     place = F.struct(*DOCUMENT, "mark_line")
     shared = windows.groupBy("mark").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a <> b")
     found = windows.join(shared.select("mark"), "mark", "left_semi")
-    start = F.struct(*DOCUMENT, "first")
-    origin = found.groupBy("run").agg(F.min(start).alias("origin"), F.max(start).alias("latest")).where("origin <> latest")
-    later = found.join(origin.select("run", "origin"), "run").where(start > F.col("origin"))
+    place = F.struct(*DOCUMENT, "first", "last")
+    origin = found.groupBy("run").agg(F.min(place).alias("origin"), F.max(place).alias("latest")).where("origin <> latest")
+    elsewhere = F.struct(*DOCUMENT) > F.struct(*(F.col(f"origin.{name}") for name in DOCUMENT))
+    later = found.join(origin.select("run", "origin"), "run").where(elsewhere | (F.col("first") > F.col("origin.last")))
     numbers = later.select(*DOCUMENT, "first", "last").distinct()
     return (
         numbers.select(*DOCUMENT, F.explode(F.sequence("first", "last")).alias("line"))

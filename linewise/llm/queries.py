@@ -6,6 +6,8 @@ Each function takes a session and the folder with the tables ``documents``,
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,13 +28,16 @@ from linewise.llm import (
 )
 from linewise.llm.corpus import id_remainder, read
 
-# Keys the surrogates when the session names no secret of its own.
+# The setting with the secret that surrogates depend on: equal keys give equal surrogates.
 SURROGATE_KEY = "spark.linewise.surrogateKey"
 
 
 def surrogate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with its personal data replaced: ``doc_id, text, replaced``."""
-    key = spark.conf.get(SURROGATE_KEY, "linewise")
+    """Every document with its personal data replaced: ``doc_id, text, replaced``.
+
+    Without a key in the session's settings, each run draws one that nobody keeps.
+    """
+    key = spark.conf.get(SURROGATE_KEY, None) or secrets.token_hex(32)
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     return surrogates.replace_personal_data(docs, key.encode())
 

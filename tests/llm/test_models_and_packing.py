@@ -16,6 +16,7 @@ from linewise.llm import (
     language_model,
     licenses,
     packing,
+    queries,
     quality_rules,
     surrogates,
 )
@@ -197,3 +198,16 @@ def test_solved_patterns_use_every_piece_once():
             for length in pattern:
                 used[length] += times
         assert used == counts
+
+
+def test_surrogates_cannot_be_undone_without_a_key(spark, tmp_path):
+    # Made-up address; the key of a run without a configured one is drawn anew.
+    _docs(spark, [("write to anna.braun@example.com", "en")]).write.parquet(str(tmp_path / "documents.parquet"))
+
+    def run():
+        return queries.surrogate_texts(spark, str(tmp_path)).first().text
+
+    assert run() != run()
+    spark.conf.set(queries.SURROGATE_KEY, "made-up key")
+    assert run() == run() != "write to anna.braun@example.com"
+    spark.conf.unset(queries.SURROGATE_KEY)

@@ -94,6 +94,39 @@ def test_later_runs_of_lines_go_and_first_ones_stay(spark):
     assert line_dedup.remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def _plain_repeats(texts, min_words):
+    """The lines to delete, by comparing every run of lines with every earlier one."""
+    docs = [[(i, line.lower().split()) for i, line in enumerate(text.split("\n")) if line.strip()] for text in texts]
+    first, gone = {}, [set() for _ in texts]
+    for pass_ in ("find", "delete"):
+        for d, lines in enumerate(docs):
+            for i in range(len(lines)):
+                for j in range(i, len(lines)):
+                    run = tuple(tuple(words) for _, words in lines[i : j + 1])
+                    if sum(map(len, run)) < min_words:
+                        continue
+                    if pass_ == "find":
+                        first.setdefault(run, (d, j))
+                    elif first[run] < (d, i):
+                        gone[d].update(number for number, _ in lines[i : j + 1])
+    return gone
+
+
+def test_repeated_lines_equal_a_plain_search(spark):
+    rng = np.random.default_rng(12)
+    lines = ["a", "a b", "A  B", "c d e", "f", "", "g h i j k l"]
+    texts = ["\n".join(rng.choice(lines, rng.integers(1, 25))) for _ in range(60)]
+    # Made-up documents that repeat one line, or a pair, over and over.
+    texts += ["\n".join(["x y"] * n) for n in (3, 5, 6, 9)] + ["\n".join(["p q", "r"] * 7), "one two three four five six"]
+    for min_words in (5, 12):
+        expected = _plain_repeats(texts, min_words)
+        rows = line_dedup.repeated_lines(_docs(spark, list(enumerate(texts))), min_words).collect()
+        # An empty line between two repeated runs may stay or go.
+        found = {r.doc_id: {i for i in r.lines if texts[r.doc_id].split("\n")[i]} for r in rows}
+        # Equal texts with different ids are different documents.
+        assert {d: gone for d, gone in enumerate(expected) if gone} == found
+
+
 def test_character_counts_follow_texts_that_lost_lines(spark):
     passage = "\n".join(" ".join(_words(seed, 30)) for seed in (31, 32))
     texts = [(1, passage), (2, f"Own start\n{passage}\nOwn end"), (3, passage), (4, "short"), (5, None)]
