@@ -43,6 +43,8 @@ LETTERS = bytes(
     byte | 0x20 if 0x41 <= byte <= 0x5A else byte if 0x61 <= byte <= 0x7A or byte >= 0x80 else 0x20 for byte in range(256)
 )
 
+# Runs and shards are sorted by these columns.
+ORDER = ["lang", "term", "source"]
 RUN = pa.schema(
     [("lang", pa.string()), ("term", pa.binary()), ("source", pa.string()), ("count", pa.int64()), ("docs", pa.int64())]
 )
@@ -75,15 +77,20 @@ class Index:
         self.counts[lang, source].update(terms)
         self.entries += len(docs) - before
 
-    def run(self) -> Iterator[pa.RecordBatch]:
+    def run(self) -> list[pa.RecordBatch]:
         """The index as rows sorted by language, term and source."""
-        keys = sorted((lang, term, source) for (lang, source), docs in self.docs.items() for term in docs)
-        for start in range(0, len(keys), 50_000):
-            part = keys[start : start + 50_000]
-            columns = [*zip(*part, strict=True)]
-            columns.append([self.counts[lang, source][term] for lang, term, source in part])
-            columns.append([self.docs[lang, source][term] for lang, term, source in part])
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, RUN, strict=True)], schema=RUN)
+        size = sum(map(len, self.docs.values()))
+        group = pa.array(np.repeat(np.arange(len(self.docs)), [*map(len, self.docs.values())]))
+        counts = chain.from_iterable(map(self.counts[key].__getitem__, docs) for key, docs in self.docs.items())
+        columns = {
+            "lang": pa.array([lang for lang, _ in self.docs], pa.string()).take(group),
+            "term": pa.array([*chain.from_iterable(self.docs.values())], pa.binary()),
+            "source": pa.array([source for _, source in self.docs], pa.string()).take(group),
+            "count": np.fromiter(counts, np.int64, size),
+            "docs": np.fromiter(chain.from_iterable(docs.values() for docs in self.docs.values()), np.int64, size),
+        }
+        rows = pa.table(columns, RUN).sort_by([(name, "ascending") for name in ORDER])
+        return rows.to_batches(max_chunksize=50_000)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,21 +105,30 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from index.run()
 
 
-def _without_rare(batch: pa.RecordBatch, min_documents: int) -> pa.RecordBatch:
-    """Drops the terms that too few documents have.
+def _starts(batch: pa.RecordBatch, names: list[str]) -> np.ndarray:
+    """Where rows begin that differ from the one before in a column of ``names``."""
+    new = np.zeros(batch.num_rows, bool)
+    new[:1] = True
+    for name in names:
+        column = batch.column(name)
+        new[1:] |= pc.not_equal(column[1:], column[: max(batch.num_rows - 1, 0)]).to_numpy(zero_copy_only=False)
+    return np.flatnonzero(new)
 
-    The first and the last term stay, as they may go on in other batches.
-    """
-    lang, term = batch.column(0), batch.column(1)
-    last = max(batch.num_rows - 1, 0)
-    new = pc.or_(pc.not_equal(term[1:], term[:last]), pc.not_equal(lang[1:], lang[:last]))
-    starts = np.flatnonzero(np.append(True, new.to_numpy(zero_copy_only=False))[: batch.num_rows])
-    if len(starts) < 3:
+
+def _merge_batch(batch: pa.RecordBatch, min_documents: int) -> pa.RecordBatch:
+    """Adds up the postings of each term and source, and drops terms that too few
+    documents have.  The first and the last term stay, as they may go on in other batches."""
+    starts = _starts(batch, ORDER)
+    if not len(starts):
         return batch
-    kept = np.add.reduceat(batch.column(4).to_numpy(), starts) >= min_documents
-    kept |= pc.binary_length(term.take(pa.array(starts))).to_numpy() == 0
+    sums = [pa.array(np.add.reduceat(batch.column(name).to_numpy(), starts)) for name in ("count", "docs")]
+    batch = batch.select(ORDER).take(pa.array(starts))
+    batch = pa.RecordBatch.from_arrays([*batch.columns, *sums], RUN.names)
+    terms = _starts(batch, ORDER[:2])
+    kept = np.add.reduceat(batch.column("docs").to_numpy(), terms) >= min_documents
+    kept |= pc.binary_length(batch.column("term").take(pa.array(terms))).to_numpy() == 0
     kept[[0, -1]] = True
-    return batch.filter(pa.array(np.repeat(kept, np.diff(starts, append=batch.num_rows))))
+    return batch.filter(pa.array(np.repeat(kept, np.diff(terms, append=batch.num_rows))))
 
 
 def frequencies(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -124,7 +140,7 @@ def frequencies(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFram
     texts = docs.select(*(F.coalesce(name, F.lit("")).alias(name) for name in ("lang", "source", "text")))
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = (_without_rare(batch, min_documents) for batch in batches)
+        frequent = (_merge_batch(batch, min_documents) for batch in batches)
         rows = chain.from_iterable(zip(*(c.to_pylist() for c in batch.columns), strict=True) for batch in frequent)
         kept = []
         for (lang, term), postings in groupby(rows, itemgetter(0, 1)):
@@ -141,7 +157,7 @@ def frequencies(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFram
                 kept = []
         yield pa.RecordBatch.from_pylist(kept, FREQUENCY)
 
-    runs = texts.mapInArrow(_runs, RUN_SQL).repartition("lang", "term").sortWithinPartitions("lang", "term")
+    runs = texts.mapInArrow(_runs, RUN_SQL).repartition("lang", "term").sortWithinPartitions(*ORDER)
     return runs.mapInArrow(merged, FREQUENCY_SQL)
 
 
