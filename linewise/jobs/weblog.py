@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linewise.operators.dedup import first_per_key
 from linewise.operators.materialize import materialize
-from linewise.plans import alerts, latency, logtext, outages, reach, visits, weblog
+from linewise.plans import alerts, latency, logtext, networks, outages, patterns, reach, slowdowns, visits, weblog
 from linewise.sources import sinks, storage, tables, textfiles
 
 
@@ -394,3 +394,18 @@ def clients_last_28_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = storage.fresh_path(spark, "daily-clients")
     store_daily_clients(spark, tables.table_path(tables_dir, "access_lines"), stored)
     return reach.clients_up_to(spark.read.parquet(stored), days=28)
+
+
+def heavy_networks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Networks with at least one percent of the requests, smaller heavy ones within them aside."""
+    return networks.heavy_networks(_requests(spark, tables_dir, ()))
+
+
+def reject_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines outside the log grammar, summed up as a few patterns."""
+    return patterns.line_patterns(weblog.rejected_lines(tables.access_lines(spark, tables_dir)))
+
+
+def server_slowdowns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hours from which a server was slower than before."""
+    return slowdowns.server_slowdowns(latency_percentiles(spark, tables_dir))

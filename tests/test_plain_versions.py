@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import ipaddress
 import math
+import re
 from collections import Counter, defaultdict
 from unicodedata import normalize
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from linewise.jobs import sales, weblog
 from linewise.operators.near_names import meant_names
-from linewise.plans import reach
+from linewise.plans import networks, patterns, reach, slowdowns
 from linewise.plans import sales as sales_plans
 from linewise.plans import weblog as weblog_plans
 from linewise.sources import tables
@@ -131,3 +134,138 @@ def test_stored_days_merge_and_gaps_count_as_zero(spark):
     found = reach.clients_up_to(stored, days=2).orderBy("day").collect()
     assert [r.clients_estimate for r in found] == [2, 2, 0, 0, 1]
     assert reach.clients_up_to(stored.limit(0)).count() == 0
+
+
+def _plain_heavy(addresses):
+    counts = Counter(addresses)
+    total, own, found = sum(counts.values()), dict(counts), []
+    for family, lengths in ((4, (32, 24, 16, 8)), (6, (128, 64, 48, 32))):
+        for length in lengths:
+            whole, outside = Counter(), Counter()
+            members = defaultdict(list)
+            for address in (a for a in counts if a.version == family):
+                network = ipaddress.ip_network((address, length), strict=False)
+                whole[network] += counts[address]
+                outside[network] += own[address]
+                members[network].append(address)
+            for network, n in outside.items():
+                if 100 * n >= total:
+                    found.append((str(network), whole[network], n))
+                    own |= dict.fromkeys(members[network], 0)
+    return sorted(found)
+
+
+def _address(text):
+    try:
+        return None if "%" in text or ("." in text and ":" in text) else ipaddress.ip_address(text)
+    except ValueError:
+        return None
+
+
+def test_heavy_networks(spark, folder):
+    rows = weblog_plans.parse_requests(tables.access_lines(spark, folder), ()).select("ip").collect()
+    expected = _plain_heavy([a for r in rows if (a := _address(r.ip))])
+    assert sorted(map(tuple, weblog.heavy_networks(spark, folder).collect())) == expected
+
+
+def test_addresses_in_unusual_spellings(spark):
+    texts = [
+        "2001:DB8::1", "2001:db8:0:0:0:0:0:1", "2001:0db8::0001", "::", "::1", "1::", "1:0:0:2:0:0:0:3", "1:2:3:4:5:6:7::", "0:1:0:1:0:1:0:1",
+        "1:2:3:4:5:6:7:8", "1:2:3:4:5:6:7", "1:2:3:4:5:6:7:8:9", "1::2::3", ":::", ":1:2:3:4:5:6:7", "12345::", "g::", "1:2:3:4:5:6:7:8::",
+        "10.0.0.1", "10.0.0.01", "256.1.1.1", "10.0.0", "10.0.0.1.2", "host", "", "0.0.0.0", "fe80::a:0:0:b",
+    ]
+    found = networks.heavy_networks(spark.createDataFrame([(t,) for t in texts], "ip STRING")).collect()
+    assert sorted(map(tuple, found)) == _plain_heavy([a for t in texts if (a := _address(t))])
+    assert networks.heavy_networks(spark.createDataFrame([("host",)], "ip STRING")).count() == 0
+
+
+def _plain_patterns(rows, percent=1):
+    found = []
+
+    def divide(group, place, pattern):
+        branches = defaultdict(list)
+        for row in group:
+            tokens = re.sub("[0-9]+", "#", row.value).split(" ")
+            branches[tokens[place] if place < len(tokens) else None].append(row)
+        rest = []
+        for token, part in branches.items():
+            if token is None:
+                finish(part, pattern)
+            elif token == "*" or 100 * len(part) < percent * len(rows):
+                rest += part
+            else:
+                divide(part, place + 1, [*pattern, token])
+        if rest:
+            (finish if 100 * len(rest) < percent * len(rows) else lambda g, p: divide(g, place + 1, p))(rest, [*pattern, "*"])
+
+    def finish(group, pattern):
+        times = [r.received_at for r in group]
+        example = min((r.value for r in group), key=str.encode)
+        found.append((" ".join(pattern), len(group), len({r.server for r in group}), min(times), max(times), example))
+
+    if rows:
+        divide(rows, 0, [])
+    return sorted(found)
+
+
+def test_reject_patterns(spark, folder):
+    rows = weblog_plans.rejected_lines(tables.access_lines(spark, folder)).collect()
+    assert sorted(map(tuple, weblog.reject_patterns(spark, folder).collect())) == _plain_patterns(rows)
+
+
+def test_patterns_of_odd_lines(spark):
+    values = ["", " ", "a", "a 12", "a 7 ", "a *", "* b", "* c", "b 1 x", "b 22 y", "b 3 z z", "c"] * 2 + ["a 12"] * 9
+    rows = [("s" + str(i % 3), dt.datetime(2026, 3, 1, 0, i), value) for i, value in enumerate(values)]
+    lines = spark.createDataFrame(rows, "server STRING, received_at TIMESTAMP, value STRING")
+    for percent in (5, 10, 30):
+        found = patterns.line_patterns(lines, percent).collect()
+        assert sorted(map(tuple, found)) == _plain_patterns(lines.collect(), percent)
+    assert patterns.line_patterns(lines.limit(0)).count() == 0
+
+
+def _plain_segments(values, weights, penalty):
+    """The best segmentation by trying every last segment of every beginning."""
+
+    def cost(a, b):
+        mean = np.average(values[a:b], weights=weights[a:b])
+        return float((weights[a:b] * (values[a:b] - mean) ** 2).sum())
+
+    best = [(-penalty, [])]
+    for end in range(1, len(values) + 1):
+        best.append(min((best[a][0] + penalty + cost(a, end), [*best[a][1], a]) for a in range(end)))
+    return best[-1]
+
+
+def test_segments_are_the_best_ones():
+    rng = np.random.default_rng(2)
+    for size in (1, 2, 5, 40, 90):
+        values = np.repeat(rng.normal(9, 1, size), rng.integers(1, 12, size))[:size] + rng.normal(0, 0.2, size)
+        weights = rng.integers(1, 500, size).astype(float)
+        for penalty in (0.5, 20.0, 400.0):
+            assert slowdowns.best_segments(values, weights, penalty) == _plain_segments(values, weights, penalty)[1]
+
+
+def test_server_slowdowns(spark, folder):
+    by_server = defaultdict(list)
+    for r in weblog.latency_percentiles(spark, folder).collect():
+        by_server[r.server].append((r.hour, math.log(1 + r.p50_us), r.requests))
+    expected = []
+    for server, rows in by_server.items():
+        hours, y, w = zip(*sorted(rows))
+        noise = [(a - b) ** 2 * v * u / (v + u) for a, b, v, u in zip(y, y[1:], w, w[1:])]
+        penalty = 3 * sum(noise) / max(len(noise), 1) * math.log(len(y))
+        y, w = np.array(y), np.array(w, float)
+        starts = _plain_segments(y, w, penalty)[1] if penalty else [0]
+        means = [np.average(part, weights=v) for part, v in zip(np.split(y, starts[1:]), np.split(w, starts[1:]))]
+        for i in range(1, len(starts)):
+            if means[i] > means[i - 1]:
+                size = [*starts[1:], len(y)][i] - starts[i]
+                expected.append((server, hours[starts[i]], size, *(pytest.approx(math.exp(m) - 1) for m in means[i - 1 : i + 1])))
+    found = sorted(map(tuple, weblog.server_slowdowns(spark, folder).collect()))
+    assert found == sorted(expected, key=lambda row: row[:2]) and found
+
+
+def test_a_steady_server_has_no_slowdown(spark):
+    rows = [("s", dt.datetime(2026, 3, 1, i), 500, 10) for i in range(9)] + [("t", dt.datetime(2026, 3, 1), 7, 1)]
+    hours = spark.createDataFrame(rows, "server STRING, hour TIMESTAMP, p50_us BIGINT, requests BIGINT")
+    assert slowdowns.server_slowdowns(hours).count() == slowdowns.server_slowdowns(hours.limit(0)).count() == 0
