@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linewise.operators.dedup import first_per_key
 from linewise.operators.materialize import materialize
-from linewise.plans import alerts, latency, logtext, networks, outages, patterns, reach, slowdowns, visits, weblog
+from linewise.plans import alerts, latency, logtext, networks, outages, patterns, reach, search, slowdowns, visits, weblog
 from linewise.sources import sinks, storage, tables, textfiles
 
 
@@ -409,3 +409,8 @@ def reject_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def server_slowdowns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hours from which a server was slower than before."""
     return slowdowns.server_slowdowns(latency_percentiles(spark, tables_dir))
+
+
+def site_search_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best documents for each phrase that visitors searched for."""
+    return search.search_results(_requests(spark, tables_dir, ()), tables.text_lines(spark, tables_dir))

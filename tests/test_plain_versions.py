@@ -8,14 +8,16 @@ import math
 import re
 from collections import Counter, defaultdict
 from unicodedata import normalize
+from urllib.parse import unquote_plus
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from linewise.functions import text
 from linewise.jobs import sales, weblog
 from linewise.operators.near_names import meant_names
-from linewise.plans import networks, patterns, reach, slowdowns
+from linewise.plans import networks, patterns, reach, search, slowdowns
 from linewise.plans import sales as sales_plans
 from linewise.plans import weblog as weblog_plans
 from linewise.sources import tables
@@ -269,3 +271,50 @@ def test_a_steady_server_has_no_slowdown(spark):
     rows = [("s", dt.datetime(2026, 3, 1, i), 500, 10) for i in range(9)] + [("t", dt.datetime(2026, 3, 1), 7, 1)]
     hours = spark.createDataFrame(rows, "server STRING, hour TIMESTAMP, p50_us BIGINT, requests BIGINT")
     assert slowdowns.server_slowdowns(hours).count() == slowdowns.server_slowdowns(hours.limit(0)).count() == 0
+
+
+def _folded(spark, values):
+    rows = spark.createDataFrame(list(enumerate(values)), "i INT, value STRING")
+    return [r.words for r in rows.select("i", text.folded_words(F.col("value")).alias("words")).orderBy("i").collect()]
+
+
+def _plain_search(spark, resources, lines):
+    values = []
+    for resource in resources:
+        if resource.startswith("/search?"):
+            given = [p[2:] for p in resource[8:].split("&") if p == "q" or p.startswith("q=")]
+            values += [unquote_plus(value) for value in given[:1]]
+    searches = Counter(" ".join(words) for words in _folded(spark, values) if words)
+    sizes = {len(phrase.split(" ")) for phrase in searches}
+    length, occurrences = Counter(), defaultdict(Counter)
+    for (name, _), words in zip(lines, _folded(spark, [value for _, value in lines])):
+        length[name] += len(words)
+        for size in sizes:
+            for i in range(len(words) - size + 1):
+                if (phrase := " ".join(words[i : i + size])) in searches:
+                    occurrences[phrase][name] += 1
+    expected, mean = [], sum(length.values()) / max(len(length), 1)
+    for phrase, docs in occurrences.items():
+        rarity = math.log(1 + (len(length) - len(docs) + 0.5) / (len(docs) + 0.5))
+        scored = [(-rarity * 2.2 * f / (f + 0.3 + 0.9 * length[name] / mean), name, f) for name, f in docs.items()]
+        scored.sort(key=lambda s: (float(f"{s[0]:.10g}"), s[1].encode()))
+        expected += [(phrase, i, name, searches[phrase], f, pytest.approx(-s)) for i, (s, name, f) in enumerate(scored[:10], 1)]
+    return sorted(expected, key=lambda row: row[:2])
+
+
+def test_site_search_results(spark, folder):
+    resources = [r.resource for r in weblog_plans.parse_requests(tables.access_lines(spark, folder), ()).select("resource").collect()]
+    lines = [tuple(r) for r in tables.text_lines(spark, folder).select("doc_name", "value").collect()]
+    found = sorted(map(tuple, weblog.site_search_results(spark, folder).collect()))
+    assert found == _plain_search(spark, resources, lines) and found
+
+
+def test_searches_of_odd_spelling(spark):
+    resources = ["/search?q=Red+%C3%89t%C3%A9", "/search?page=2&q=red&q=blue", "/search?q", "/search?q=%2B", "/search?x=q=red", "/find?q=red"]
+    lines = [("a", "red red, RED été"), ("a", ""), ("b", "blue"), ("c", "(red) e\u0301te\u0301 red")]
+    requests = spark.createDataFrame([(r,) for r in resources], "resource STRING")
+    texts = spark.createDataFrame(lines, "doc_name STRING, value STRING")
+    found = sorted(map(tuple, search.search_results(requests, texts).collect()))
+    assert found == _plain_search(spark, resources, lines) and len(found) == 4
+    assert search.search_results(requests.limit(0), texts).count() == 0
+    assert search.search_results(requests, texts.limit(0)).count() == 0
