@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linewise.operators.materialize import materialize
-from linewise.plans import marks
+from linewise.plans import leniency, marks
 from linewise.sources import sinks, storage, tables
 
 
@@ -114,3 +114,8 @@ def student_term_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = storage.fresh_path(spark, "term-results")
     run_term_results(spark, tables.table_path(tables_dir, "marks"), out)
     return spark.read.parquet(f"{out}/results")
+
+
+def course_leniency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How generously each course is marked, apart from how good its students are."""
+    return leniency.course_leniency(marks.usable(marks.latest(_entries(spark, tables_dir))))

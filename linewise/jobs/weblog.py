@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linewise.operators.dedup import first_per_key
 from linewise.operators.materialize import materialize
-from linewise.plans import alerts, latency, logtext, networks, outages, patterns, reach, search, slowdowns, visits, weblog
+from linewise.plans import alerts, credit, latency, logtext, networks, outages, patterns, reach, search, slowdowns, visits, weblog
 from linewise.sources import sinks, storage, tables, textfiles
 
 
@@ -347,6 +347,11 @@ def guessed_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts.guessed_logins(_requests(spark, tables_dir, ()))
 
 
+def referrer_checkout_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each referring page's share of the checkouts, over whole visits."""
+    return credit.referrer_checkout_credit(tables.access_lines(spark, tables_dir))
+
+
 def checkout_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions per day that see a product, then the cart, then the checkout."""
     return visits.checkout_funnel(_requests(spark, tables_dir, ()))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linewise.functions import logline, timebuckets
@@ -49,12 +49,16 @@ def broken_links(lines: DataFrame) -> DataFrame:
     )
 
 
+def is_login_attempt() -> Column:
+    """Whether a request sends the login form."""
+    return (F.col("method") == "POST") & (logline.resource_path(F.col("resource")) == "/login")
+
+
 def guessed_logins(requests: DataFrame, window_seconds: int = 600, limit: int = 10) -> DataFrame:
     """Successful logins of a client that follow at least ``limit`` refused ones
     within the ``window_seconds`` before.  Attempts are counted per client and
     second first, so a flood of them stays small."""
-    logins = requests.where((F.col("method") == "POST") & (logline.resource_path(F.col("resource")) == "/login"))
-    attempts = weblog.timed_requests(logins).groupBy("ip", F.col("request_time").alias("login_time")).agg(
+    attempts = weblog.timed_requests(requests.where(is_login_attempt())).groupBy("ip", F.col("request_time").alias("login_time")).agg(
         F.count_if(~logline.is_error(F.col("status"))).alias("logins"),
         F.count_if(F.col("status").isin(*REFUSED_STATUSES)).alias("refused"),
     )

@@ -134,6 +134,11 @@ def term_progress(entries: DataFrame) -> DataFrame:
     ).withColumn("change", F.col("mark") - F.col("previous_mark"))
 
 
+def usable(current: DataFrame) -> DataFrame:
+    """Current entries (``latest`` output) with a mark from 0 to 20."""
+    return current.where(_usable())
+
+
 def unusable(current: DataFrame) -> DataFrame:
     """Current entries (``latest`` output) without a mark from 0 to 20."""
     return current.where(~_usable())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linewise.operators.dedup import first_per_key
-from linewise.plans import weblog
+from linewise.plans import bans, weblog
 from linewise.sources import tables
 from linewise.streaming import sinks
 
@@ -251,3 +251,28 @@ def start_sessions(spark: SparkSession, source_dir: str, store: str, checkpoint:
 def read_sessions(spark: SparkSession, store: str, gap_seconds: int = weblog.SESSION_GAP_SECONDS) -> DataFrame:
     """The sessions of all lines that have arrived."""
     return weblog.sessions_of_parts(sinks.all_batches(spark, store, SESSION_PART_COLUMNS), gap_seconds)
+
+
+# --- bans of clients that guess passwords ---------------------------------------------
+
+
+def start_login_bans(spark: SparkSession, source_dir: str, store: str, announced: str, checkpoint: str) -> list[StreamingQuery]:
+    """Announces bans as they begin, and collects what all bans are made of.
+
+    Announcements go to ``announced`` with the first batch that shows the ban.  For the
+    full account, every micro-batch appends its counts per client and second to
+    ``store``, however late its lines are, and reads nothing back.
+    """
+    write = sinks.append_batches(store)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        write(bans.counts_per_second(weblog.parse_requests(batch, ())), batch_id)
+
+    lines = read_lines(spark, source_dir)
+    begun = bans.announce_bans(weblog.parse_requests(lines, ()), WATERMARK)
+    return [_start(lines, f"{checkpoint}/counts", per_batch), _start(begun, f"{checkpoint}/announced", path=announced)]
+
+
+def read_login_bans(spark: SparkSession, store: str) -> DataFrame:
+    """The bans of all lines that have arrived, with what each of them keeps out."""
+    return bans.login_bans(sinks.all_batches(spark, store, bans.COUNT_COLUMNS))
