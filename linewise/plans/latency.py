@@ -63,7 +63,8 @@ def peak_concurrency(lines: DataFrame) -> DataFrame:
     that was first reached.  ``lines`` should hold every line once.
 
     A request counts from its request time until the time taken has passed, in
-    each hour that it touches, so hours are counted independently.
+    each hour that it touches, so hours are counted independently.  Within an hour,
+    each minute starts from the sum of the minutes before it.
     """
     start = F.unix_micros("request_time")
     spans = served_requests(lines).where("taken_us > 0").select("server", start.alias("start"), (start + F.col("taken_us")).alias("end"))
@@ -77,9 +78,16 @@ def peak_concurrency(lines: DataFrame) -> DataFrame:
         F.inline(F.array(F.struct(opened.alias("at"), F.lit(1).alias("change")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("change")))),
     ).where(F.col("at") < (F.col("_hour") + 1) * MICROS_PER_HOUR)
     # An end and a beginning at one instant cancel out before the running sum.
-    changes = changes.groupBy("server", "_hour", "at").agg(F.sum("change").alias("change"))
-    upto = Window.partitionBy("server", "_hour").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    busy = changes.select("server", "_hour", F.struct(F.sum("change").over(upto).alias("peak"), (-F.col("at")).alias("before")).alias("now"))
+    minute = F.floor(F.col("at") / F.lit(MICROS_PER_HOUR // 60)).alias("_minute")
+    changes = materialize(changes.groupBy("server", "_hour", minute, "at").agg(F.sum("change").alias("change")), "changes")
+    earlier = Window.partitionBy("server", "_hour").orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = changes.groupBy("server", "_hour", "_minute").agg(F.sum("change").alias("_sum"))
+    minutes = minutes.select("server", "_hour", "_minute", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_open"))
+    upto = Window.partitionBy("server", "_hour", "_minute").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    in_progress = (F.col("_open") + F.sum("change").over(upto)).alias("peak")
+    busy = changes.join(minutes, ["server", "_hour", "_minute"]).select(
+        "server", "_hour", F.struct(in_progress, (-F.col("at")).alias("before")).alias("now")
+    )
     return busy.groupBy("server", "_hour").agg(F.max("now").alias("top")).select(
         "server",
         F.timestamp_micros(F.col("_hour") * MICROS_PER_HOUR).alias("hour"),

@@ -457,6 +457,7 @@ def next_resource_pairs(
         F.struct(*order).alias("_pos"),
         F.lead("path").over(w).alias("_next_path"),
         F.lead("_local").over(w).alias("_next_local"),
+        F.lag("_local").over(w).alias("_prev_local"),
     )
     step = F.struct(
         F.lit(0).alias("kind"),
@@ -472,7 +473,10 @@ def next_resource_pairs(
         F.col("_bucket").cast("bigint").alias("bucket"),
         F.col("_local").cast("bigint").alias("local"),
     )
-    keys = F.when(F.col("_next_local") == F.col("_local"), F.array(step, summary)).otherwise(F.array(summary))
+    goes_on = F.coalesce(F.col("_next_local") == F.col("_local"), F.lit(False))
+    went_on = F.coalesce(F.col("_prev_local") == F.col("_local"), F.lit(False))
+    # The first and last request of a local session say all about its ends.
+    keys = F.array_compact(F.array(F.when(goes_on, step), F.when(~(goes_on & went_on), summary)))
     reduced = materialize(
         rows.select(F.explode(keys).alias("k"), "request_time", "path", "_pos")
         .groupBy("k")
@@ -617,10 +621,10 @@ def late_arrivals(
     watermark delay before the latest request time among rows received
     strictly earlier.  ``requests`` needs server and received_at.
 
-    The running maximum over arrival order is computed in two levels: the
-    maximum of every earlier arrival bucket (a window over one row per
-    bucket) and the maximum of earlier rows within the row's own bucket (a
-    window partitioned by bucket), so no task sees the whole time line.
+    The running maximum over arrival order is computed in levels: the
+    maximum of every earlier arrival bucket and the maximum of earlier rows
+    within the row's own bucket.  That of the buckets is taken in the same way
+    from days of arrival, so no task sees the whole time line.
     """
     micros = F.lit(1_000_000)
     timed = (
@@ -630,12 +634,13 @@ def late_arrivals(
         .withColumn("_b", F.floor(F.col("_at") / F.lit(bucket_seconds * 1_000_000)))
     )
     timed = materialize(timed.select("server", "request_time", "_at", "_ev", "_b"), "arrivals")
-    earlier_buckets = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    prior = (
-        timed.groupBy("_b")
-        .agg(F.max("_ev").alias("_bucket_max"))
-        .select("_b", F.max("_bucket_max").over(earlier_buckets).alias("_prior_max"))
-    )
+    day = F.floor(F.col("_b") * bucket_seconds / 86400).alias("_day")
+    buckets = timed.groupBy("_b", day).agg(F.max("_ev").alias("_max"))
+    earlier_days = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = buckets.groupBy("_day").agg(F.max("_max").alias("_max")).select("_day", F.max("_max").over(earlier_days).alias("_days_max"))
+    earlier_buckets = Window.partitionBy("_day").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    prior = buckets.withColumn("_same_day_max", F.max("_max").over(earlier_buckets)).join(days, "_day")
+    prior = prior.select("_b", F.greatest("_same_day_max", "_days_max").alias("_prior_max"))
     earlier_rows = Window.partitionBy("_b").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
     rows = timed.withColumn("_inner_max", F.max("_ev").over(earlier_rows)).join(prior, "_b")
     latest_before = F.greatest("_inner_max", "_prior_max")
