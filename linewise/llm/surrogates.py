@@ -7,7 +7,8 @@ same person or number gets the same surrogate in every document.
 
 Structured values are moved by a keyed one-to-one mapping within their own
 format: digits stay digits, letters keep their script and case, a card number
-keeps its check digit right or wrong.  Different values therefore never share
+keeps its check digit right or wrong.  A long number is one of a card if its check
+digit is right, or if it is written in fours; others, such as times, stay.  Different values therefore never share
 a surrogate, and no value is its own.  Names are built from syllables.  A first
 name that has titles of one gender somewhere in the corpus gets an ending of that
 gender everywhere, also after a title like Dr; all others get a neutral one.  Before the texts are rewritten, all
@@ -52,6 +53,7 @@ NUMBER = re.compile(
     r"|(?P<card>(?<!\d)\d(?:[ -]?\d){12,18}(?!\d))"
     r"|(?P<id>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])))"
 )
+IN_FOURS = re.compile(r"\d{4}([ -])\d{4}\1\d{4}\1\d{1,7}")
 PERSON = re.compile(NAME)
 MENTION = re.compile(rf"(?<![\w'-]){WORD}")
 
@@ -152,7 +154,7 @@ class Surrogates:
         places = HEX if all(c in HEX for c in value.lower()) else PLACE
         return (found[1] or "") + self.in_format(value, "token", places)
 
-    def number(self, found: re.Match) -> str:
+    def number(self, found: re.Match) -> str | None:
         text = found[0]
         if found["ip"]:
             parts = [int(part) for part in text.split(".")]
@@ -165,10 +167,12 @@ class Surrogates:
             return country + self.in_format(text[len(country) :], "phone")
         return self.in_format(text, "id")
 
-    def _card(self, text: str) -> str:
+    def _card(self, text: str) -> str | None:
         """Keeps the first digit, and how far the last one is from the check digit."""
         digits = re.sub(r"\D", "", text)
         off = int(digits[-1]) - _check_digit(digits[:-1])
+        if off and not IN_FOURS.fullmatch(text):
+            return None
         body = digits[0] + self.in_format(digits[1:-1], "card")
         new = iter(body + str((_check_digit(body) + off) % 10))
         return re.sub(r"\d", lambda _: next(new), text)

@@ -127,6 +127,28 @@ def test_surrogates_keep_format_and_stay_distinct(spark):
         assert sorted(moved) == list(range(size)) and all(a != b for a, b in enumerate(moved))
 
 
+def test_long_numbers_without_a_check_digit_are_no_cards(spark):
+    # Made-up numbers: a time, an order, a count, and three cards, one of them mistyped.
+    text = "at 1700000000123 order 4111111111111112 in 1 2 3 4 5 6 7 8 9 10 11 by 4111111111111111, 5500-0000-0000-0004, 4111 1111 1111 1112"
+    row = surrogates.replace_personal_data(_docs(spark, [(text, None)]), b"key").first()
+    assert row.text.startswith(text[: text.index("by")]) and row.replaced == 3
+    assert not any(card in row.text for card in ("4111111111111111", "5500-0000", "4111 1111"))
+
+
+def test_no_two_values_of_a_corpus_share_a_surrogate(spark):
+    # Made-up people, each in two documents.
+    letters = "abcdefghijklmnopqrst"
+    people = [f"{a.upper()}{b}{c}" for a in letters for b in letters[:15] for c in letters[:5]]
+    texts = [f"{i:03}x{name.lower()}@mail.org 10.1.{i // 250}.{i % 250} +49 30 {1000000 + i} Mr {name}" for i, name in enumerate(people)]
+    rows = surrogates.replace_personal_data(_docs(spark, [(text, None) for text in texts * 2]), b"key").collect()
+    new = {r.doc_id: r.text for r in rows}
+    assert all(new[i] == new[i + len(texts)] for i in range(len(texts)))
+    for part in (0, 1, -1):
+        old, found = ([t.split()[part] for t in side] for side in (texts, [new[i] for i in range(len(texts))]))
+        assert len(set(found)) == len(texts) and not any(a == b for a, b in zip(old, found))
+    assert len({tuple(new[i].split()[2:-2]) for i in range(len(texts))}) == len(texts)
+
+
 def test_a_person_keeps_one_surrogate_with_and_without_title(spark):
     # Made-up people.
     texts = [
