@@ -13,9 +13,9 @@ few, an item's walk starts at one of its rarer words, another one in each
 repetition; the start tells where the item-sized window lies.  Candidates are
 then verified by their exact edit distance.
 
-A short item has too few starts for independent repetitions.  It is cut into one
-piece more than the edits it may have, so that at least one piece is unchanged,
-and a window is a candidate when it has two neighbouring words of a piece.
+A walk never leaves its item: one that starts near the end waits at the last word.
+So each word of a short item can start a walk, and items of any length are found,
+down to a single word.
 
 In scripts that put no spaces between words, each character is a word.
 
@@ -41,8 +41,6 @@ from pyspark.sql.pandas.types import to_arrow_type
 from linewise.llm.corpus import by_id_and_text, same_document, text_slices
 
 BLOCK_ITEMS = 20_000
-# Shorter items turn up in any text by chance and are never reported.
-MIN_WORDS = 5
 # The later sampled place of the walk is drawn from the steps 1 to this one.
 LAST_STEP = 4
 FILTER_BITS = 22
@@ -77,27 +75,17 @@ def _mix(values: np.ndarray, salt: int) -> np.ndarray:
 
 
 def _pair(sequence: np.ndarray, starts: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """For each start, one number made of the words at the two sampled steps."""
     return _mix(sequence[starts], 1) ^ (_mix(sequence[at], 3) >> np.uint64(7))
 
 
-def neighbours(sequence: np.ndarray, starts: np.ndarray, step: int) -> np.ndarray:
-    """For each start, one number made of its word and the one ``step`` further on."""
-    return _pair(sequence, starts, np.minimum(starts + step, len(sequence) - 1))
-
-
-def unchanged_pieces(size: int, edits: int) -> list[range]:
-    """Pieces of an item, at least one of which has none of the ``edits``."""
-    bounds = [size * i // (edits + 1) for i in range(edits + 2)]
-    return [range(low, high) for low, high in zip(bounds, bounds[1:], strict=False) if low < high]
-
-
-def walk_samples(sequence: np.ndarray, starts: np.ndarray, repetition: int) -> np.ndarray:
-    """For each start, one number made of the two sampled places of its walk."""
+def walk_ends(sequence: np.ndarray, starts: np.ndarray, repetition: int) -> np.ndarray:
+    """Where the walk from each start is at the later of its two sampled steps."""
     at = starts.copy()
     for step in range(1 + repetition % LAST_STEP):
         bit = _mix(sequence[at], 64 * repetition + step) >> np.uint64(40) & np.uint64(1)
         at = np.minimum(at + bit.astype(np.int64), len(sequence) - 1)
-    return _pair(sequence, starts, at)
+    return at
 
 
 def substring_distance(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -124,41 +112,30 @@ def substring_distance(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 
 
 class Index:
-    """The sampled walks of a block of items, and the word pairs of its short ones."""
+    """The sampled walks of a block of items."""
 
     def __init__(self, items: list[tuple[int, np.ndarray]], max_edits: float, recall: float):
         self.items, self.max_edits = items, max_edits
         self.rounds = repetitions(max_edits, recall)
         common = Counter(word for _, words in items for word in set(words.tolist()))
-        # One table for each repetition, then those of single words and of word pairs.
-        keys: list[list[tuple[int, int, int]]] = [[] for _ in range(self.rounds + 2)]
+        # A table for each repetition and number of words that follow the start in its item.
+        keys: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
         self.anchors = np.zeros(1 << FILTER_BITS, bool)
         for number, (_, words) in enumerate(items):
             rarity = [(common[word], crc32(word.to_bytes(4, "little"))) for word in words.tolist()]
-            last = len(words) - LAST_STEP  # the walk must not leave the item
-            if last < self.rounds:
-                pieces = unchanged_pieces(len(words), int(max_edits * len(words)))
-                places = [
-                    (self.rounds + (len(piece) > 1), min(piece[:-1] or piece, key=rarity.__getitem__)) for piece in pieces
-                ]
-            else:
-                order = sorted(range(last), key=rarity.__getitem__)
-                places = [(repetition, order[repetition % last]) for repetition in range(self.rounds)]
-            for table, start in places:
-                key = int(self._samples(words, np.array([start]), table)[0])
-                keys[table].append((key, number, start))
+            # Words near the end start a walk only where the item has too few others.
+            usable = max(len(words) - LAST_STEP, min(len(words), self.rounds))
+            order = sorted(range(usable), key=rarity.__getitem__)
+            for repetition in range(self.rounds):
+                start = order[repetition % usable]
+                where = np.array([start])
+                key = int(_pair(words, where, walk_ends(words, where, repetition))[0])
+                keys.setdefault((repetition, min(LAST_STEP, len(words) - 1 - start)), []).append((key, number, start))
                 self.anchors[int(words[start]) & (1 << FILTER_BITS) - 1] = True
-        self.keys = []
-        for found in keys:
+        self.keys = {}
+        for table, found in keys.items():
             found.sort()
-            self.keys.append(
-                (np.array([k for k, _, _ in found], np.uint64), np.array([x[1:] for x in found], np.int64).reshape(-1, 2))
-            )
-
-    def _samples(self, words: np.ndarray, starts: np.ndarray, table: int) -> np.ndarray:
-        if table < self.rounds:
-            return walk_samples(words, starts, table)
-        return neighbours(words, starts, table - self.rounds)
+            self.keys[table] = np.array([k for k, _, _ in found], np.uint64), np.array([x[1:] for x in found], np.int64)
 
     def leaks(self, texts: list[np.ndarray]) -> list[tuple[int, int, int, int, int]]:
         """``(text, item_id, distance, first word, end)`` of the items found.
@@ -172,10 +149,9 @@ class Index:
         if not len(starts):
             return []
         windows: set[tuple[int, int, int]] = set()
-        for table, (keys, owners) in enumerate(self.keys):
-            if not len(keys):
-                continue
-            sampled = self._samples(words, starts, table)
+        ends = [walk_ends(words, starts, repetition) for repetition in range(self.rounds)]
+        for (repetition, room), (keys, owners) in self.keys.items():
+            sampled = _pair(words, starts, np.minimum(ends[repetition], starts + room))
             low, high = np.searchsorted(keys, sampled), np.searchsorted(keys, sampled, side="right")
             hits = np.flatnonzero(high > low)
             text = np.searchsorted(bounds, starts[hits], side="right") - 1
@@ -201,9 +177,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2,
     An item is contained if it can be made from consecutive words of the text by
     changing, adding or removing at most ``max_edits`` of its words; case and
     ASCII punctuation don't count.  In scripts without spaces, such as Chinese or
-    Thai, each character counts as a word, and wide punctuation doesn't count.  Null and empty texts contain nothing, and
-    items of fewer than five words are in no document.  Repeated documents and
-    items give repeated rows.
+    Thai, each character counts as a word, and wide punctuation doesn't count.
+
+    An item too short for an edit must occur as it is: with the default, one of fewer
+    than five words.  Leave single everyday words out of ``benchmark``; they are in
+    most texts.  Null and empty texts contain nothing, and items without a word are in
+    no document.  Repeated documents and items give repeated rows.
     """
     id_kind = docs.schema["doc_id"].dataType.simpleString()
     item_kind = benchmark.schema["item_id"].dataType
@@ -213,7 +192,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2,
     def search(block: int) -> DataFrame:
         own = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         items = [(row[0], symbols(row[1] or "")) for row in own.select("item_id", "text").toLocalIterator()]
-        index = Index([item for item in items if len(item[1]) >= MIN_WORDS], max_edits, recall)
+        index = Index([item for item in items if len(item[1])], max_edits, recall)
         shared = docs.sparkSession.sparkContext.broadcast(index)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -165,8 +165,10 @@ def test_edited_benchmark_items_are_found(spark):
         texts.append((n, " ".join([*_words(500 + n, 20), *edited]).upper().replace(" ", ", ", 9)))
     docs = _docs(spark, texts)
     rows = decontamination.contaminated(docs, benchmark).collect()
-    assert all(r.doc_id == r.item_id and r.distance <= r.doc_id % 4 and r.first_word >= 20 for r in rows)
-    assert len(rows) >= 0.95 * len(items)
+    long = [r for r in rows if r.item_id != 99]
+    assert [tuple(r) for r in rows if r.item_id == 99] == [(1003, 99, 0, 0, 2)]
+    assert all(r.doc_id == r.item_id and r.distance <= r.doc_id % 4 and r.first_word >= 20 for r in long)
+    assert len(long) >= 0.95 * len(items)
     kept = {r.doc_id for r in decontamination.remove_contaminated(docs, benchmark).collect()}
     assert kept == {i for i, _ in texts} - {r.doc_id for r in rows}
     assert decontamination.contaminated(docs, benchmark.limit(0)).count() == 0
@@ -181,6 +183,32 @@ def test_short_items_are_found_whichever_word_was_changed(spark):
     assert sorted((r.doc_id, r.item_id, r.distance) for r in rows) == [(n, n, 1) for n in items]
 
 
+def test_leaks_equal_an_exhaustive_search(spark):
+    rng = np.random.default_rng(21)
+    vocabulary = _words(77, 60)
+    items = {n: list(rng.choice(vocabulary, 1 + n % 24)) for n in range(96)}
+    texts = {}
+    for n in range(120):
+        words = list(rng.choice(vocabulary, rng.integers(0, 60)))
+        for item in rng.choice(96, 2):
+            # Made-up leaks with up to a fifth of the words changed, removed or added.
+            leak = list(items[int(item)])
+            for _ in range(rng.integers(0, len(leak) // 5 + 1)):
+                at = int(rng.integers(0, len(leak)))
+                leak[at : at + int(rng.integers(0, 2))] = list(rng.choice(vocabulary, rng.integers(0, 2)))
+            words += leak
+        texts[n] = words + list(rng.choice(vocabulary, rng.integers(0, 30)))
+    benchmark = spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()], "item_id BIGINT, text STRING")
+    rows = decontamination.contaminated(_docs(spark, [(n, " ".join(w)) for n, w in texts.items()]), benchmark).collect()
+    near = {(d, i): _edit_distance(item, text) for d, text in texts.items() for i, item in items.items()}
+    expected = {pair: distance for pair, distance in near.items() if distance <= len(items[pair[1]]) // 5}
+    found = {(r.doc_id, r.item_id): r.distance for r in rows}
+    assert found.keys() <= expected.keys() and len(rows) == len(found)
+    assert {pair for pair, distance in expected.items() if not distance} <= found.keys()
+    assert len(found) >= 0.99 * len(expected)
+    assert sum(distance == expected[pair] for pair, distance in found.items()) >= 0.99 * len(found)
+
+
 def test_items_in_scripts_without_spaces_are_found(spark):
     # Made-up questions; two documents have one character changed.
     items = [(1, "哪一座山是这个国家最高的山?"), (2, "この国で一番長い川は何ですか。"), (3, "แม่น้ำสายใดยาวที่สุดในประเทศนี้")]
