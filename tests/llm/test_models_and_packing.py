@@ -113,6 +113,43 @@ def test_licences_by_phrase_and_edited_notice(spark):
     assert [(r.labels, r.score > 0) for r in rows[2:]] == [("", False), ("", False), ("cc-by,cc-by-nc", True)]
 
 
+def test_edited_notices_get_the_label_of_their_licence_alone(spark):
+    expected, texts = [], []
+    for notice, label in licenses.NOTICES.items():
+        own = notice.split()
+        changed = [word if i % 14 != 9 else "changed" for i, word in enumerate(own)]
+        longer = [*own[: len(own) // 2], "really", *own[len(own) // 2 :]]
+        for words in (own, changed if len(own) > 40 else own, longer):
+            texts.append(f"{_text(len(texts))} {' '.join(words)}\n{_text(len(texts) + 1)}")
+            expected.append((label, 120))
+    # A made-up text of everyday sentences that share many words with the notices.
+    texts.append("The software is free for any purpose. You may use, copy and change the program with or without a fee. " * 9)
+    docs = _docs(spark, [(text, None) for text in texts])
+    found = {r.doc_id: {*r.labels.split(",")} - {*r.base_labels.split(",")} or {r.labels} for r in licenses.scan(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == [*({label} for label, _ in expected), {""}]
+    places = {(r.doc_id, r.label, r.first_word) for r in licenses.spans(docs).collect() if r.share == 1}
+    assert {(i, label, first) for i, (label, first) in enumerate(expected) if i % 3 == 0} <= places
+
+
+def test_licence_phrases_equal_a_plain_search(spark):
+    rng = np.random.default_rng(8)
+    vocabulary = [*{word for phrase in licenses.PHRASES for word in phrase.split()}, "Éa", "x7"]
+    texts = [" ".join(rng.choice(vocabulary, rng.integers(0, 90))).replace("license ", "License, ") for _ in range(80)]
+    texts += ["mit license " * 50, "gnu general public license"]
+    for row in licenses.scan(_docs(spark, [(text, None) for text in texts])).collect():
+        words = texts[row.doc_id].lower().replace(",", "").split()
+        places = [
+            (at, label)
+            for phrase, label in licenses.PHRASES.items()
+            for at in range(len(words))
+            if words[at : at + len(phrase.split())] == phrase.split()
+        ]
+        starts = [at for at, _ in places] or [None]
+        labels = ",".join(sorted({label for _, label in places}))
+        plain = (len(words), len(places), min(starts), max(starts), labels)
+        assert (row.n_words, row.n_base, row.first_word, row.last_word, row.base_labels) == plain
+
+
 def test_surrogates_keep_format_and_stay_distinct(spark):
     # Made-up personal data.
     text = "Mail ann.lee@site.org or call +1 (017) 555-7713; card 4111 1111 1111 1111, 10.0.0.7. Mrs Anna Lee met Mr Lee."
