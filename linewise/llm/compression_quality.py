@@ -111,8 +111,10 @@ def train(docs: DataFrame, labels: DataFrame, training: Column | None = None) ->
         own = own if training is None else own.where(training)
         chosen = own.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
         rows = docs.select("doc_id", "text").where("text <> ''").join(F.broadcast(chosen), "doc_id")
-        found = rows.select("doc_id", F.substring("text", start, F.lit(EXCERPT)).alias("text")).toLocalIterator()
-        texts.append([row[1] for row in sorted(found, key=lambda row: (hash(row[0]) % 9973, row[0], row[1]))])
+        excerpts = rows.select("doc_id", F.substring("text", start, F.lit(EXCERPT)).alias("text"))
+        # Ids may repeat, so the texts are limited too.
+        found = excerpts.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(SAMPLE_DOCUMENTS)
+        texts.append([row.text for row in found.toLocalIterator()])
     return Classifier(*texts)
 
 

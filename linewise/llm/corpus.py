@@ -68,16 +68,17 @@ def unused(docs: DataFrame, name: str) -> str:
 
 
 def add_from_text(
-    docs: DataFrame, name: str, kind: StructType, compute: Callable[[list[str | None]], list[dict]]
+    docs: DataFrame, name: str, kind: StructType, compute: Callable[..., list[dict]], *others: str
 ) -> DataFrame:
-    """``docs`` with a struct column ``name`` that ``compute`` derives from ``text``."""
-    at = docs.columns.index("text")
+    """``docs`` with a struct column ``name`` that ``compute`` derives from lists of
+    the values of ``text`` and the ``others``."""
+    places = [docs.columns.index(column) for column in ("text", *others)]
     arrow_kind = to_arrow_type(kind)
     names = [*docs.columns, name]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            found = pa.array(compute(batch.column(at).to_pylist()), arrow_kind)
+            found = pa.array(compute(*(batch.column(at).to_pylist() for at in places)), arrow_kind)
             yield pa.RecordBatch.from_arrays([*batch.columns, found], names)
 
     return docs.mapInArrow(run, extended(docs.schema, **{name: kind}))

@@ -207,7 +207,11 @@ def sample(docs: DataFrame, language: str = "lang") -> dict[str, list[str]]:
     start = (F.pmod(F.xxhash64("doc_id"), places) + 1).cast("int")
     excerpt = F.substring("text", start, F.lit(EXCERPT)).alias("excerpt")
     found: dict[str, list[str]] = defaultdict(list)
-    for name, text in labelled.join(F.broadcast(chosen), "doc_id").select("name", excerpt).toLocalIterator():
+    excerpts = labelled.join(F.broadcast(chosen), "doc_id").select("doc_id", "name", excerpt)
+    # Ids may repeat, so the excerpts are limited too.
+    again = F.row_number().over(order.orderBy(F.xxhash64("doc_id"), "doc_id", "excerpt"))
+    excerpts = excerpts.withColumn("rank", again).where(F.col("rank") <= SAMPLE_DOCUMENTS)
+    for name, text in excerpts.select("name", "excerpt").toLocalIterator():
         found[name].append(text or "")
     return {name: sorted(texts) for name, texts in found.items()}
 

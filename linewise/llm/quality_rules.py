@@ -212,8 +212,10 @@ def train(docs: DataFrame, labels: DataFrame) -> list[Rule]:
     counted = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     counted = counted.select("doc_id", "quality", statistics(F.col("text")).alias("counts"))
     figures = [value.alias(name) for name, value in measures(F.col("counts")).items()]
-    rows = counted.select("doc_id", (F.col("quality") == 0).alias("bad"), *figures).orderBy(F.xxhash64("doc_id"), "doc_id")
-    return learn([{k: v for k, v in row.asDict().items() if k != "doc_id"} for row in rows.toLocalIterator()])
+    # Ids may repeat, so the texts are limited too.
+    order = (F.xxhash64("doc_id"), "doc_id", "quality", "counts")
+    rows = counted.orderBy(*order).limit(SAMPLE_DOCUMENTS).select((F.col("quality") == 0).alias("bad"), *figures)
+    return learn([row.asDict() for row in rows.toLocalIterator()])
 
 
 def judge(docs: DataFrame, rules: list[Rule], name: str = "quality") -> DataFrame:

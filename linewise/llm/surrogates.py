@@ -79,11 +79,10 @@ BLOCK = 64
 
 
 class Surrogates:
-    """The keyed mappings.  ``syllables`` is the length of a name's surrogate;
-    ``genders`` has the first names with a gender, in lower case."""
+    """The keyed mappings.  ``syllables`` is the length of a name's surrogate."""
 
-    def __init__(self, key: bytes, syllables: int = 3, genders: dict[str, int] | None = None):
-        self.key, self.syllables, self.genders = key, syllables, genders or {}
+    def __init__(self, key: bytes, syllables: int = 3):
+        self.key, self.syllables = key, syllables
 
     def _number(self, *parts: object) -> int:
         return int.from_bytes(blake2b(repr(parts).encode(), key=self.key, digest_size=32).digest())
@@ -177,7 +176,7 @@ class Surrogates:
         new = iter(body + str((_check_digit(body) + off) % 10))
         return re.sub(r"\d", lambda _: next(new), text)
 
-    def name(self, word: str) -> str:
+    def name(self, word: str, gender: int | None = None) -> str:
         """A name in the word's script, with the ending of its gender."""
         parts, endings = SYLLABLES["cyrillic" if "А" <= word[0].upper() <= "я" or word[0] in "Ёё" else "latin"]
         choice, number = parts.split(), self._number("name", word.lower())
@@ -185,32 +184,40 @@ class Surrogates:
         for _ in range(self.syllables):
             number, i = divmod(number, len(choice))
             syllables.append(choice[i])
-        made = "".join(syllables) + endings[self.genders.get(word.lower(), NO_GENDER)]
+        made = "".join(syllables) + endings[NO_GENDER if gender is None else gender]
         return made.upper() if word.isupper() else made.capitalize()
 
-    def person(self, found: re.Match) -> str:
-        title, gap, first, last = found.groups()
-        return f"{title}{gap}{self.name(first)}" + (f" {self.name(last[1:])}" if last else "")
-
-    def _steps(self, text: str) -> Iterator[tuple[re.Pattern, Callable]]:
+    def _steps(self, text: str, genders: dict[str, int]) -> Iterator[tuple[re.Pattern, Callable]]:
         """What to replace, in order.  The last step looks for the names that the one before it found."""
+        people: list[re.Match] = []
+
+        def name(word: str) -> str:
+            return self.name(word, genders.get(word.lower()))
+
+        def person(found: re.Match) -> str:
+            people.append(found)
+            title, gap, first, last = found.groups()
+            return f"{title}{gap}{name(first)}" + (f" {name(last[1:])}" if last else "")
+
         if "@" in text:
             yield EMAIL, self.email
         yield TOKEN, self.token
         yield NUMBER, self.number
-        people: list[re.Match] = []
-        yield PERSON, lambda found: people.append(found) or self.person(found)
+        yield PERSON, person
         if names := _names(text, people):
-            yield MENTION, lambda found: self.name(found[0]) if found[0].lower() in names else None
+            yield MENTION, lambda found: name(found[0]) if found[0].lower() in names else None
+
+    def rewrite(self, text: str | None, genders: dict[str, int] | None = None) -> dict:
+        """The text with surrogates, and how many values were replaced.
 
-    def rewrite(self, text: str | None) -> dict:
-        """The text with surrogates, and how many values were replaced."""
+        ``genders`` has those of the text's names that have one, in lower case.
+        """
         if not text:
             return {"text": text, "replaced": 0}
         total = 0
         # Text and surrogates in turn, so that later patterns don't see surrogates.
         pieces = [text]
-        for pattern, replace in self._steps(text):
+        for pattern, replace in self._steps(text, genders or {}):
             out: list[str] = []
             for i, piece in enumerate(pieces):
                 if i % 2:
@@ -250,11 +257,12 @@ def _names(text: str, people: list[re.Match]) -> set[str]:
     return {name for name in names if small[name] < capital[name]}
 
 
-def unique_names(docs: DataFrame, key: bytes) -> Surrogates:
-    """Mappings that know the names' genders, and under which no two names of the
-    corpus share a surrogate."""
-    found = F.explode(F.regexp_extract_all("text", F.lit(NAME), F.lit(0)))
-    people = materialize(docs.select(found.alias("person")).distinct(), "people")
+def people(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The names that follow a title: ``(document, name)`` with a hash of the text,
+    and ``(name, gender)``, each name once and in lower case.
+
+    A name has the gender of its titles, and none if they disagree.
+    """
 
     @F.udf("array<struct<name:string,gender:int>>", useArrow=False)
     def parts(person: str) -> list[tuple[str, int | None]]:
@@ -264,15 +272,21 @@ def unique_names(docs: DataFrame, key: bytes) -> Surrogates:
         gender = 0 if title in FEMALE else 1 if title in MALE else None
         return [(first.lower(), gender), (last[1:].lower(), None)]
 
-    names = people.select(F.explode(parts("person")).alias("p")).groupBy("p.name")
-    names = materialize(names.agg(F.min("p.gender").alias("gender"), F.max("p.gender").alias("other")), "names")
-    # A name with titles of both genders stays neutral.
-    genders = dict(names.where("gender = other").select("name", "gender").toLocalIterator())
+    found = F.explode(F.regexp_extract_all("text", F.lit(NAME), F.lit(0)))
+    persons = docs.select(F.xxhash64("text").alias("document"), found.alias("person")).distinct()
+    mentions = materialize(persons.select("document", F.inline(parts("person")).alias("name", "gender")), "people")
+    same = F.min("gender") == F.max("gender")
+    names = mentions.groupBy("name").agg(F.when(same, F.min("gender")).alias("gender"))
+    return mentions.select("document", "name"), materialize(names, "names")
+
+
+def unique_names(names: DataFrame, key: bytes) -> Surrogates:
+    """Mappings under which no two of the ``names`` share a surrogate."""
     syllables = 3
     while True:
-        made = Surrogates(key, syllables, genders)
-        surrogate = F.udf(lambda name, made=made: made.name(name).lower(), "string", useArrow=False)
-        shared = names.select("name", surrogate("name").alias("surrogate")).groupBy("surrogate")
+        made = Surrogates(key, syllables)
+        surrogate = F.udf(lambda name, gender, made=made: made.name(name, gender).lower(), "string", useArrow=False)
+        shared = names.select("name", surrogate("name", "gender").alias("surrogate")).groupBy("surrogate")
         if shared.agg(F.min("name").alias("a"), F.max("name").alias("b")).where("a <> b").isEmpty():
             return made
         syllables += 1
@@ -287,8 +301,18 @@ def replace_personal_data(docs: DataFrame, key: bytes, replaced: str = "replaced
     Every row and all other columns stay.  Null texts stay null.  Texts without
     personal data are unchanged.
     """
-    made = unique_names(docs, key)
-    name = unused(docs, "rewritten")
-    found = add_from_text(docs, name, KIND, lambda texts: [made.rewrite(text) for text in texts])
-    columns = [F.col(f"{name}.text").alias("text") if c == "text" else F.col(c) for c in docs.columns if c != replaced]
-    return found.select(*columns, F.col(f"{name}.replaced").alias(replaced))
+    mentions, names = people(docs)
+    made = unique_names(names, key)
+    # Stored, so that its size decides whether it is sent to all tasks or joined by shuffling.
+    gendered = mentions.join(names.where("gender is not null"), "name").groupBy("document")
+    known = materialize(gendered.agg(F.map_from_entries(F.collect_set(F.struct("name", "gender"))).alias("genders")), "genders")
+    document, genders, rewritten = (unused(docs, name) for name in ("document", "genders", "rewritten"))
+    known = known.toDF(document, genders)
+    joined = docs.join(known, F.xxhash64(docs["text"]) == known[document], "left").drop(document)
+
+    def rewrite(texts: list[str | None], genders: list[list[tuple[str, int]] | None]) -> list[dict]:
+        return [made.rewrite(text, own and dict(own)) for text, own in zip(texts, genders, strict=True)]
+
+    found = add_from_text(joined, rewritten, KIND, rewrite, genders)
+    columns = [F.col(f"{rewritten}.text").alias("text") if c == "text" else F.col(c) for c in docs.columns if c != replaced]
+    return found.select(*columns, F.col(f"{rewritten}.replaced").alias(replaced))

@@ -150,6 +150,20 @@ def test_licence_phrases_equal_a_plain_search(spark):
         assert (row.n_words, row.n_base, row.first_word, row.last_word, row.base_labels) == plain
 
 
+def test_samples_stay_bounded_when_ids_repeat(spark, monkeypatch):
+    for module in (compression_quality, language_id, quality_rules):
+        monkeypatch.setattr(module, "SAMPLE_DOCUMENTS", 5)
+    learned = []
+    monkeypatch.setattr(quality_rules, "learn", learned.extend)
+    monkeypatch.setattr(compression_quality, "Classifier", lambda *texts: texts)
+    docs = _docs(spark, [(_text(i), "aa") for i in range(60)]).withColumn("doc_id", F.col("doc_id") % 3)
+    labels = spark.createDataFrame([(0, 1), (1, 0), (2, 1)], "doc_id BIGINT, quality INT")
+    assert {name: len(texts) for name, texts in language_id.sample(docs).items()} == {"aa": 5}
+    assert [len(texts) for texts in compression_quality.train(docs, labels)] == [5, 5]
+    quality_rules.train(docs, labels)
+    assert len(learned) == 5
+
+
 def test_surrogates_keep_format_and_stay_distinct(spark):
     # Made-up personal data.
     text = "Mail ann.lee@site.org or call +1 (017) 555-7713; card 4111 1111 1111 1111, 10.0.0.7. Mrs Anna Lee met Mr Lee."
@@ -204,6 +218,11 @@ def test_a_person_keeps_one_surrogate_with_and_without_title(spark):
     john, smith = new[2].split()[1:3]
     assert new[2] == f"Mr {john} {smith} met us. {john} {smith} and {smith} agree." and john.endswith("no")
     assert new[3] == texts[3]
+    # A title elsewhere in the corpus gives the gender; columns may have any name.
+    other = _docs(spark, [("Dr Anna Weber left.", None), ("Mrs Anna Braun came.", None)]).selectExpr("*", "lang AS genders", "1 AS document")
+    result = surrogates.replace_personal_data(other, b"key")
+    assert result.columns == [*other.columns, "replaced"]
+    assert {r.text.split()[1] for r in result.collect()} == {anna}
 
 
 def test_long_tokens_are_moved_throughout_and_stay_distinct():
