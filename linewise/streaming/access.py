@@ -10,7 +10,7 @@ expressions of ``linewise.plans.weblog`` unchanged.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -148,12 +148,14 @@ def read_top_ips_window(spark: SparkSession, output: str, k: int = 3) -> DataFra
 # --- re-sent line removal ----------------------------------------------------------
 
 DEDUP_HORIZON_SECONDS = 7 * 24 * 3600
+# Lines that one task sorts: some 100 MB of usual log lines.
+LINES_PER_TASK = 400_000
 _MICROS = 1_000_000
 _KEY = ["file_name", "line_no"]
 
 
 def _kept_before(spark: SparkSession, output: str, batch_id: int, since_micros: int) -> DataFrame | None:
-    """Last kept time per key among rows kept by earlier batches at or after
+    """Keys and times of the rows kept by earlier batches at or after
     ``since_micros``; the time filter reaches the Parquet scan, so only the
     recent part of the kept table is read."""
     try:
@@ -165,41 +167,54 @@ def _kept_before(spark: SparkSession, output: str, batch_id: int, since_micros:
             (F.col(sinks.BATCH_COLUMN) < F.lit(batch_id))
             & (F.col("received_at") >= F.timestamp_micros(F.lit(since_micros)))
         )
-        .groupBy(*_KEY)
-        .agg(F.max(F.unix_micros("received_at")).alias("_last"))
+        .dropna(subset=_KEY)
+        .select(*_KEY, F.unix_micros("received_at").alias("_at"), F.lit(True).alias("_stored"))
     )
 
 
+def _first_sends(rows: DataFrame, lo: int, hi: int, horizon: int, tasks: int) -> DataFrame:
+    """The rows to keep of those not ``_stored``, whose times ``_at`` run from ``lo`` to ``hi``.
+
+    All rows of a key meet in one of ``tasks`` partitions, sorted once; every
+    later step uses that order.
+    """
+    by_key = Window.partitionBy(*_KEY)
+    # A stored row comes before new ones of its time, which it rules out.
+    rows = first_per_key(
+        rows.repartition(tasks, *_KEY), [*_KEY, "_at"], [F.desc("_stored"), F.asc("value"), F.asc("server")]
+    )
+    at, last = F.col("_at"), F.col("_last")
+    has_key = F.col("file_name").isNotNull() & F.col("line_no").isNotNull()
+    rows = rows.withColumn("_last", F.max(F.when(F.col("_stored"), at)).over(by_key)).withColumn("_keep", F.lit(False))
+    # Within one round a key keeps at most one row, which is exact while
+    # the rows of the round span no more than the horizon.
+    for start in range(lo, hi + 1, horizon + 1):
+        free = (
+            ~F.col("_stored")
+            & at.between(F.lit(start), F.lit(start + horizon))
+            & (last.isNull() | (at - last > F.lit(horizon)))
+        )
+        rows = rows.withColumn("_first", F.min(F.when(free, at)).over(by_key)).withColumns({
+            "_keep": F.col("_keep") | (at == F.col("_first")),
+            "_last": F.when(has_key, F.coalesce("_first", "_last")),
+        })
+    return rows.where("_keep")
+
+
 def _keep_first_sends(output: str, horizon_seconds: int):
     horizon = horizon_seconds * _MICROS
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.withColumn("_at", F.unix_micros("received_at"))
-        lo, hi = rows.agg(F.min("_at"), F.max("_at")).first()
+        rows = batch.withColumn("_at", F.unix_micros("received_at")).withColumn("_stored", F.lit(False))
+        lo, hi, count = rows.agg(F.min("_at"), F.max("_at"), F.count(F.lit(1))).first()
         if lo is None:
             sinks.versioned_upsert(output)(batch.limit(0), batch_id)
             return
-        last = _kept_before(spark, output, batch_id, lo - horizon)
-        kept_parts = []
-        # Within one round a key keeps at most one row, which is exact while
-        # the rows of the round span no more than the horizon.
-        start = lo
-        while start <= hi:
-            stop = start + horizon
-            part = rows.where((F.col("_at") >= F.lit(start)) & (F.col("_at") <= F.lit(stop)))
-            if last is not None:
-                part = part.join(last, _KEY, "left").where(
-                    F.col("_last").isNull() | (F.col("_at") - F.col("_last") > F.lit(horizon))
-                ).drop("_last")
-            first = first_per_key(part, _KEY, [F.asc("_at"), F.asc("value"), F.asc("server")])
-            kept_parts.append(first)
-            newest = first.select(*_KEY, F.col("_at").alias("_last"))
-            last = newest if last is None else last.unionByName(newest).groupBy(*_KEY).agg(F.max("_last").alias("_last"))
-            start = stop + 1
-        kept = kept_parts[0]
-        for more in kept_parts[1:]:
-            kept = kept.unionByName(more)
+        stored = _kept_before(batch.sparkSession, output, batch_id, lo - horizon)
+        if stored is not None:
+            count += stored.count()
+            rows = rows.unionByName(stored, allowMissingColumns=True)
+        kept = _first_sends(rows, lo, hi, horizon, count // LINES_PER_TASK + 1)
         sinks.versioned_upsert(output)(kept.select("server", "file_name", "line_no", "received_at", "value"), batch_id)
 
     return per_batch
@@ -212,11 +227,13 @@ def start_dedup_lines(
     ``horizon_seconds`` earlier by ``received_at``; of rows with the same key
     and time only the smallest line text is kept.
 
-    The stream is read in arrival order.  Every micro-batch joins its rows
-    with the last kept time of each key over the horizon (earlier batches'
-    output is the state, so a restart loses nothing) and keeps the first row
-    per key past it; batches spanning more than the horizon are processed in
-    horizon-long rounds.  Each batch's output is written once under its id.
+    The stream is read in arrival order.  Every micro-batch sorts its rows
+    together with the times kept for their keys over the horizon (earlier
+    batches' output is the state, so a restart loses nothing) and keeps the
+    first row per key past them; batches spanning more than the horizon are
+    gone through in horizon-long rounds.  The number of tasks follows that of
+    the rows, so the memory of one does not grow with the batch.  Each batch's
+    output is written once under its id.
     """
     return _start(read_lines(spark, source_dir), checkpoint, _keep_first_sends(output, horizon_seconds))
 

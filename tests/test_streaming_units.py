@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+
+from pyspark.sql import functions as F
 
 from linewise.sources import storage
 from linewise.streaming import access
@@ -45,6 +48,56 @@ def test_resent_lines_are_dropped_within_seven_days(spark):
     ]
 
 
+def test_resent_lines_of_many_weeks_follow_the_plain_rule(spark):
+    # Made-up arrivals: few keys, many sends, equal times within and across batches.
+    rng = random.Random(7)
+    rows = sorted(
+        {("s", "f", rng.randrange(6), T0 + rng.randrange(80) * DAY / 2, rng.choice("abc")) for _ in range(150)},
+        key=lambda r: (r[3], r[4]),
+    )
+    kept, last = [], {}
+    for row in rows:
+        if row[2] not in last or row[3] - last[row[2]] > 7 * DAY:
+            kept.append(row)
+            last[row[2]] = row[3]
+    base = storage.fresh_path(spark, "dedup-weeks")
+    landing, out, checkpoint = f"{base}/landing", f"{base}/out", f"{base}/checkpoint"
+    # The second batch brings the last rows of the first one again.
+    for part in (rows[:70], rows[60:]):
+        _lines(spark, part).coalesce(1).write.mode("append").parquet(landing)
+        query = access.start_dedup_lines(spark, landing, out, checkpoint)
+        query.processAllAvailable()
+        query.stop()
+    assert sorted(map(tuple, access.read_dedup_lines(spark, out).collect())) == sorted(kept)
+
+
+def test_resent_lines_are_sorted_once_in_tasks_of_limited_size(spark, monkeypatch):
+    # A batch of five weeks; tasks follow its rows, not the session's partitions.
+    monkeypatch.setattr(access, "LINES_PER_TASK", 10, raising=False)
+    rows = [("s", "f", i, T0 + (i % 35) * DAY, "x") for i in range(100)]
+    base = storage.fresh_path(spark, "dedup-tasks")
+    landing, out, checkpoint = f"{base}/landing", f"{base}/out", f"{base}/checkpoint"
+    _lines(spark, rows).coalesce(1).write.parquet(landing)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        query = access.start_dedup_lines(spark, landing, out, checkpoint)
+        query.processAllAvailable()
+        query.stop()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    written = access.read_dedup_lines(spark, out).groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in written) == 100
+    assert len(written) > 5 and max(r["count"] for r in written) < 30
+
+    marked = _lines(spark, rows).select("*", F.unix_micros("received_at").alias("_at"), F.lit(False).alias("_stored"))
+    lo, hi = marked.agg(F.min("_at"), F.max("_at")).first()
+    plan = access._first_sends(marked, lo, hi, access.DEDUP_HORIZON_SECONDS * 1_000_000, 3)
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert text.count("Exchange hashpartitioning") == 1
+    assert text.count("Sort [") == 1
+
+
 def _log_line(ip: str, when: dt.datetime, resource: str) -> str:
     return f'{ip} - - [{when.strftime("%d/%b/%Y:%H:%M:%S")} +0000] "GET {resource} HTTP/1.1" 200 10'
 
